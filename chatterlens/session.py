@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -29,9 +30,12 @@ def build_session(master: str = "local[*]", app_name: str = "chatterlens",
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone: every table stores UTC instants."""
+def configure(spark: SparkSession) -> None:
+    """Settings the readers rely on: UTC instants, and JSON objects that
+    repeat a key parse with the last value winning, as JSON parsers commonly
+    do, instead of failing."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

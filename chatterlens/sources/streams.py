@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.schemas import FEED
-from chatterlens.session import use_utc
+from chatterlens.session import configure
 
 
 def _as_stream_path(path: str) -> str:
@@ -28,7 +28,7 @@ def read_feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
     under the folder ``source`` in the order they appear. The schema is fixed,
     never inferred, and progress is tracked by the query's checkpoint.
     """
-    use_utc(spark)
+    configure(spark)
     options = dict(options or {})
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("subscribe", source)

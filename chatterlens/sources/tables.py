@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.schemas import TABLE_SCHEMAS
-from chatterlens.session import use_utc
+from chatterlens.session import configure
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Column pruning and filters pushed by later steps reach the Parquet scan.
     """
-    use_utc(spark)
+    configure(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
