@@ -1,0 +1,11 @@
+-- Live activity rows packed as aligned arrays and JSON, newest first.
+WITH twl AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, date
+      ORDER BY written_at DESC, batch_id DESC NULLS LAST, "user" DESC, content DESC) AS rn
+    FROM tweet_store WHERE written_at > TIMESTAMPTZ '2026-05-05 11:30:00+00' - INTERVAL 86400 SECOND AND written_at <= TIMESTAMPTZ '2026-05-05 11:30:00+00') WHERE rn = 1),
+a AS (SELECT coalesce(list(id ORDER BY date DESC, id), []) AS ids,
+             coalesce(list(strftime(date, '%a %b %d %H:%M:%S UTC %Y') ORDER BY date DESC, id), []) AS dates,
+             coalesce(list("user" ORDER BY date DESC, id), []) AS users FROM twl)
+SELECT ids AS id, dates AS date, users AS "user",
+       json_object('id', ids, 'date', dates, 'user', users)::VARCHAR AS json FROM a

@@ -1,0 +1,7 @@
+-- The joined live hashtag text as the word cloud's JSON.
+WITH hs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY hashtag, date
+      ORDER BY written_at DESC, batch_id DESC NULLS LAST, counts DESC) AS rn
+    FROM hashtag_store WHERE written_at > TIMESTAMPTZ '2026-05-05 11:30:00+00' - INTERVAL 86400 SECOND AND written_at <= TIMESTAMPTZ '2026-05-05 11:30:00+00') WHERE rn = 1)
+SELECT json_object('hashtags', coalesce(string_agg(hashtag, ' ' ORDER BY hashtag), ''))::VARCHAR AS json FROM hs

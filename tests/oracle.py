@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["tweet_feed", "reduced_feed", "tweet_store", "hashtag_store", "sentiment_store",
           "tracked_keywords", "stop_words", "sentiment_lexicon"]
@@ -28,8 +27,6 @@ def _norm(v, json_cols_value=False):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,9 +46,9 @@ def _norm(v, json_cols_value=False):
     return v
 
 
-def rows(df: pd.DataFrame, columns: list[str], json_cols=()) -> list[tuple]:
+def rows(records, columns: list[str], json_cols=()) -> list[tuple]:
     out = []
-    for rec in df[columns].itertuples(index=False, name=None):
+    for rec in records:
         vals = []
         for c, v in zip(columns, rec):
             if c in json_cols and v is not None:
@@ -62,14 +59,11 @@ def rows(df: pd.DataFrame, columns: list[str], json_cols=()) -> list[tuple]:
 
 
 def spark_rows(df, json_cols=()) -> tuple[list[str], list[tuple]]:
-    pdf = df.toPandas()
-    return list(df.columns), rows(pdf, list(df.columns), json_cols)
+    return list(df.columns), rows([tuple(r) for r in df.collect()], list(df.columns), json_cols)
 
 
 def duck_rows(folder: str, sql: str, columns: list[str], json_cols=()) -> list[tuple]:
-    pdf = duck(folder).execute(sql).df()
-    pdf.columns = columns if len(pdf.columns) == len(columns) else pdf.columns
-    return rows(pdf, columns, json_cols)
+    return rows(duck(folder).execute(sql).fetchall(), columns, json_cols)
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
