@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions import jsonfields as J
+from chatterlens.functions.rows import keep
 from chatterlens.functions.text import search_tokens
 
 POSITION = ["feed_partition", "feed_offset"]
@@ -25,7 +26,8 @@ def archive_rows(feed: DataFrame) -> DataFrame:
 def objects(feed: DataFrame, raw_col: str = "value") -> DataFrame:
     """Records whose text is a JSON object, with the parsed ``_v``."""
     parsed = feed.withColumn("_v", J.parse(F.col(raw_col)))
-    return parsed.filter(J.is_object_record(F.col(raw_col), F.col("_v")))
+    return keep(parsed, J.is_object_record(F.col(raw_col), F.col("_v")),
+                [F.col(c) for c in (*feed.columns, "_v")])
 
 
 def entity_tag_texts(v: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatterlens.functions import jsonfields as J
 from chatterlens.functions import lookup
 from chatterlens.functions.dates import parse_created_at
+from chatterlens.functions.rows import keep
 from chatterlens.functions.text import trim_outer_space
 
 # Rejection reasons, in the order the checks run.
@@ -99,23 +100,32 @@ def validate(feed: DataFrame) -> DataFrame:
 
 def parse_tweets(feed: DataFrame) -> DataFrame:
     """Accepted records reduced to ``id, date, user, content``, keyed by position."""
-    return (validate(feed).filter(F.col("reason").isNull())
-            .select(*POSITION, "arrival_ts", "id", "date", "user", "content"))
+    return accepted(validate(feed))
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """Accepted rows of ``validate`` with their reduced fields."""
+    return keep(checked, F.col("reason").isNull(),
+                [F.col(c) for c in (*POSITION, "arrival_ts", "id", "date", "user", "content")])
 
 
 def classify_malformed(feed: DataFrame) -> DataFrame:
     """Rejected records with their reason and unchanged raw text."""
-    return (validate(feed).filter(F.col("reason").isNotNull())
-            .select(*POSITION, "arrival_ts", "reason", F.col("value").alias("raw")))
+    return rejected(validate(feed))
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """Rejected rows of ``validate``: position, arrival, reason and raw text."""
+    return keep(checked, F.col("reason").isNotNull(),
+                [*(F.col(c) for c in (*POSITION, "arrival_ts", "reason")), F.col("value").alias("raw")])
 
 
 def parse_users(feed: DataFrame) -> DataFrame:
     """The five typed user fields of records that carry a valid user object."""
     typed = typed_fields(feed)
-    return (typed.filter(F.col("is_object")
-                         & F.coalesce(F.col("user_type").startswith(J.OBJECT_PREFIX), F.lit(False))
-                         & F.col("user_ok"))
-            .select(*POSITION, "user_id", "name", "screen_name", "lang", "followers"))
+    ok = (F.col("is_object") & F.coalesce(F.col("user_type").startswith(J.OBJECT_PREFIX), F.lit(False))
+          & F.col("user_ok"))
+    return keep(typed, ok, [F.col(c) for c in (*POSITION, "user_id", "name", "screen_name", "lang", "followers")])
 
 
 def tracked_keywords(keywords: DataFrame) -> DataFrame:
@@ -170,8 +180,9 @@ def _keyword_match_by_join(df: DataFrame, kws: DataFrame, text_lc, key_cols) ->
 
 def keyword_filter(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:
     """Records whose string ``text`` contains a tracked keyword."""
-    typed = typed_fields(feed).select(*feed.columns, "text")
-    return keyword_match(typed.filter(F.col("text").isNotNull()), keywords, **kw).filter("matched")
+    typed = typed_fields(feed)
+    texts = keep(typed, F.col("text").isNotNull(), [F.col(c) for c in (*feed.columns, "text")])
+    return keyword_match(texts, keywords, **kw).filter("matched")
 
 
 def ingest_outcomes(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:
@@ -196,7 +207,8 @@ def ingest_audit(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:
 def publishable(feed: DataFrame, keywords: DataFrame | None = None, **kw) -> DataFrame:
     """Accepted records (and, with ``keywords``, only matching ones) as
     ``feed_partition, feed_offset, arrival_ts, id, date, user, content``."""
-    checked = validate(feed).filter(F.col("reason").isNull())
+    checked = accepted(validate(feed))
     if keywords is not None:
-        checked = keyword_match(checked, keywords, **kw).filter("matched")
+        checked = keyword_match(checked.withColumn("text", F.col("content")), keywords, **kw)
+        checked = checked.filter("matched")
     return checked.select(*POSITION, "arrival_ts", "id", "date", "user", "content")

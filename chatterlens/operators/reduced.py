@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions import jsonfields as J
+from chatterlens.functions.rows import keep
 
 # schema_of_variant of a valid wire record (keys are listed sorted).
 WIRE_SCHEMA = "OBJECT<content: STRING, date: BIGINT, id: STRING, user: STRING>"
@@ -50,14 +51,14 @@ def decode(feed: DataFrame) -> DataFrame:
 
 def valid(decoded: DataFrame) -> DataFrame:
     """Valid records: feed position, arrival time and the typed tweet."""
-    return decoded.filter(F.col("reason").isNull()).select(
-        *POSITION, "arrival_ts", *TWEET_COLUMNS)
+    return keep(decoded, F.col("reason").isNull(),
+                [F.col(c) for c in (*POSITION, "arrival_ts", *TWEET_COLUMNS)])
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """Invalid records for the quarantine: position, reason and raw text."""
-    return decoded.filter(F.col("reason").isNotNull()).select(
-        *POSITION, "arrival_ts", "reason", F.col("value").alias("raw"))
+    return keep(decoded, F.col("reason").isNotNull(),
+                [*(F.col(c) for c in (*POSITION, "arrival_ts", "reason")), F.col("value").alias("raw")])
 
 
 def decode_tweets(feed: DataFrame) -> DataFrame:

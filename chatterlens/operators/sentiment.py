@@ -104,13 +104,15 @@ def class_counts(scored: DataFrame, time_col: str = "date") -> DataFrame:
     return scored.groupBy(minute_window(F.col(time_col)).end.alias("date")).agg(*aggs)
 
 
-def minute_spine(dates: DataFrame, col: str = "date") -> DataFrame:
-    """Every whole minute from the earliest to the latest ``col``, inclusive.
+def minute_spine(dates: DataFrame, col: str = "date", present: Column | None = None) -> DataFrame:
+    """Every whole minute from the earliest to the latest ``col``, inclusive,
+    counting only rows where ``present`` holds (all rows by default).
 
     The range comes from a one-row aggregate; the spine grows with the time
     span (1,440 rows a day), not with the data.
     """
-    bounds = dates.agg(F.date_trunc("minute", F.min(col)).alias("lo"), F.max(col).alias("hi"))
+    ts = F.col(col) if present is None else F.when(present, F.col(col))
+    bounds = dates.agg(F.date_trunc("minute", F.min(ts)).alias("lo"), F.max(ts).alias("hi"))
     return bounds.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias(col))
 
@@ -118,7 +120,10 @@ def minute_spine(dates: DataFrame, col: str = "date") -> DataFrame:
 def fill_minutes(counts: DataFrame) -> DataFrame:
     """Class counts with every minute between the first and the last present,
     minutes without a row all zeros."""
-    spine = minute_spine(counts)
+    # Bounds over the aggregated windows themselves (those holding a tweet),
+    # so the spine reuses the counts instead of reading the tweets again.
+    total = sum((F.col(c) for c in SENTIMENT_CLASSES), F.lit(0))
+    spine = minute_spine(counts, present=total > 0)
     filled = spine.join(counts, "date", "left")
     return filled.select("date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                    for c in SENTIMENT_CLASSES])

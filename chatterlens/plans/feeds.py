@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions import jsonfields as J
 from chatterlens.functions.dates import parse_created_at as parse_created_at_col
+from chatterlens.functions.rows import keep
 from chatterlens.operators import hashtags, ingest, sentiment
 from chatterlens.plans.common import TOP_K, table
 from chatterlens.session import new_work_dir
@@ -20,10 +21,11 @@ def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
     feed = table(spark, folder, "tweet_feed")
     v = F.col("_v")
     parsed = feed.withColumn("_v", J.parse(F.col("value")))
-    objs = parsed.filter(J.is_object_record(F.col("value"), v)).select(
-        *POSITION, J.string_or_null(J.field(v, "$.created_at")).alias("created_at"))
-    return objs.filter(F.col("created_at").isNotNull()).select(
-        *POSITION, "created_at", parse_created_at_col(F.col("created_at")).alias("date"))
+    fields = parsed.select(*POSITION, J.is_object_record(F.col("value"), v).alias("is_object"),
+                           J.string_or_null(J.field(v, "$.created_at")).alias("created_at"))
+    texts = keep(fields, F.col("is_object") & F.col("created_at").isNotNull(),
+                 [F.col(c) for c in (*POSITION, "created_at")])
+    return texts.select(*POSITION, "created_at", parse_created_at_col(F.col("created_at")).alias("date"))
 
 
 def parse_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,9 +44,7 @@ def write_tweets_and_activity(feed: DataFrame, tweets_table: str, activity_table
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = reduced.decode(batch).persist()
         try:
-            bad = decoded.filter(F.col("reason").isNotNull()).select(
-                *POSITION, "arrival_ts", "reason", F.col("value").alias("raw"))
-            write_batch(bad, quarantine, batch_id, day_of="arrival_ts")
+            write_batch(reduced.rejected(decoded), quarantine, batch_id, day_of="arrival_ts")
             good = reduced.valid(decoded)
             write_batch(good.select("id", "date", "user", "content", *ARRIVAL_VERSION),
                         tweets_table, batch_id)

@@ -55,12 +55,11 @@ def run_ingest(feed: DataFrame, keywords: DataFrame | None, out: str, quarantine
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = ingest.validate(batch).persist()
         try:
-            rejected = checked.filter(F.col("reason").isNotNull()).select(
-                *POSITION, "arrival_ts", "reason", F.col("value").alias("raw"))
-            write_batch(rejected, quarantine, batch_id, day_of="arrival_ts")
-            accepted = checked.filter(F.col("reason").isNull())
+            write_batch(ingest.rejected(checked), quarantine, batch_id, day_of="arrival_ts")
+            accepted = ingest.accepted(checked)
             if keywords is not None:
-                accepted = ingest.keyword_match(accepted, keywords).filter("matched")
+                accepted = ingest.keyword_match(accepted.withColumn("text", F.col("content")),
+                                                keywords).filter("matched")
             records = published_records(accepted)
             if kafka_options:
                 (records.select("value").write.format("kafka").options(**kafka_options).save())
