@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-# Largest lookup table, in rows, that is inlined into the plan.
-INLINE_LIMIT = 10_000
+# Largest lookup table, in rows, that is inlined into the plan. Inlined
+# arrays and maps are searched linearly per row, so larger tables take the
+# join-based paths, which hash the lookup side.
+INLINE_LIMIT = 1_000
 
 
 def fits_inline(table: DataFrame, limit: int = INLINE_LIMIT) -> bool:

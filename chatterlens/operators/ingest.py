@@ -194,14 +194,19 @@ def ingest_outcomes(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:
 
 
 def ingest_audit(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:
-    """Record counts per ingest outcome, all seven outcomes present."""
+    """Record counts per ingest outcome, all seven outcomes present.
+
+    The seven labels are added as zero-weight rows to one aggregation, not
+    joined on: a join on ``outcome`` would make the optimizer infer a
+    not-null filter and push the whole validation into the scan a second
+    time.
+    """
     spark = feed.sparkSession
-    counts = ingest_outcomes(feed, keywords, **kw).groupBy("outcome").agg(
-        F.count(F.lit(1)).alias("records"))
+    seen = ingest_outcomes(feed, keywords, **kw).select("outcome", F.lit(1).alias("n"))
     labels = spark.range(1).select(
-        F.explode(F.array(*[F.lit(o) for o in OUTCOMES])).alias("outcome"))
-    return (labels.join(counts, "outcome", "left")
-            .select("outcome", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))
+        F.explode(F.array(*[F.lit(o) for o in OUTCOMES])).alias("outcome"), F.lit(0).alias("n"))
+    return (seen.unionByName(labels).groupBy("outcome")
+            .agg(F.sum("n").cast("bigint").alias("records")))
 
 
 def publishable(feed: DataFrame, keywords: DataFrame | None = None, **kw) -> DataFrame:

@@ -28,14 +28,23 @@ def lexicon_map(lexicon: DataFrame) -> Column:
         F.map_from_entries(F.collect_list(F.struct("word", "weight")))))
 
 
-def sentence_sum(sentence: Column, lex: Column) -> Column:
-    """Summed lexicon weight of one sentence, negations applied."""
-    ws = words(sentence)
+def sentence_sum(ws: Column, lex: Column) -> Column:
+    """Summed lexicon weight of a sentence's words ``ws``, negations applied.
+
+    ``ws`` must be a column reference (see ``with_words``): inside the lambda
+    the previous word is looked up in it, and an expression there would be
+    re-evaluated for every word.
+    """
     weights = F.transform(ws, lambda w, i: F.coalesce(F.try_element_at(lex, w), F.lit(0))
                           * F.when(negated(ws, i), -1).otherwise(1))
     return F.aggregate(weights, F.lit(0), lambda acc, x: acc + x)
 
 
+def with_words(df: DataFrame, sentence_col: str, name: str = "_w") -> DataFrame:
+    """Add the sentiment words of ``sentence_col`` as column ``name``."""
+    return df.withColumn(name, words(F.col(sentence_col)))
+
+
 def split_sentences(tweets: DataFrame) -> DataFrame:
     """One row per sentence: position, 0-based ``pos``, ``sentence``, ``length``."""
     return (tweets.select(*POSITION, F.posexplode(sentences(F.col("content"))).alias("pos", "sentence"))
@@ -51,10 +60,11 @@ def _with_lexicon(df: DataFrame, lexicon: DataFrame, inline_limit: int):
 def _class_by_join(df: DataFrame, keys: list[str], sentence_col: str, lexicon: DataFrame) -> DataFrame:
     """Sentence classes for a lexicon too large to inline: words joined with
     the lexicon, then summed per sentence."""
-    ws = words(F.col(sentence_col))
-    flagged = df.select(*keys, F.posexplode(F.transform(
-        ws, lambda w, i: F.struct(w.alias("word"), negated(ws, i).alias("neg")))).alias("_i", "_w"))
-    flagged = flagged.select(*keys, "_w.word", "_w.neg")
+    ws = F.col("_ws")
+    flagged = with_words(df.select(*keys, sentence_col), sentence_col, "_ws").select(
+        *keys, F.posexplode(F.transform(
+            ws, lambda w, i: F.struct(w.alias("word"), negated(ws, i).alias("neg")))).alias("_i", "_x"))
+    flagged = flagged.select(*keys, "_x.word", "_x.neg")
     lex = lexicon.groupBy("word").agg(F.max("weight").alias("weight"))
     weighted = flagged.join(lex, "word", "left").select(
         *keys, (F.coalesce(F.col("weight"), F.lit(0)) * F.when(F.col("neg"), -1).otherwise(1)).alias("_x"))
@@ -69,8 +79,8 @@ def score_sentences(tweets: DataFrame, lexicon: DataFrame, *,
     sents = split_sentences(tweets).select(*POSITION, "pos", "sentence")
     sents, inlined = _with_lexicon(sents, lexicon, inline_limit)
     if inlined:
-        return (sents.withColumn("class", class_of_sum(sentence_sum(F.col("sentence"), F.col("_lex"))))
-                .drop("_lex"))
+        sents = with_words(sents, "sentence").withColumn("_sum", sentence_sum(F.col("_w"), F.col("_lex")))
+        return sents.withColumn("class", class_of_sum(F.col("_sum"))).drop("_lex", "_w", "_sum")
     return _class_by_join(sents, [*POSITION, "pos"], "sentence", lexicon)
 
 
@@ -84,9 +94,9 @@ def with_sentiment(tweets: DataFrame, lexicon: DataFrame, *,
     chosen = tweets.withColumn("_s", longest(sentences(F.col("content"))))
     chosen, inlined = _with_lexicon(chosen, lexicon, inline_limit)
     if inlined:
-        score = F.when(F.col("_s").isNull(), F.lit(NEUTRAL)).otherwise(
-            class_of_sum(sentence_sum(F.col("_s"), F.col("_lex"))))
-        return chosen.withColumn("score", score.cast("int")).drop("_s", "_lex")
+        chosen = with_words(chosen, "_s").withColumn("_sum", sentence_sum(F.col("_w"), F.col("_lex")))
+        score = F.when(F.col("_s").isNull(), F.lit(NEUTRAL)).otherwise(class_of_sum(F.col("_sum")))
+        return chosen.withColumn("score", score.cast("int")).drop("_s", "_lex", "_w", "_sum")
     scored = _class_by_join(chosen, POSITION, "_s", lexicon)
     score = F.when(F.col("_s").isNull(), F.lit(NEUTRAL)).otherwise(F.col("class"))
     return scored.withColumn("score", score.cast("int")).drop("_s", "class")

@@ -23,7 +23,8 @@ POSITION = ["feed_partition", "feed_offset"]
 
 
 def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_feed_stream(spark, table_path(folder, name))
+    return read_feed_stream(spark, table_path(folder, name),
+                            min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def read_raw_stream(spark: SparkSession, folder: str) -> DataFrame:

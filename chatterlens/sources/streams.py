@@ -20,13 +20,15 @@ def _as_stream_path(path: str) -> str:
 
 def read_feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
                      starting: str = "earliest", max_per_trigger: int | None = None,
-                     options: dict | None = None) -> DataFrame:
+                     min_partitions: int | None = None, options: dict | None = None) -> DataFrame:
     """Read a topic as a stream of ``feed_partition, feed_offset, arrival_ts, value``.
 
     ``fmt="kafka"`` reads topic ``source`` (``kafka.bootstrap.servers`` goes in
     ``options``) from the ``starting`` offsets; any other format reads files
     under the folder ``source`` in the order they appear. The schema is fixed,
     never inferred, and progress is tracked by the query's checkpoint.
+    ``min_partitions`` spreads each micro-batch over at least that many tasks
+    (Kafka splits offset ranges; files are repartitioned round-robin).
     """
     configure(spark)
     options = dict(options or {})
@@ -35,6 +37,8 @@ def read_feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
         reader = reader.option("startingOffsets", starting)
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         for key, value in options.items():
             reader = reader.option(key, value)
         raw = reader.load()
@@ -49,4 +53,5 @@ def read_feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load(_as_stream_path(source))
+    stream = reader.load(_as_stream_path(source))
+    return stream.repartition(min_partitions) if min_partitions else stream

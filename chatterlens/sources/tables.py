@@ -15,14 +15,36 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+# Lookup tables that stay small; they are never spread.
+DIMENSIONS = {"tracked_keywords", "stop_words", "sentiment_lexicon"}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
     Column pruning and filters pushed by later steps reach the Parquet scan.
+    With ``spread``, a fact table whose scan yields fewer splits than the
+    session has cores is spread over them (see ``spread_small``).
     """
     configure(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if spread and name not in DIMENSIONS:
+        df = spread_small(df)
+    return df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    Parsing and scoring records is CPU work per row; a small table stored as
+    one row group is read by a single task. A large table already has many
+    more splits than cores and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
