@@ -1,42 +1,62 @@
-"""Writers for result tables: idempotent per micro-batch, partitioned by day."""
+"""Writers for result tables: idempotent per micro-batch, partitioned by day.
+
+Nothing here deletes data. A micro-batch goes to its own folder and a batch
+that was already committed is skipped when replayed; whole tables are only
+written to new locations.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMMITTED = "_SUCCESS"
+
 
 def with_day(df: DataFrame, ts_col: str = "date") -> DataFrame:
     """Add the UTC calendar day of ``ts_col`` as the ``day`` partition column."""
     return df.withColumn("day", F.to_date(F.col(ts_col)))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, *, day_of: str | None = "date",
-                stamp: bool = True, fmt: str = "parquet") -> None:
+                stamp: bool = True, fmt: str = "parquet") -> bool:
     """Write one micro-batch as folder ``batch_id=N`` of ``table``.
 
-    The batch folder is replaced as a whole, so replaying a batch after a
-    failure leaves the table as it was. With ``stamp`` every row gets its
-    write time (``written_at``) for expiry; with ``day_of`` the batch is
-    partitioned by the UTC day of that column. Readers see ``batch_id`` as a
-    partition column and resolve keys with ``latest_write``.
+    A batch whose folder is already committed (a replay after a restart) is
+    skipped, so replays leave the table as it was; returns whether it wrote.
+    With ``stamp`` every row gets its write time (``written_at``) for
+    expiry; with ``day_of`` the batch is partitioned by the UTC day of that
+    column. Readers see ``batch_id`` as a partition column and resolve keys
+    with ``latest_write``, so rows repeated by a batch that failed during its
+    commit collapse on read.
     """
-    out = df
-    if stamp:
-        out = out.withColumn("written_at", F.current_timestamp())
-    writer = None
+    target = f"{table}/batch_id={batch_id}"
+    if path_exists(df.sparkSession, f"{target}/{COMMITTED}"):
+        # Still run the batch, so that stateful queries commit their state,
+        # but write nothing.
+        df.write.format("noop").mode("overwrite").save()
+        return False
+    out = df.withColumn("written_at", F.current_timestamp()) if stamp else df
     if day_of:
-        out = with_day(out, day_of)
-        writer = out.write.mode("overwrite").partitionBy("day")
+        writer = with_day(out, day_of).write.mode("append").partitionBy("day")
     else:
-        writer = out.write.mode("overwrite")
-    writer.format(fmt).save(f"{table}/batch_id={batch_id}")
+        writer = out.write.mode("append")
+    writer.format(fmt).save(target)
+    return True
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: str | None = "day",
                 fmt: str = "parquet") -> None:
-    """Write a whole table to a new location, replacing what is there."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write a whole table to a new location; an existing location is an error."""
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
