@@ -74,15 +74,14 @@ def sentiment_counts_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
 def model_tweet_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Tweets scored by a sentence model trained on the feed's own sentences.
 
-    The model learns from the lexicon classes of 80 % of the records (by a
-    hash of their position) and scores every tweet; ``lexicon_score`` is the
-    rule's class for comparison.
+    The model learns from the lexicon classes of every sentence and scores
+    every tweet; ``lexicon_score`` is the rule's class for comparison.
+    (Held-out agreement is measured in the tests, on a split by record.)
     """
     from chatterlens.operators import model
     tweets = decoded_feed(spark, folder)
     lexicon = table(spark, folder, "sentiment_lexicon")
-    train_set, _ = model.split_by_record(model.lexicon_labelled_sentences(tweets, lexicon))
-    fitted = model.train(train_set)
+    fitted = model.train(model.lexicon_labelled_sentences(tweets, lexicon))
     scored = model.model_tweet_sentiment(tweets, fitted)
     rule = sentiment.tweet_sentiment(tweets, lexicon).select(*POSITION, F.col("score").alias("lexicon_score"))
     return scored.join(rule, POSITION)
