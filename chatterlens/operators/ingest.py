@@ -158,6 +158,31 @@ def keyword_match(df: DataFrame, keywords: DataFrame, *, text_col: str = "text",
 
 def _keyword_match_by_join(df: DataFrame, kws: DataFrame, text_lc, key_cols) -> DataFrame:
     """Exact keyword containment for keyword lists too large to inline."""
+    hits = _keyword_pairs_by_join(df, kws, text_lc, key_cols).select(*key_cols).distinct()
+    hits = hits.withColumn("matched", F.lit(True))
+    return (df.join(hits, key_cols, "left")
+            .withColumn("matched", F.coalesce(F.col("matched"), F.lit(False))))
+
+
+def keyword_hits(df: DataFrame, keywords: DataFrame, *, text_col: str = "text",
+                 key_cols: list[str] | None = None,
+                 inline_limit: int = lookup.INLINE_LIMIT) -> DataFrame:
+    """One row per (record, tracked keyword it contains): the record's columns
+    plus ``keyword``. Same matching rule and size check as ``keyword_match``."""
+    kws = tracked_keywords(keywords)
+    text_lc = F.lower(F.col(text_col))
+    if lookup.fits_inline(kws, inline_limit):
+        arr = lookup.as_constant(kws.agg(F.collect_set("keyword")))
+        return (df.withColumn("_kws", arr)
+                .withColumn("keyword", F.explode(F.filter("_kws", lambda k: text_lc.contains(k))))
+                .drop("_kws"))
+    keys = key_cols or POSITION
+    pairs = _keyword_pairs_by_join(df, kws, text_lc, keys)
+    return df.join(pairs, keys)
+
+
+def _keyword_pairs_by_join(df: DataFrame, kws: DataFrame, text_lc, key_cols) -> DataFrame:
+    """(record key, keyword) pairs for keyword lists too large to inline."""
     bounds = kws.agg(F.min(F.length("keyword")).alias("lo"),
                      F.max(F.length("keyword")).alias("hi"))
     lo = lookup.as_constant(bounds.select("lo"))
@@ -172,10 +197,7 @@ def _keyword_match_by_join(df: DataFrame, kws: DataFrame, text_lc, key_cols) ->
         *key_cols,
         F.explode(F.transform(F.sequence(F.lit(1), F.length("_t") - F.col("_len") + 1),
                               lambda i: F.substring(F.col("_t"), i, F.col("_len")))).alias("keyword"))
-    hits = grams.join(kws, "keyword", "left_semi").select(*key_cols).distinct()
-    hits = hits.withColumn("matched", F.lit(True))
-    return (df.join(hits, key_cols, "left")
-            .withColumn("matched", F.coalesce(F.col("matched"), F.lit(False))))
+    return grams.join(kws, "keyword", "left_semi").distinct()
 
 
 def keyword_filter(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:

@@ -146,3 +146,20 @@ def minutes_filled(sentiments: DataFrame) -> DataFrame:
         "date",
         *[F.when(filled, F.lit(0)).otherwise(F.col(c)).cast("bigint").alias(c) for c in SENTIMENT_CLASSES],
         filled.alias("filled"))
+
+
+def top_authors(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most active display names of each UTC day among ``posts``
+    (posts descending, then name), with their share of the day's posts.
+
+    Counts per (day, user) combine map-side, so one prolific account costs
+    one partial row per task; the rank keeps at most k rows per day and
+    task before the shuffle; day totals are a one-row-per-day aggregate.
+    """
+    per_user = posts.groupBy(F.to_date("date").alias("day"), "user").agg(F.count(F.lit(1)).alias("posts"))
+    totals = posts.groupBy(F.to_date("date").alias("day")).agg(F.count(F.lit(1)).alias("_day_posts"))
+    w = Window.partitionBy("day").orderBy(F.desc("posts"), F.asc("user"))
+    top = per_user.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return (top.join(totals, "day")
+            .select("day", "rank", "user", "posts",
+                    (F.col("posts") / F.col("_day_posts")).cast("double").alias("share")))

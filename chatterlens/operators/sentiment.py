@@ -152,6 +152,18 @@ def tweet_volume(tweets: DataFrame, time_col: str = "date") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("tweets")))
 
 
+def late_arrivals(tweets: DataFrame, late_seconds: int = 600) -> DataFrame:
+    """Per arrival minute window: tweets, those arriving more than
+    ``late_seconds`` after their date, those arriving before it, and the
+    greatest lateness in seconds. Sizes the streaming watermark."""
+    lateness = F.unix_micros("arrival_ts") - F.unix_micros("date")
+    return (tweets.groupBy(minute_window(F.col("arrival_ts")).end.alias("date"))
+            .agg(F.count(F.lit(1)).alias("tweets"),
+                 F.count_if(lateness > late_seconds * 1_000_000).alias("late"),
+                 F.count_if(lateness < 0).alias("early"),
+                 (F.max(lateness) / 1_000_000).cast("double").alias("max_lateness_s")))
+
+
 def assign_windows(tweets: DataFrame) -> DataFrame:
     """Each tweet with the bounds of its minute window."""
     w = minute_window(F.col("date"))

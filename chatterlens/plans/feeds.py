@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatterlens.functions import jsonfields as J
 from chatterlens.functions.dates import parse_created_at as parse_created_at_col
 from chatterlens.functions.rows import keep
-from chatterlens.operators import hashtags, ingest, sentiment
+from chatterlens.operators import hashtags, ingest, reports, sentiment
 from chatterlens.plans.common import TOP_K, table
 from chatterlens.session import new_work_dir
 from chatterlens.sources.sinks import write_table
@@ -67,3 +67,18 @@ def trending_from_feed(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled per-minute sentiment class counts of the published records."""
     return sentiment.sentiment_counts(published(spark, folder), table(spark, folder, "sentiment_lexicon"))
+
+
+def keyword_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted raw posts per tracked keyword per clock hour of creation; a
+    post with several keywords counts for each."""
+    accepted = ingest.accepted(ingest.validate(table(spark, folder, "tweet_feed")))
+    hits = ingest.keyword_hits(accepted.withColumn("text", F.col("content")),
+                               table(spark, folder, "tracked_keywords"))
+    return (hits.groupBy("keyword", F.date_trunc("hour", "date").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("posts")))
+
+
+def top_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most active display names per day among published posts."""
+    return reports.top_authors(published(spark, folder), TOP_K)

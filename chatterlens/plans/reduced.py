@@ -46,6 +46,10 @@ def batch_volume_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.tweet_volume(decoded_feed(spark, folder), "arrival_ts")
 
 
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return sentiment.late_arrivals(decoded_feed(spark, folder))
+
+
 def assign_windows(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.assign_windows(decoded_feed(spark, folder))
 

@@ -248,3 +248,13 @@ def test_wire_round_trip(spark):
 ])
 def test_reduced_decoding(spark, value, ok):
     assert (reduced.decode_tweets(feed(spark, [value])).count() == 1) == ok
+
+
+def test_keyword_hits_inline_and_join_agree(spark):
+    values = [variant(text=t) for t in ["brexit and the customs union", "nothing", "BREXIT brexit"]]
+    kws = spark.createDataFrame([("Brexit", T0), ("customs union", T0), ("union", T0)],
+                                "keyword string, added_at timestamp")
+    checked = ingest.accepted(ingest.validate(feed(spark, values))).withColumn("text", F.col("content"))
+    inline = sorted((r.feed_offset, r.keyword) for r in ingest.keyword_hits(checked, kws).collect())
+    joined = sorted((r.feed_offset, r.keyword) for r in ingest.keyword_hits(checked, kws, inline_limit=0).collect())
+    assert inline == joined == [(0, "brexit"), (0, "customs union"), (0, "union"), (2, "brexit")]
