@@ -26,6 +26,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether micro-batch ``batch_id`` of ``table`` was already written."""
+    return path_exists(spark, f"{table}/batch_id={batch_id}/{COMMITTED}")
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, *, day_of: str | None = "date",
                 stamp: bool = True, fmt: str = "parquet") -> bool:
     """Write one micro-batch as folder ``batch_id=N`` of ``table``.
@@ -39,7 +44,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int, *, day_of: str | None
     commit collapse on read.
     """
     target = f"{table}/batch_id={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/{COMMITTED}"):
+    if batch_committed(df.sparkSession, table, batch_id):
         # Still run the batch, so that stateful queries commit their state,
         # but write nothing.
         df.write.format("noop").mode("overwrite").save()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatterlens.operators import ingest
 from chatterlens.operators.archive import archive_rows
 from chatterlens.operators.reduced import wire_json
-from chatterlens.sources.sinks import write_batch
+from chatterlens.sources.sinks import batch_committed, write_batch
 from chatterlens.streaming.runner import with_trigger
 
 POSITION = ["feed_partition", "feed_offset"]
@@ -49,7 +49,9 @@ def run_ingest(feed: DataFrame, keywords: DataFrame | None, out: str, quarantine
     With ``keywords``, accepted records without a tracked keyword are
     dropped. Published rows go to ``out`` as ``feed_partition, feed_offset,
     value`` (one folder per batch), or, with ``kafka_options`` holding
-    ``kafka.bootstrap.servers`` and ``topic``, to Kafka as unkeyed values.
+    ``kafka.bootstrap.servers`` and ``topic``, to Kafka as unkeyed values;
+    then ``out`` keeps the published positions of each batch as its commit
+    marker, and a replayed batch whose marker exists is not sent again.
     Rejected records keep their position, raw text and reason.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +64,9 @@ def run_ingest(feed: DataFrame, keywords: DataFrame | None, out: str, quarantine
                                                 keywords).filter("matched")
             records = published_records(accepted)
             if kafka_options:
-                (records.select("value").write.format("kafka").options(**kafka_options).save())
+                if not batch_committed(batch.sparkSession, out, batch_id):
+                    records.select("value").write.format("kafka").options(**kafka_options).save()
+                write_batch(records.select(*POSITION), out, batch_id, day_of=None, stamp=False)
             else:
                 write_batch(records, out, batch_id, day_of=None, stamp=False)
         finally:
