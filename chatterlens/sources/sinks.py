@@ -20,10 +20,15 @@ def with_day(df: DataFrame, ts_col: str = "date") -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+    except Exception:
+        # No JVM gateway (Spark Connect): only local paths can be checked.
+        import os
+        return os.path.exists(path.removeprefix("file:"))
 
 
 def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:

@@ -44,7 +44,10 @@ def spread_small(df: DataFrame) -> DataFrame:
     one row group is read by a single task. A large table already has many
     more splits than cores and is returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (Spark Connect): leave as read.
+        return df
+    return df.repartition(cores) if splits < cores else df
