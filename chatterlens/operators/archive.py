@@ -19,8 +19,14 @@ POSITION = ["feed_partition", "feed_offset"]
 
 
 def archive_rows(feed: DataFrame) -> DataFrame:
-    """``feed_partition, feed_offset, day, raw``: every record, unchanged."""
-    return feed.select(*POSITION, F.to_date("arrival_ts").alias("day"), F.col("value").alias("raw"))
+    """Every record as archived: ``feed_partition, feed_offset, day, raw`` (the
+    text unchanged, malformed records included) plus the typed archive
+    fields, NULL where the record is not a JSON object."""
+    parsed = feed.withColumn("_v", J.parse(F.col("value")))
+    is_obj = J.is_object_record(F.col("value"), F.col("_v"))
+    return parsed.select(
+        *POSITION, F.to_date("arrival_ts").alias("day"), F.col("value").alias("raw"),
+        *[F.when(is_obj, c).alias(name) for name, c in _typed_fields(F.col("_v"))])
 
 
 def objects(feed: DataFrame, raw_col: str = "value") -> DataFrame:
@@ -38,22 +44,26 @@ def entity_tag_texts(v: Column) -> Column:
     return F.filter(texts, lambda t: t.isNotNull())
 
 
+def _typed_fields(v: Column) -> list[tuple[str, Column]]:
+    """The declared archive fields of a parsed record, by name."""
+    coords = J.field(v, "$.coordinates.coordinates")
+    ts_text = J.string_or_null(J.field(v, "$['@timestamp']"))
+    return [
+        ("ingest_ts", F.try_to_timestamp(ts_text)),
+        ("text", J.string_or_null(J.field(v, "$.text"))),
+        ("user_description", J.string_or_null(J.field(v, "$.user.description"))),
+        ("lon", J.double_or_null(F.variant_get(coords, "$[0]", "variant"))),
+        ("lat", J.double_or_null(F.variant_get(coords, "$[1]", "variant"))),
+        ("hashtags", entity_tag_texts(v)),
+        ("retweeted_text", J.string_or_null(J.field(v, "$.retweeted_status.text"))),
+    ]
+
+
 def archive_fields(feed: DataFrame, raw_col: str = "value") -> DataFrame:
     """Typed archive fields of each JSON-object record; a field that is
     absent, null, of another type or unparseable is NULL."""
-    v = F.col("_v")
-    coords = J.field(v, "$.coordinates.coordinates")
-    ts_text = J.string_or_null(J.field(v, "$['@timestamp']"))
     return objects(feed, raw_col).select(
-        *POSITION,
-        F.try_to_timestamp(ts_text).alias("ingest_ts"),
-        J.string_or_null(J.field(v, "$.text")).alias("text"),
-        J.string_or_null(J.field(v, "$.user.description")).alias("user_description"),
-        J.double_or_null(F.variant_get(coords, "$[0]", "variant")).alias("lon"),
-        J.double_or_null(F.variant_get(coords, "$[1]", "variant")).alias("lat"),
-        entity_tag_texts(v).alias("hashtags"),
-        J.string_or_null(J.field(v, "$.retweeted_status.text")).alias("retweeted_text"),
-    )
+        *POSITION, *[c.alias(name) for name, c in _typed_fields(F.col("_v"))])
 
 
 def archive_search(fields: DataFrame, term: str, *, lang_col: Column | None = None,

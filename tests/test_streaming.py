@@ -151,3 +151,21 @@ def test_raw_capture_and_archive_keep_every_record_once(spark, scratch):
     archived = spark.read.parquet(arc)
     assert archived.count() == src.count()
     assert archived.filter(F.col("day") != F.to_date("day")).count() == 0
+
+
+def test_archive_keeps_typed_fields(spark, scratch):
+    from chatterlens.operators.archive import archive_fields
+    src, files, topic = landing(spark, scratch, "tweet_feed")
+    arc, ck = os.path.join(scratch, "archive"), os.path.join(scratch, "ck")
+    deliver(files, topic, PARTS)
+    finish(ingest_job.archive_raw(stream(spark, topic), arc, ck))
+    archived = spark.read.parquet(arc)
+    fields = ["feed_partition", "feed_offset", "ingest_ts", "text", "user_description", "lon", "lat",
+              "hashtags", "retweeted_text"]
+    want = archive_fields(src).select(*fields)
+    position = ["feed_partition", "feed_offset"]
+    typed = archived.join(want.select(*position), position, "left_semi").select(*fields)
+    assert typed.exceptAll(want).count() == 0 and want.exceptAll(typed).count() == 0
+    others = archived.join(want.select(*position), position, "left_anti")
+    assert others.count() == src.count() - want.count()
+    assert others.filter(F.coalesce(*[F.col(c).cast("string") for c in fields[2:]]).isNotNull()).count() == 0
