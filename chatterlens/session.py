@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are sized at run time from the data: start high and
+    # let adaptive execution coalesce them towards the advisory size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Per-minute tag counts keep a day of windows in state; RocksDB holds
     # it off-heap and checkpoints only the changes of each micro-batch. The
