@@ -1,4 +1,4 @@
-"""Reference SQL of the named queries, for DuckDB over the same tables.
+"""Oracle SQL of the named queries, for DuckDB over the same tables.
 
 Each ``sql/<query>.sql`` states what its query returns in plain SQL; the
 tests compare the Spark result with it.

@@ -1,4 +1,4 @@
-"""Each named query against its reference SQL, run by DuckDB on the same tables."""
+"""Each named query against its oracle SQL, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def plan(name: str):
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_oracle_sql(spark, name, folder):
     path = data_dir(folder)
     cols, got = spark_rows(plan(name)(spark, path), JSON_COLUMNS)
     want = duck_rows(path, oracle_queries()[name], cols, JSON_COLUMNS)
