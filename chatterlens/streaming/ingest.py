@@ -68,7 +68,11 @@ def run_ingest(feed: DataFrame, keywords: DataFrame | None, out: str, quarantine
                     records.select("value").write.format("kafka").options(**kafka_options).save()
                 write_batch(records.select(*POSITION), out, batch_id, day_of=None, stamp=False)
             else:
-                write_batch(records, out, batch_id, day_of=None, stamp=False)
+                # The folder is itself a topic: each record arrives when it is
+                # published.
+                topic_rows = records.withColumn("arrival_ts", F.current_timestamp())
+                write_batch(topic_rows.select(*POSITION, "arrival_ts", "value"), out, batch_id,
+                            day_of=None, stamp=False)
         finally:
             checked.unpersist()
 

@@ -169,3 +169,19 @@ def test_archive_keeps_typed_fields(spark, scratch):
     others = archived.join(want.select(*position), position, "left_anti")
     assert others.count() == src.count() - want.count()
     assert others.filter(F.coalesce(*[F.col(c).cast("string") for c in fields[2:]]).isNotNull()).count() == 0
+
+
+def test_published_folder_feeds_the_digest(spark, scratch):
+    """Raw feed -> ingest -> published folder read as the reduced topic -> digest."""
+    src, files, topic = landing(spark, scratch, "tweet_feed")
+    kws = read_table(spark, data_dir("sf0.01"), "tracked_keywords")
+    lex = read_table(spark, data_dir("sf0.01"), "sentiment_lexicon")
+    out, quarantine = os.path.join(scratch, "published"), os.path.join(scratch, "quarantine")
+    deliver(files, topic, PARTS)
+    finish(ingest_job.run_ingest(stream(spark, topic), kws, out, quarantine, os.path.join(scratch, "ck1")))
+    root = os.path.join(scratch, "digest")
+    finish(*digest.run_digest(read_feed_stream(spark, out), lex, root))
+    got = digest.read_counts(spark, f"{root}/hashtags", ["hashtag", "date"], ["counts"])
+    want = hashtags.hashtag_counts(ingest.publishable(src, kws))
+    cols = ["hashtag", "date", "counts"]
+    assert rows([tuple(r) for r in got.collect()], cols) == rows([tuple(r) for r in want.select(*cols).collect()], cols)
