@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.dates import chart_label, instant, response_date
 from chatterlens.schemas import SENTIMENT_CLASSES
-from chatterlens.operators.sentiment import STACK_CLASSES
+from chatterlens.operators.sentiment import STACK_CLASSES, minute_spine
 
 SAMPLE_SIZE = 100
 TIMELINE_LENGTH = 10
@@ -138,7 +138,6 @@ def hourly_histogram(rows: DataFrame, as_of, hours: int = 24, col: str = "date")
 def minutes_filled(sentiments: DataFrame) -> DataFrame:
     """Stored minutes with every minute from the first to the last present;
     a missing minute has zero counts and ``filled`` true."""
-    from chatterlens.operators.sentiment import minute_spine
     spine = minute_spine(sentiments)
     joined = spine.join(sentiments.withColumn("_stored", F.lit(True)), "date", "left")
     filled = F.col("_stored").isNull()

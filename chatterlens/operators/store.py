@@ -12,6 +12,8 @@ Readers resolve a log the way a keyed store would:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,7 @@ def live(log: DataFrame, as_of, ttl_seconds: int = TTL_SECONDS, col: str = "writ
     return log.filter((F.col(col) > F.lit(_from_epoch(lo))) & (F.col(col) <= ts_literal(hi)))
 
 
-def _from_epoch(seconds: float):
-    import datetime as dt
+def _from_epoch(seconds: float) -> dt.datetime:
     return dt.datetime.fromtimestamp(seconds, tz=dt.timezone.utc)
 
 

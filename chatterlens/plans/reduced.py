@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.operators import hashtags, reduced, sentiment
+from chatterlens.operators import hashtags, model, reduced, sentiment
 from chatterlens.plans.common import decoded_feed, table
 from chatterlens.session import new_work_dir
 from chatterlens.sources.sinks import write_table
@@ -82,7 +82,6 @@ def model_tweet_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     every tweet; ``lexicon_score`` is the rule's class for comparison.
     (Held-out agreement is measured in the tests, on a split by record.)
     """
-    from chatterlens.operators import model
     tweets = decoded_feed(spark, folder)
     lexicon = table(spark, folder, "sentiment_lexicon")
     fitted = model.train(model.lexicon_labelled_sentences(tweets, lexicon))

@@ -7,6 +7,8 @@ written to new locations.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return bool(fs.exists(hpath))
     except Exception:
         # No JVM gateway (Spark Connect): only local paths can be checked.
-        import os
         return os.path.exists(path.removeprefix("file:"))
 
 
