@@ -202,7 +202,9 @@ def stack_extent(stack: DataFrame) -> DataFrame:
 
 
 def with_extent(stack: DataFrame) -> DataFrame:
-    """Add the stack's ``low`` and ``high`` to every row; both come from one-row
-    aggregates passed as scalar subqueries."""
-    return stack.select("*", stack.agg(F.min("y0").cast("double")).scalar().alias("low"),
-                        stack.agg(F.max("y1").cast("double")).scalar().alias("high"))
+    """Add the stack's ``low`` and ``high`` to every row; both come from one
+    one-row aggregate passed as a scalar subquery."""
+    extent = stack.agg(F.struct(F.min("y0").cast("double").alias("low"),
+                                F.max("y1").cast("double").alias("high"))).scalar()
+    return stack.withColumn("_extent", extent).select(
+        *stack.columns, F.col("_extent.low").alias("low"), F.col("_extent.high").alias("high"))

@@ -73,3 +73,18 @@ def test_decode_inverts_encode(spark, rows):
     for i, d, u, c in data:
         got = back[str(i)]
         assert (got[0].replace(tzinfo=dt.timezone.utc), got[1], got[2]) == (d, u, c)
+
+
+def test_join_paths_equal_inline_paths_on_real_rows(spark):
+    """The exact join-based paths for large lookup tables give the same rows."""
+    folder = data_dir("sf0.01")
+    feed = table(spark, folder, "tweet_feed")
+    kws = table(spark, folder, "tracked_keywords")
+    inline = ingest.keyword_filter(feed, kws).select(*POSITION)
+    joined = ingest.keyword_filter(feed, kws, inline_limit=0).select(*POSITION)
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+    tweets = decoded_feed(spark, folder)
+    lex = table(spark, folder, "sentiment_lexicon")
+    a = sentiment.tweet_sentiment(tweets, lex)
+    b = sentiment.tweet_sentiment(tweets, lex, inline_limit=0)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
