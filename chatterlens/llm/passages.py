@@ -27,6 +27,8 @@ GRAM = 16
 # Bytes of text per shard and per group of documents that are cut together.
 SHARD_BYTES = 4 << 20
 GROUP_BYTES = 8 << 20
+# Bytes of text dealt at a time; the hashes take many times as much.
+DEALT_BYTES = 2 << 20
 # Documents looked at to find grams that very many documents share. This only
 # steers how strings are dealt to shards; no result depends on it.
 SAMPLED_DOCUMENTS = 500
@@ -215,7 +217,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter, pack = Segmenter(length, common), zstandard.ZstdCompressor(level=1).compress
-        for number, batch in enumerate(slices(batches)):
+        for number, batch in enumerate(slices(batches, limit=DEALT_BYTES)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, doc, start, strings, gram, content, at = segmenter.cut(texts(batch))
             owner = ids[doc]
