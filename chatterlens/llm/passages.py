@@ -2,11 +2,12 @@
 
 Every string of ``length`` bytes is sent to one shard chosen by its content:
 the smallest hash of the short grams inside it. Neighbouring strings mostly
-share that gram and travel as one segment. A shard drops what only one document
-has, and sorts the suffixes of the other segments by induced sorting; suffixes
-that share ``length`` bytes with their neighbour form a class, and every
-document but the first of a class loses the string. Covered ranges return to
-their documents, where they are merged and cut out.
+share that gram and travel as one segment. First only the hashes are compared,
+so that segments whose gram one document alone has never travel. A shard sorts
+the suffixes of the others by induced sorting; suffixes that share ``length``
+bytes with their neighbour form a class, and every document but the first of a
+class loses the string. Covered ranges return to their documents, where they
+are merged and cut out.
 """
 
 from __future__ import annotations
@@ -117,6 +118,16 @@ def _by_group(ranges: np.ndarray, groups: int) -> Iterator[tuple[int, bytes]]:
         yield g, pack(ranges[ends[g] - counts[g]: ends[g]].tobytes())
 
 
+def _by_shard(grams: np.ndarray, part: int) -> pa.Table:
+    """Sorted ``shard << 32 | gram`` numbers as one row per shard."""
+    shard = grams >> 32
+    bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)).tolist() if len(grams) else [0]
+    short = grams.astype("<u4")
+    return pa.table({"shard": pa.array([int(shard[a]) for a in bounds[:-1]], pa.int32()),
+                     "part": pa.array([part] * (len(bounds) - 1), pa.int32()),
+                     "grams": pa.array([short[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())})
+
+
 def _covered_in_shard(text: bytes, segments: np.ndarray, grams: np.ndarray, length: int) -> np.ndarray:
     """The covered ranges of a shard's segments."""
     order = np.argsort(grams)
@@ -215,33 +226,68 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     shards, groups = max(1, total // SHARD_BYTES), max(1, total // GROUP_BYTES)
     common = common_grams(docs)
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter, pack = Segmenter(length, common), zstandard.ZstdCompressor(level=1).compress
-        for number, batch in enumerate(slices(batches, limit=DEALT_BYTES)):
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+    def segments_of(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Segments of a group of documents, slice by slice, each with its shard and short gram."""
+        segmenter = Segmenter(length, common)
+        for batch in slices(table.filter(table["doc_id"].is_valid()).to_batches(), limit=DEALT_BYTES):
             data, doc, start, strings, gram, content, at = segmenter.cut(texts(batch))
-            owner = ids[doc]
+            owner = batch.column("doc_id").to_numpy()[doc]
+            shard = (gram % np.uint64(shards)).astype(np.int64)
+            short = (gram >> np.uint64(20)).astype(np.uint32) & np.uint32(0xFFFFFFFE)
+            yield data, owner, start, strings, content, at, shard, short
+
+    def list_grams(table: pa.Table) -> pa.Table:
+        """The grams of a group of documents by shard; an odd number marks those of several documents."""
+        found = [np.unique(np.stack([shard << 32 | short, owner]), axis=1)
+                 for _, owner, *_, shard, short in segments_of(table)]
+        grams = np.concatenate([f[0] for f in found]) if found else np.empty(0, np.int64)
+        grams, counts = np.unique(grams, return_counts=True)
+        grams |= counts > 1
+        return _by_shard(grams, table["part"][0].as_py() if table.num_rows else 0)
+
+    def share_grams(table: pa.Table) -> pa.Table:
+        """Of a shard's grams those that several documents have, for each group that has them."""
+        lists = [np.frombuffer(v, "<u4") for v in table["grams"].to_pylist()]
+        grams = np.concatenate(lists)
+        kinds, kind, counts = np.unique(grams >> 1, return_inverse=True, return_counts=True)
+        several = counts > 1
+        several[kind[grams & 1 == 1]] = True
+        kept = np.split(several[kind], np.cumsum([len(x) for x in lists])[:-1])
+        return table.set_column(table.schema.get_field_index("grams"), "grams", pa.array(
+            [(x[k] & np.uint32(0xFFFFFFFE)).tobytes() for x, k in zip(lists, kept, strict=True)], pa.binary()))
+
+    def deal(table: pa.Table, shared: pa.Table) -> pa.Table:
+        """Send on the segments whose gram several documents have."""
+        pack, rows = zstandard.ZstdCompressor(level=3).compress, []
+        known = np.sort(np.concatenate([np.empty(0, np.int64), *(
+            np.frombuffer(v, "<u4").astype(np.int64) | shard << 32
+            for shard, v in zip(shared["shard"].to_pylist(), shared["grams"].to_pylist(), strict=True))]))
+        for number, (data, owner, start, strings, content, at, shard, short) in enumerate(segments_of(table)):
+            key = shard << 32 | short
+            use = np.flatnonzero(np.append(known, -1)[np.searchsorted(known, key)] == key)
+            if not len(use):
+                continue
+            owner, start, strings, content, at, shard, short = (
+                x[use] for x in (owner, start, strings, content, at, shard, short))
+            # Of equal segments only the earliest document's is compared further.
             order = np.lexsort([owner, content])
-            new = np.concatenate([[True], content[order][1:] != content[order][:-1]]) if len(order) else order
-            earliest = owner[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else order
+            new = np.concatenate([[True], content[order][1:] != content[order][:-1]])
             later = np.zeros(len(order), bool)
-            later[order] = owner[order] > earliest
-            rows = [(number % shards, g, packed, None, None) for g, packed in
-                    _by_group(_as_ranges(owner[later], start[later], strings[later]), groups)]
+            later[order] = owner[order] > owner[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+            rows += [(number % shards, part, packed, None, None) for part, packed in
+                     _by_group(_as_ranges(owner[later], start[later], strings[later]), groups)]
             stay = np.flatnonzero(~later)
-            shard = (gram[stay] % np.uint64(shards)).astype(np.int64)
-            stay = stay[np.argsort(shard, kind="stable")]
+            stay = stay[np.argsort(shard[stay], kind="stable")]
             segments = np.empty(len(stay), SEGMENTS)
             segments["doc"], segments["start"], segments["strings"] = owner[stay], start[stay], strings[stay]
-            short = (gram[stay] >> np.uint64(20)).astype("<u4")
-            ends = np.cumsum(np.bincount(shard, minlength=0))
-            for s, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)) if len(stay) else ():
-                if a < b:
-                    text = data[ranges_of(at[stay[a:b]], strings[stay[a:b]] + length - 1)]
-                    rows.append((s, None, pack(segments[a:b].tobytes()), pack(text.tobytes()), short[a:b].tobytes()))
-            kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                             ["shard", "part", "places", "text", "grams"])
+            bounds = np.flatnonzero(np.diff(shard[stay], prepend=-1, append=-1)).tolist()
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                text = data[ranges_of(at[stay[a:b]], strings[stay[a:b]] + length - 1)]
+                rows.append((int(shard[stay[a]]), None, pack(segments[a:b].tobytes()), pack(text.tobytes()),
+                             short[stay[a:b]].tobytes()))
+        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        return pa.Table.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
+                                    ["shard", "part", "places", "text", "grams"])
 
     def compare(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -278,9 +324,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pa.Table.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
                                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    dealt = docs.where("doc_id is not null").mapInArrow(
+    # The texts are shuffled once, by group, for all three steps that read them.
+    part = F.coalesce(F.pmod("doc_id", F.lit(groups)), F.pmod(F.xxhash64("text"), F.lit(groups))).cast("int")
+    grouped = docs.withColumn("part", part).groupBy("part")
+    shared = (grouped.applyInArrow(list_grams, "shard int, part int, grams binary")
+              .groupBy("shard").applyInArrow(share_grams, "shard int, part int, grams binary"))
+    dealt = grouped.cogroup(shared.groupBy("part")).applyInArrow(
         deal, "shard int, part int, places binary, text binary, grams binary")
     covered = dealt.groupBy("shard").applyInArrow(compare, "part int, places binary")
-    part = F.coalesce(F.pmod("doc_id", F.lit(groups)), F.pmod(F.xxhash64("text"), F.lit(groups))).cast("int")
-    return (docs.withColumn("part", part).groupBy("part").cogroup(covered.groupBy("part"))
-            .applyInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+    return grouped.cogroup(covered.groupBy("part")).applyInArrow(
+        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
