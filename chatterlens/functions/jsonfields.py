@@ -3,8 +3,8 @@
 A record is parsed once with ``try_parse_json``; fields are then typed with
 ``schema_of_variant`` so that a number is never taken for a string (which
 ``from_json`` would do) and JSON null differs from an absent key: an absent
-key gives SQL NULL, JSON null gives ``VOID``. Objects that repeat a key do
-not parse.
+key gives SQL NULL, JSON null gives ``VOID``. Of a repeated key the last value
+counts (see ``session.configure``).
 """
 
 from __future__ import annotations
@@ -20,8 +20,17 @@ OBJECT_PREFIX = "OBJECT<"
 
 
 def parse(raw: Column) -> Column:
-    """The record as VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(raw)
+    """The record as VARIANT, or NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows. So the
+    record is parsed as the first of two array items, the other being the
+    record's own hash: text after the value breaks the array or moves the hash.
+    """
+    mark = F.xxhash64(raw)
+    pair = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "bigint") == mark, F.variant_get(p, "$[0]", "variant")))
+    return F.get(whole, F.lit(0))
 
 
 def looks_like_object(raw: Column) -> Column:

@@ -49,7 +49,8 @@ def _typed_fields(v: Column) -> list[tuple[str, Column]]:
     coords = J.field(v, "$.coordinates.coordinates")
     ts_text = J.string_or_null(J.field(v, "$['@timestamp']"))
     return [
-        ("ingest_ts", F.try_to_timestamp(ts_text)),
+        # A time alone would be read as today's.
+        ("ingest_ts", F.when(ts_text.rlike(r"^\s*[+-]?\d{4,}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(ts_text))),
         ("text", J.string_or_null(J.field(v, "$.text"))),
         ("user_description", J.string_or_null(J.field(v, "$.user.description"))),
         ("lon", J.double_or_null(F.variant_get(coords, "$[0]", "variant"))),

@@ -45,6 +45,17 @@ def trending(counts: DataFrame, k: int = 10) -> DataFrame:
             .select("date", F.col("rank").cast("int").alias("rank"), "hashtag", "counts"))
 
 
+def streamgraph(counts: DataFrame) -> DataFrame:
+    """Each tag's ``share`` of all tag uses in its minute, for a streamgraph.
+
+    Minutes are summed before they are joined back, so a busy minute is not
+    gathered in one task.
+    """
+    totals = counts.groupBy("date").agg(F.sum("counts").alias("_total"))
+    return counts.join(totals, "date").select(
+        "hashtag", "date", "counts", F.try_divide("counts", "_total").alias("share"))
+
+
 def stop_fragments(stop_words: DataFrame) -> DataFrame:
     """Every substring of two or more code points of every stop word as stored.
 

@@ -9,7 +9,7 @@ their first failed check and go to a quarantine rather than failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions import jsonfields as J
@@ -135,87 +135,46 @@ def tracked_keywords(keywords: DataFrame) -> DataFrame:
     return keywords.select(k.alias("keyword")).filter(F.col("keyword") != "").distinct()
 
 
-def keyword_match(df: DataFrame, keywords: DataFrame, *, text_col: str = "text",
-                  key_cols: list[str] | None = None,
-                  inline_limit: int = lookup.INLINE_LIMIT) -> DataFrame:
-    """Add ``matched``: the lower-cased text contains a tracked keyword.
+def with_keywords(df: DataFrame, text: Column, keywords: DataFrame) -> DataFrame:
+    """Add ``_found``, the tracked keywords that ``text`` contains, ignoring case.
 
-    A keyword list of up to ``inline_limit`` rows is inlined as one constant
-    array and tested per row with ``exists``/``contains``, with no shuffle. A
-    larger list takes an exact join: each text's substrings of the keyword
-    lengths are joined with the keywords on equality.
+    The keyword list is one constant array, a column here because lambdas take
+    no subqueries, and dropped again before any shuffle. The text is lower-cased once: it is
+    bound by the outer lambda, not repeated for every keyword.
     """
-    kws = tracked_keywords(keywords)
-    text_lc = F.lower(F.col(text_col))
-    if lookup.fits_inline(kws, inline_limit):
-        arr = lookup.as_constant(kws.agg(F.collect_set("keyword")))
-        return (df.withColumn("_kws", arr)
-                .withColumn("matched", F.coalesce(
-                    F.exists("_kws", lambda k: text_lc.contains(k)), F.lit(False)))
-                .drop("_kws"))
-    return _keyword_match_by_join(df, kws, text_lc, key_cols or POSITION)
-
-
-def _keyword_match_by_join(df: DataFrame, kws: DataFrame, text_lc, key_cols) -> DataFrame:
-    """Exact keyword containment for keyword lists too large to inline."""
-    hits = _keyword_pairs_by_join(df, kws, text_lc, key_cols).select(*key_cols).distinct()
-    hits = hits.withColumn("matched", F.lit(True))
-    return (df.join(hits, key_cols, "left")
-            .withColumn("matched", F.coalesce(F.col("matched"), F.lit(False))))
-
-
-def keyword_hits(df: DataFrame, keywords: DataFrame, *, text_col: str = "text",
-                 key_cols: list[str] | None = None,
-                 inline_limit: int = lookup.INLINE_LIMIT) -> DataFrame:
+    tracked = lookup.as_constant(tracked_keywords(keywords).agg(F.collect_set("keyword")))
+    found = F.transform(F.array(F.lower(text)), lambda t: F.filter("_kws", lambda k: t.contains(k)))
+    return df.withColumn("_kws", tracked).withColumn("_found", F.get(found, F.lit(0))).drop("_kws")
+
+
+def keyword_match(df: DataFrame, keywords: DataFrame, *, text_col: str = "text") -> DataFrame:
+    """Add ``matched``: the lower-cased text contains a tracked keyword."""
+    found = with_keywords(df, F.col(text_col), keywords)
+    return found.withColumn("matched", F.coalesce(F.size("_found") > 0, F.lit(False))).drop("_found")
+
+
+def keyword_hits(df: DataFrame, keywords: DataFrame, *, text_col: str = "text") -> DataFrame:
     """One row per (record, tracked keyword it contains): the record's columns
-    plus ``keyword``. Same matching rule and size check as ``keyword_match``."""
-    kws = tracked_keywords(keywords)
-    text_lc = F.lower(F.col(text_col))
-    if lookup.fits_inline(kws, inline_limit):
-        arr = lookup.as_constant(kws.agg(F.collect_set("keyword")))
-        return (df.withColumn("_kws", arr)
-                .withColumn("keyword", F.explode(F.filter("_kws", lambda k: text_lc.contains(k))))
-                .drop("_kws"))
-    keys = key_cols or POSITION
-    pairs = _keyword_pairs_by_join(df, kws, text_lc, keys)
-    return df.join(pairs, keys)
-
-
-def _keyword_pairs_by_join(df: DataFrame, kws: DataFrame, text_lc, key_cols) -> DataFrame:
-    """(record key, keyword) pairs for keyword lists too large to inline."""
-    bounds = kws.agg(F.min(F.length("keyword")).alias("lo"),
-                     F.max(F.length("keyword")).alias("hi"))
-    lo = lookup.as_constant(bounds.select("lo"))
-    hi = lookup.as_constant(bounds.select("hi"))
-    texts = df.select(*key_cols, text_lc.alias("_t")).filter(F.col("_t").isNotNull())
-    texts = texts.withColumn("_lo", lo).withColumn("_hi", hi)
-    spans = texts.select(
-        *key_cols, "_t",
-        F.explode(F.sequence(F.col("_lo"), F.least(F.col("_hi"), F.length("_t")))).alias("_len"))
-    spans = spans.filter(F.col("_len") >= F.col("_lo"))
-    grams = spans.select(
-        *key_cols,
-        F.explode(F.transform(F.sequence(F.lit(1), F.length("_t") - F.col("_len") + 1),
-                              lambda i: F.substring(F.col("_t"), i, F.col("_len")))).alias("keyword"))
-    return grams.join(kws, "keyword", "left_semi").distinct()
-
-
-def keyword_filter(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:
+    plus ``keyword``. Same matching rule as ``keyword_match``."""
+    return with_keywords(df, F.col(text_col), keywords).withColumn("keyword", F.explode("_found")).drop("_found")
+
+
+def keyword_filter(feed: DataFrame, keywords: DataFrame) -> DataFrame:
     """Records whose string ``text`` contains a tracked keyword."""
     typed = typed_fields(feed)
     texts = keep(typed, F.col("text").isNotNull(), [F.col(c) for c in (*feed.columns, "text")])
-    return keyword_match(texts, keywords, **kw).filter("matched")
+    return keyword_match(texts, keywords).filter("matched")
 
 
-def ingest_outcomes(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:
+def ingest_outcomes(feed: DataFrame, keywords: DataFrame) -> DataFrame:
     """Every record with ``outcome``: accepted, no keyword, or its reason."""
-    checked = keyword_match(validate(feed), keywords, **kw)
+    checked = keyword_match(validate(feed), keywords)
     outcome = (F.when(F.col("reason").isNotNull(), F.col("reason"))
                .when(F.col("matched"), F.lit(ACCEPTED)).otherwise(F.lit(NO_KEYWORD)))
     return checked.withColumn("outcome", outcome)
 
 
-def ingest_audit(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:
+def ingest_audit(feed: DataFrame, keywords: DataFrame) -> DataFrame:
     """Record counts per ingest outcome, all seven outcomes present.
 
     The seven labels are added as zero-weight rows to one aggregation, not
@@ -224,18 +183,18 @@ def ingest_audit(feed: DataFrame, keywords: DataFrame, **kw) -> DataFrame:
     time.
     """
     spark = feed.sparkSession
-    seen = ingest_outcomes(feed, keywords, **kw).select("outcome", F.lit(1).alias("n"))
+    seen = ingest_outcomes(feed, keywords).select("outcome", F.lit(1).alias("n"))
     labels = spark.range(1).select(
         F.explode(F.array(*[F.lit(o) for o in OUTCOMES])).alias("outcome"), F.lit(0).alias("n"))
     return (seen.unionByName(labels).groupBy("outcome")
             .agg(F.sum("n").cast("bigint").alias("records")))
 
 
-def publishable(feed: DataFrame, keywords: DataFrame | None = None, **kw) -> DataFrame:
+def publishable(feed: DataFrame, keywords: DataFrame | None = None) -> DataFrame:
     """Accepted records (and, with ``keywords``, only matching ones) as
     ``feed_partition, feed_offset, arrival_ts, id, date, user, content``."""
     checked = accepted(validate(feed))
     if keywords is not None:
-        checked = keyword_match(checked.withColumn("text", F.col("content")), keywords, **kw)
+        checked = keyword_match(checked.withColumn("text", F.col("content")), keywords)
         checked = checked.filter("matched")
     return checked.select(*POSITION, "arrival_ts", "id", "date", "user", "content")

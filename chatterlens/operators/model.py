@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from chatterlens.functions.text import longest, sentences
 from chatterlens.operators.sentiment import NEUTRAL, POSITION, score_sentences
 
-FEATURES = 1 << 16
+FEATURES = 1 << 18
 
 
-def sentence_pipeline(max_iter: int = 15, reg: float = 3e-3, l1: float = 1.0) -> Pipeline:
+def sentence_pipeline(max_iter: int = 100, reg: float = 3e-3, l1: float = 1.0) -> Pipeline:
     """Tokens are ``[a-z]+`` runs of the lower-cased sentence; features are
     hashed tokens and token pairs (so "not good" differs from "good"). The
     L1 penalty keeps the few informative terms; without it the model fits

@@ -41,12 +41,6 @@ def sentiment_timeline(series: DataFrame, n: int = TIMELINE_LENGTH) -> DataFrame
     return series.orderBy(F.desc("date")).limit(n)
 
 
-def hashtag_text(tags: DataFrame) -> DataFrame:
-    """One row: every tag, sorted by code point, joined with single spaces."""
-    return tags.agg(F.coalesce(F.array_join(F.array_sort(F.collect_list("hashtag")), " "),
-                               F.lit("")).alias("hashtags"))
-
-
 def pack(rows: DataFrame, sort_key: list[Column], fields: dict[str, Column],
          with_length: bool = False) -> DataFrame:
     """Pack rows into one record of aligned arrays, plus its JSON text.
@@ -83,17 +77,6 @@ def sentiments_payload(series: DataFrame) -> DataFrame:
     return pack(series, [-F.unix_micros("date")], fields, with_length=True)
 
 
-def activity_payload(activity: DataFrame) -> DataFrame:
-    """Activity rows (date descending, then id) as ``id[], date[], user[]`` and JSON."""
-    return pack(activity, [-F.unix_micros("date"), F.col("id")],
-                {"id": F.col("id"), "date": response_date(F.col("date")), "user": F.col("user")})
-
-
-def hashtags_payload(text: DataFrame) -> DataFrame:
-    """The joined hashtag text as ``{"hashtags": text}``."""
-    return text.select(F.to_json(F.struct("hashtags")).alias("json"))
-
-
 def format_dates(tweets: DataFrame) -> DataFrame:
     """``id, date, date_text, label``: response text and ``HH:mm`` chart label."""
     return tweets.select("id", "date", response_date(F.col("date")).alias("date_text"),

@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 from chatterlens.functions import lookup
 from chatterlens.functions.text import class_of_sum, longest, minute_window, negated, sentences, words
 from chatterlens.schemas import SENTIMENT_CLASSES
+from chatterlens.session import checkpoint_root
 
 POSITION = ["feed_partition", "feed_offset"]
 NEUTRAL = 2
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as one constant ``map<word, weight>`` (a scalar subquery)."""
-    entries = lexicon.groupBy("word").agg(F.max("weight").alias("weight"))
-    return lookup.as_constant(entries.agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "weight")))))
+def lexicon_constant(lexicon: DataFrame) -> Column:
+    """The lexicon as one constant that ``lookup.find`` searches."""
+    return lookup.keyed_constant(lexicon.groupBy("word").agg(F.max("weight").alias("weight")), "word", "weight")
 
 
 def sentence_sum(ws: Column, lex: Column) -> Column:
@@ -35,7 +34,7 @@ def sentence_sum(ws: Column, lex: Column) -> Column:
     the previous word is looked up in it, and an expression there would be
     re-evaluated for every word.
     """
-    weights = F.transform(ws, lambda w, i: F.coalesce(F.try_element_at(lex, w), F.lit(0))
+    weights = F.transform(ws, lambda w, i: F.coalesce(lookup.find(lex, w), F.lit(0))
                           * F.when(negated(ws, i), -1).otherwise(1))
     return F.aggregate(weights, F.lit(0), lambda acc, x: acc + x)
 
@@ -45,66 +44,44 @@ def with_words(df: DataFrame, sentence_col: str, name: str = "_w") -> DataFrame:
     return df.withColumn(name, words(F.col(sentence_col)))
 
 
+def with_sum(df: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``_sum``, the lexicon weight of the words ``_w``.
+
+    The constant is a column here, since lambdas take no subqueries; it is
+    dropped again before any shuffle.
+    """
+    lexed = df.withColumn("_lex", lexicon_constant(lexicon))
+    return lexed.withColumn("_sum", sentence_sum(F.col("_w"), F.col("_lex"))).drop("_lex")
+
+
 def split_sentences(tweets: DataFrame) -> DataFrame:
     """One row per sentence: position, 0-based ``pos``, ``sentence``, ``length``."""
     return (tweets.select(*POSITION, F.posexplode(sentences(F.col("content"))).alias("pos", "sentence"))
             .withColumn("length", F.length("sentence").cast("int")))
 
 
-def _with_lexicon(df: DataFrame, lexicon: DataFrame, inline_limit: int):
-    if lookup.fits_inline(lexicon, inline_limit):
-        return df.withColumn("_lex", lexicon_map(lexicon)), True
-    return df, False
-
-
-def _class_by_join(df: DataFrame, keys: list[str], sentence_col: str, lexicon: DataFrame) -> DataFrame:
-    """Sentence classes for a lexicon too large to inline: words joined with
-    the lexicon, then summed per sentence."""
-    ws = F.col("_ws")
-    flagged = with_words(df.select(*keys, sentence_col), sentence_col, "_ws").select(
-        *keys, F.posexplode(F.transform(
-            ws, lambda w, i: F.struct(w.alias("word"), negated(ws, i).alias("neg")))).alias("_i", "_x"))
-    flagged = flagged.select(*keys, "_x.word", "_x.neg")
-    lex = lexicon.groupBy("word").agg(F.max("weight").alias("weight"))
-    weighted = flagged.join(lex, "word", "left").select(
-        *keys, (F.coalesce(F.col("weight"), F.lit(0)) * F.when(F.col("neg"), -1).otherwise(1)).alias("_x"))
-    sums = weighted.groupBy(*keys).agg(F.sum("_x").alias("_sum"))
-    return (df.join(sums, keys, "left")
-            .withColumn("class", class_of_sum(F.coalesce(F.col("_sum"), F.lit(0)))).drop("_sum"))
-
-
-def score_sentences(tweets: DataFrame, lexicon: DataFrame, *,
-                    inline_limit: int = lookup.INLINE_LIMIT) -> DataFrame:
+def score_sentences(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per sentence with its lexicon ``class``."""
-    sents = split_sentences(tweets).select(*POSITION, "pos", "sentence")
-    sents, inlined = _with_lexicon(sents, lexicon, inline_limit)
-    if inlined:
-        sents = with_words(sents, "sentence").withColumn("_sum", sentence_sum(F.col("_w"), F.col("_lex")))
-        return sents.withColumn("class", class_of_sum(F.col("_sum"))).drop("_lex", "_w", "_sum")
-    return _class_by_join(sents, [*POSITION, "pos"], "sentence", lexicon)
+    sents = with_words(split_sentences(tweets).select(*POSITION, "pos", "sentence"), "sentence")
+    sents = with_sum(sents, lexicon)
+    return sents.withColumn("class", class_of_sum(F.col("_sum"))).drop("_w", "_sum")
 
 
-def with_sentiment(tweets: DataFrame, lexicon: DataFrame, *,
-                   inline_limit: int = lookup.INLINE_LIMIT) -> DataFrame:
+def with_sentiment(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``score``, the class of each tweet's first longest sentence.
 
-    Only the chosen sentence is scored, and with an inlined lexicon the work
-    stays a per-row projection: no shuffle.
+    Only the chosen sentence is scored, and the work stays a per-row
+    projection for a lexicon of any size: no join and no shuffle.
     """
-    chosen = tweets.withColumn("_s", longest(sentences(F.col("content"))))
-    chosen, inlined = _with_lexicon(chosen, lexicon, inline_limit)
-    if inlined:
-        chosen = with_words(chosen, "_s").withColumn("_sum", sentence_sum(F.col("_w"), F.col("_lex")))
-        score = F.when(F.col("_s").isNull(), F.lit(NEUTRAL)).otherwise(class_of_sum(F.col("_sum")))
-        return chosen.withColumn("score", score.cast("int")).drop("_s", "_lex", "_w", "_sum")
-    scored = _class_by_join(chosen, POSITION, "_s", lexicon)
-    score = F.when(F.col("_s").isNull(), F.lit(NEUTRAL)).otherwise(F.col("class"))
-    return scored.withColumn("score", score.cast("int")).drop("_s", "class")
-
-
-def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame, **kw) -> DataFrame:
+    chosen = with_words(tweets.withColumn("_s", longest(sentences(F.col("content")))), "_s")
+    chosen = with_sum(chosen, lexicon)
+    score = F.when(F.col("_s").isNull(), F.lit(NEUTRAL)).otherwise(class_of_sum(F.col("_sum")))
+    return chosen.withColumn("score", score.cast("int")).drop("_s", "_w", "_sum")
+
+
+def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``feed_partition, feed_offset, id, date, score`` per tweet."""
-    return with_sentiment(tweets, lexicon, **kw).select(*POSITION, "id", "date", "score")
+    return with_sentiment(tweets, lexicon).select(*POSITION, "id", "date", "score")
 
 
 def class_counts(scored: DataFrame, time_col: str = "date") -> DataFrame:
@@ -119,19 +96,25 @@ def minute_spine(dates: DataFrame, col: str = "date", present: Column | None = N
     counting only rows where ``present`` holds (all rows by default).
 
     The range comes from a one-row aggregate; the spine grows with the time
-    span (1,440 rows a day), not with the data.
+    span (1,440 rows a day), not with the data. Days are listed first and dealt
+    to tasks, which list the minutes of one day at a time.
     """
     ts = F.col(col) if present is None else F.when(present, F.col(col))
     bounds = dates.agg(F.date_trunc("minute", F.min(ts)).alias("lo"), F.max(ts).alias("hi"))
-    return bounds.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias(col))
+    days = bounds.filter(F.col("lo").isNotNull()).select(
+        "lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("_day")).repartition("_day")
+    day = F.col("_day").cast("timestamp")
+    return days.select(F.explode(F.sequence(
+        F.greatest("lo", day), F.least("hi", day + F.expr("INTERVAL 1439 MINUTES")), F.expr("INTERVAL 1 MINUTE"))).alias(col))
 
 
 def fill_minutes(counts: DataFrame) -> DataFrame:
     """Class counts with every minute between the first and the last present,
     minutes without a row all zeros."""
-    # Bounds over the aggregated windows themselves (those holding a tweet),
-    # so the spine reuses the counts instead of reading the tweets again.
+    # The counts are checkpointed: the spine's bounds and the result both read
+    # them, and the tweets behind them are read and scored once.
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint()
     total = sum((F.col(c) for c in SENTIMENT_CLASSES), F.lit(0))
     spine = minute_spine(counts, present=total > 0)
     filled = spine.join(counts, "date", "left")
@@ -140,9 +123,9 @@ def fill_minutes(counts: DataFrame) -> DataFrame:
 
 
 def sentiment_counts(tweets: DataFrame, lexicon: DataFrame, *, time_col: str = "date",
-                     fill: bool = True, **kw) -> DataFrame:
+                     fill: bool = True) -> DataFrame:
     """Per-minute class counts of tweets; with ``fill``, empty minutes as zeros."""
-    counts = class_counts(with_sentiment(tweets, lexicon, **kw), time_col)
+    counts = class_counts(with_sentiment(tweets, lexicon), time_col)
     return fill_minutes(counts) if fill else counts
 
 

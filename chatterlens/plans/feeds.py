@@ -11,7 +11,7 @@ from chatterlens.functions.rows import keep
 from chatterlens.operators import hashtags, ingest, reports, sentiment
 from chatterlens.plans.common import TOP_K, table
 from chatterlens.session import new_work_dir
-from chatterlens.sources.sinks import write_table
+from chatterlens.sources.sinks import written_table
 
 POSITION = ["feed_partition", "feed_offset"]
 
@@ -40,8 +40,7 @@ def classify_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records written to a quarantine table (by arrival day), read back."""
     rejects = ingest.classify_malformed(table(spark, folder, "tweet_feed"))
     out = new_work_dir(spark, "quarantine")
-    write_table(rejects.withColumn("day", F.to_date("arrival_ts")), out)
-    return spark.read.parquet(out).select(*POSITION, "reason", "raw")
+    return written_table(rejects.withColumn("day", F.to_date("arrival_ts")), out).select(*POSITION, "reason", "raw")
 
 
 def keyword_filter(spark: SparkSession, folder: str) -> DataFrame:

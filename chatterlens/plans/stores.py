@@ -11,7 +11,7 @@ from chatterlens.operators.reduced import decode_tweets, encode_tweets as encode
 from chatterlens.plans.common import AS_OF, HASHTAG_KEY, SENTIMENT_KEY, TOP_K, TWEET_KEY, table
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.session import new_work_dir
-from chatterlens.sources.sinks import with_day, write_table
+from chatterlens.sources.sinks import with_day, written_table
 
 
 # ---- resolved tables ------------------------------------------------------
@@ -50,8 +50,7 @@ def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def _compact(spark: SparkSession, resolved: DataFrame, job: str) -> DataFrame:
     out = new_work_dir(spark, job)
-    write_table(with_day(resolved), out)
-    return spark.read.parquet(out).select(*resolved.columns, "day")
+    return written_table(with_day(resolved), out).select(*resolved.columns, "day")
 
 
 def compact_tweet_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +77,7 @@ def merge_tweets_into_store(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("batch_id"))
     merged = store.merge_writes(table(spark, folder, "tweet_store"), writes, TWEET_KEY)
     out = new_work_dir(spark, "tweets-merged")
-    write_table(with_day(merged), out)
-    return spark.read.parquet(out).select("id", "date", "user", "content", "written_at")
+    return written_table(with_day(merged), out).select("id", "date", "user", "content", "written_at")
 
 
 # ---- read queries ----------------------------------------------------------
@@ -108,10 +106,6 @@ def activity_series(spark: SparkSession, folder: str) -> DataFrame:
     return live_activity(spark, folder).select("id", "date", "user")
 
 
-def activity_payload(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.activity_payload(activity_series(spark, folder))
-
-
 def activity_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_histogram(activity_series(spark, folder), AS_OF)
 
@@ -146,12 +140,9 @@ def sentiment_minutes_filled(spark: SparkSession, folder: str) -> DataFrame:
     return reports.minutes_filled(rows)
 
 
-def hashtag_text(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hashtag_text(live_hashtags(spark, folder))
-
-
-def hashtags_payload(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hashtags_payload(hashtag_text(spark, folder))
+def hashtag_streamgraph(spark: SparkSession, folder: str) -> DataFrame:
+    """Each live hashtag's share of its minute's tag uses."""
+    return hashtags.streamgraph(live_hashtags(spark, folder).select("hashtag", "date", "counts"))
 
 
 def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:

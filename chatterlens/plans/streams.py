@@ -23,8 +23,7 @@ POSITION = ["feed_partition", "feed_offset"]
 
 
 def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_feed_stream(spark, table_path(folder, name),
-                            min_partitions=spark.sparkContext.defaultParallelism)
+    return read_feed_stream(spark, table_path(folder, name))
 
 
 def read_raw_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,5 +125,5 @@ def run_digest(spark: SparkSession, folder: str) -> DataFrame:
     """All four digest tables written; the hashtag table is read back."""
     root = new_work_dir(spark, "digest")
     finish(*digest.run_digest(_feed(spark, folder, "reduced_feed"),
-                              table(spark, folder, "sentiment_lexicon"), root))
+                              table(spark, folder, "sentiment_lexicon"), root, interval=None))
     return digest.read_counts(spark, f"{root}/hashtags", ["hashtag", "date"], ["counts"])

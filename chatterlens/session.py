@@ -15,26 +15,22 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Shuffle partitions are sized at run time from the data: start high and
-    # let adaptive execution coalesce them towards the advisory size.
+    # Adaptive execution merges shuffle partitions towards this size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Per-minute tag counts keep a day of windows in state; RocksDB holds
-    # it off-heap and checkpoints only the changes of each micro-batch. The
-    # provider is fixed per checkpoint when a query first starts.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "chatterlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+def build_session(master: str | None = None, app_name: str = "chatterlens",
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    The master and the number of shuffle partitions are the cluster's unless given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -60,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is None or not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that driver and executors share")
         root = tempfile.mkdtemp(prefix="run-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if context is not None and context.getCheckpointDir() is None:

@@ -8,6 +8,7 @@ written to new locations.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,30 +38,38 @@ def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
     return path_exists(spark, f"{table}/batch_id={batch_id}/{COMMITTED}")
 
 
+def _publish(spark: SparkSession, staged: str, target: str, aside: str) -> None:
+    """Give a finished folder its final name.
+
+    What an interrupted write left under that name is kept aside under a
+    hidden name, which readers skip.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for source, new in ((target, aside), (staged, target)):
+        if fs.exists(path(source)) and not fs.rename(path(source), path(new)):
+            raise OSError(f"cannot rename {source} to {new}")
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, *, day_of: str | None = "date",
                 stamp: bool = True, fmt: str = "parquet") -> bool:
     """Write one micro-batch as folder ``batch_id=N`` of ``table``.
 
-    A batch whose folder is already committed (a replay after a restart) is
-    skipped, so replays leave the table as it was; returns whether it wrote.
-    With ``stamp`` every row gets its write time (``written_at``) for
+    The batch is written under a hidden name and renamed when complete, so an
+    interrupted write leaves nothing that readers see, and its retry adds no
+    row twice. A batch that is already committed is skipped; returns whether it
+    wrote. With ``stamp`` every row gets its write time (``written_at``) for
     expiry; with ``day_of`` the batch is partitioned by the UTC day of that
-    column. Readers see ``batch_id`` as a partition column and resolve keys
-    with ``latest_write``, so rows repeated by a batch that failed during its
-    commit collapse on read.
+    column. Readers see ``batch_id`` as a partition column.
     """
-    target = f"{table}/batch_id={batch_id}"
-    if batch_committed(df.sparkSession, table, batch_id):
-        # Still run the batch, so that stateful queries commit their state,
-        # but write nothing.
-        df.write.format("noop").mode("overwrite").save()
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    if batch_committed(spark, table, batch_id):
         return False
     out = df.withColumn("written_at", F.current_timestamp()) if stamp else df
-    if day_of:
-        writer = with_day(out, day_of).write.mode("append").partitionBy("day")
-    else:
-        writer = out.write.mode("append")
-    writer.format(fmt).save(target)
+    writer = with_day(out, day_of).write.partitionBy("day") if day_of else out.write
+    staged = f"{table}/_staged-{batch_id}-{run}"
+    writer.format(fmt).save(staged)
+    _publish(spark, staged, f"{table}/batch_id={batch_id}", f"{table}/_incomplete-{batch_id}-{run}")
     return True
 
 
@@ -71,3 +80,13 @@ def write_table(df: DataFrame, path: str, *, partition_by: str | None = "day",
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
+
+
+def written_table(df: DataFrame, path: str, *, partition_by: str | None = "day") -> DataFrame:
+    """Write a whole table to a new location and read it back.
+
+    The schema is declared, not inferred, so a table without rows reads back
+    as an empty one.
+    """
+    write_table(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,8 +27,8 @@ def read_feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
     ``options``) from the ``starting`` offsets; any other format reads files
     under the folder ``source`` in the order they appear. The schema is fixed,
     never inferred, and progress is tracked by the query's checkpoint.
-    ``min_partitions`` spreads each micro-batch over at least that many tasks
-    (Kafka splits offset ranges; files are repartitioned round-robin).
+    ``min_partitions`` lets Kafka split each micro-batch's offset ranges over at
+    least that many tasks; files are split as in a batch read.
     """
     configure(spark)
     options = dict(options or {})
@@ -53,5 +53,4 @@ def read_feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     for key, value in options.items():
         reader = reader.option(key, value)
-    stream = reader.load(_as_stream_path(source))
-    return stream.repartition(min_partitions) if min_partitions else stream
+    return reader.load(_as_stream_path(source))

@@ -2,15 +2,14 @@
 
 One decoded stream feeds three queries, each with its own checkpoint:
 
-* a stateless one writing the tweets and activity tables (and the quarantine
-  of undecodable records);
-* a stateful per-minute hashtag count;
-* a stateful per-minute sentiment class count.
-
-The counts run in update mode on event time with a watermark (24 h allowed
-lateness by default): each micro-batch writes the windows it changed, with
-their running totals, as new versions. Readers resolve each table with
-``latest_write``; the counts tables expire rows 24 h after writing.
+* one writing the tweets and activity tables (and the quarantine of
+  undecodable records);
+* per-minute hashtag counts;
+* per-minute sentiment class counts.
+
+The counts tables hold what each micro-batch adds to a minute; readers add the
+batches up. So no query keeps state: a tweet counts in its own minute however
+late it comes, and a date far ahead affects no other tweet.
 """
 
 from __future__ import annotations
@@ -24,10 +23,9 @@ from chatterlens.operators.hashtags import hashtag_counts
 from chatterlens.operators.sentiment import class_counts, with_sentiment
 from chatterlens.operators.store import latest_write
 from chatterlens.sources.sinks import write_batch
-from chatterlens.streaming.runner import with_trigger
+from chatterlens.streaming.runner import BATCH_INTERVAL, with_trigger
 
 POSITION = ["feed_partition", "feed_offset"]
-LATENESS = "24 hours"
 # Version of a tweet write: the latest arrival wins, then the feed position.
 ARRIVAL_VERSION = ["arrival_ts", "feed_partition", "feed_offset"]
 
@@ -56,42 +54,38 @@ def write_tweets_and_activity(feed: DataFrame, tweets_table: str, activity_table
     return with_trigger(writer, interval).start()
 
 
-def _versioned_writer(table: str):
+def count_hashtags(feed: DataFrame, table: str, checkpoint: str, *,
+                   interval: str | None = None) -> StreamingQuery:
+    """Write each micro-batch's hashtag uses per minute."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-    return write
-
+        write_batch(hashtag_counts(reduced.decode_tweets(batch)), table, batch_id)
 
-def count_hashtags(feed: DataFrame, table: str, checkpoint: str, *, lateness: str = LATENESS,
-                   interval: str | None = None) -> StreamingQuery:
-    """Keep per-minute hashtag counts of the decoded stream up to date."""
-    tweets = reduced.decode_tweets(feed).withWatermark("date", lateness)
-    counts = hashtag_counts(tweets)
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_versioned_writer(table))
-              .option("checkpointLocation", checkpoint))
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
 
 
 def count_sentiments(feed: DataFrame, lexicon: DataFrame, table: str, checkpoint: str, *,
-                     lateness: str = LATENESS, interval: str | None = None) -> StreamingQuery:
-    """Keep per-minute sentiment class counts of the decoded stream up to date."""
-    tweets = reduced.decode_tweets(feed).withWatermark("date", lateness)
-    counts = class_counts(with_sentiment(tweets, lexicon))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_versioned_writer(table))
-              .option("checkpointLocation", checkpoint))
+                     interval: str | None = None) -> StreamingQuery:
+    """Write each micro-batch's tweets per sentiment class and minute."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(class_counts(with_sentiment(reduced.decode_tweets(batch), lexicon)), table, batch_id)
+
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
 
 
-def run_digest(feed: DataFrame, lexicon: DataFrame, root: str, *, interval: str | None = None,
-               lateness: str = LATENESS) -> list[StreamingQuery]:
-    """Start the three digest queries; tables and checkpoints go under ``root``."""
+def run_digest(feed: DataFrame, lexicon: DataFrame, root: str, *, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
+    """Start the three digest queries; tables and checkpoints go under ``root``.
+
+    They run a micro-batch a minute; with ``interval=None`` they take what is
+    there and stop."""
     return [
         write_tweets_and_activity(feed, f"{root}/tweets", f"{root}/activity", f"{root}/quarantine",
                                   f"{root}/_checkpoints/tweets", interval=interval),
         count_hashtags(feed, f"{root}/hashtags", f"{root}/_checkpoints/hashtags",
-                       lateness=lateness, interval=interval),
+                       interval=interval),
         count_sentiments(feed, lexicon, f"{root}/sentiments", f"{root}/_checkpoints/sentiments",
-                         lateness=lateness, interval=interval),
+                         interval=interval),
     ]
 
 
@@ -110,6 +104,5 @@ def read_activity(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_counts(spark: SparkSession, table: str, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """A counts table with the latest write per key."""
-    log = spark.read.parquet(table).select(*keys, *value_cols, "written_at", "batch_id")
-    return latest_write(log, keys).select(*keys, *value_cols)
+    """A counts table with one row per key: what all micro-batches added."""
+    return spark.read.parquet(table).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in value_cols))

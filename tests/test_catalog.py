@@ -21,7 +21,7 @@ def test_tables_created_once_and_read_the_digest(spark, scratch):
     assert catalog.create_tables(spark, root, db) == names
     folder = data_dir("sf0.001")
     feed = read_feed_stream(spark, table_path(folder, "reduced_feed"))
-    finish(*digest.run_digest(feed, table(spark, folder, "sentiment_lexicon"), root))
+    finish(*digest.run_digest(feed, table(spark, folder, "sentiment_lexicon"), root, interval=None))
     for name in names:
         catalog.refresh(spark, name)
     stored = spark.table(f"{db}.hashtags")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from chatterlens.functions.dates import parse_created_at
 from chatterlens.functions.text import hashtags, sentences
 from chatterlens.operators import hashtags as tags_op
-from chatterlens.operators import ingest, reduced, reports, sentiment, store
+from chatterlens.operators import archive, ingest, reduced, reports, sentiment, store
 from chatterlens.schemas import FEED
+from chatterlens.sources.sinks import write_batch, written_table
 
 T0 = dt.datetime(2026, 5, 4, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -127,8 +129,6 @@ def test_tweet_sentiment(spark, content, expected):
     tweets = spark.createDataFrame([(0, 0, "1", T0, "u", content)],
                                    "feed_partition long, feed_offset long, id string, date timestamp, user string, content string")
     assert sentiment.tweet_sentiment(tweets, lex).collect()[0].score == expected
-    # the join-based path for lexicons too large to inline gives the same class
-    assert sentiment.tweet_sentiment(tweets, lex, inline_limit=0).collect()[0].score == expected
 
 
 def test_sentences_trim_and_drop_empty(spark):
@@ -216,13 +216,12 @@ def test_hourly_bins_on_the_hour(spark):
     assert got[-2].length == 1 and sum(r.length for r in got) == 3
 
 
-def test_keyword_match_inline_and_join_agree(spark):
+def test_keyword_match(spark):
     values = [variant(text=t) for t in ["The BREXIT deal", "nothing here", "İmport rules now", "a customs  union"]]
     kws = spark.createDataFrame([("  Brexit ", T0), ("brexit", T0), ("İmport rules", T0),
                                  ("customs union", T0), ("   ", T0)], "keyword string, added_at timestamp")
-    inline = sorted(r.feed_offset for r in ingest.keyword_filter(feed(spark, values), kws).collect())
-    joined = sorted(r.feed_offset for r in ingest.keyword_filter(feed(spark, values), kws, inline_limit=0).collect())
-    assert inline == joined == [0, 2]
+    found = sorted(r.feed_offset for r in ingest.keyword_filter(feed(spark, values), kws).collect())
+    assert found == [0, 2]
 
 
 def test_wire_round_trip(spark):
@@ -250,11 +249,48 @@ def test_reduced_decoding(spark, value, ok):
     assert (reduced.decode_tweets(feed(spark, [value])).count() == 1) == ok
 
 
-def test_keyword_hits_inline_and_join_agree(spark):
+def test_keyword_hits(spark):
     values = [variant(text=t) for t in ["brexit and the customs union", "nothing", "BREXIT brexit"]]
     kws = spark.createDataFrame([("Brexit", T0), ("customs union", T0), ("union", T0)],
                                 "keyword string, added_at timestamp")
     checked = ingest.accepted(ingest.validate(feed(spark, values))).withColumn("text", F.col("content"))
-    inline = sorted((r.feed_offset, r.keyword) for r in ingest.keyword_hits(checked, kws).collect())
-    joined = sorted((r.feed_offset, r.keyword) for r in ingest.keyword_hits(checked, kws, inline_limit=0).collect())
-    assert inline == joined == [(0, "brexit"), (0, "customs union"), (0, "union"), (2, "brexit")]
+    found = sorted((r.feed_offset, r.keyword) for r in ingest.keyword_hits(checked, kws).collect())
+    assert found == [(0, "brexit"), (0, "customs union"), (0, "union"), (2, "brexit")]
+
+
+@pytest.mark.parametrize("tail", [" x", "{}", "] x", ", 7] x", "}"])
+def test_text_after_the_record_is_rejected(spark, tail):
+    good = variant(text="brexit")
+    rejected = ingest.classify_malformed(feed(spark, [good, good + tail, good + " \n"])).collect()
+    assert [(r.feed_offset, r.reason) for r in rejected] == [(1, "malformed json")]
+
+
+def test_minutes_are_listed_day_by_day(spark):
+    days = spark.sql("SELECT timestamp'0001-01-01 00:00:30' date UNION ALL SELECT timestamp'0001-03-02 00:01:00'")
+    minutes = sentiment.minute_spine(days)
+    assert minutes.count() == minutes.distinct().count() == 60 * 1440 + 2
+
+
+def test_time_without_a_day_is_no_ingest_time(spark):
+    times = ["12:30:00", "2026-05-04T12:30:00Z"]
+    rows = archive.archive_fields(feed(spark, [json.dumps({"@timestamp": t}) for t in times])).orderBy("feed_offset").collect()
+    assert [r.ingest_ts is None for r in rows] == [True, False]
+
+
+def test_streamgraph_shares(spark):
+    rows = spark.createDataFrame([("#a", T0, 3), ("#b", T0, 1)], "hashtag string, date timestamp, counts long")
+    assert {r.hashtag: r.share for r in tags_op.streamgraph(rows).collect()} == {"#a": 0.75, "#b": 0.25}
+
+
+def test_table_without_rows_reads_back(spark, scratch):
+    rows = spark.createDataFrame([], "a long, day date")
+    assert written_table(rows, f"{scratch}/empty").count() == 0
+
+
+def test_interrupted_batch_is_written_once(spark, scratch):
+    rows, path = spark.createDataFrame([(1,), (2,)], "a long"), f"{scratch}/t"
+    rows.write.parquet(f"{path}/batch_id=0")  # an earlier attempt that stopped before its commit
+    os.remove(f"{path}/batch_id=0/_SUCCESS")
+    assert write_batch(rows, path, 0, day_of=None, stamp=False)
+    assert not write_batch(rows, path, 0, day_of=None, stamp=False)
+    assert sorted(r.a for r in spark.read.parquet(path).collect()) == [1, 2]

@@ -29,7 +29,7 @@ def test_no_python_and_no_pair_joins(spark, module, name):
     assert not any(node in text for node in PAIR_NODES), name
 
 
-@pytest.mark.parametrize("name", ["activity_series", "hashtag_text", "sentiment_series", "apply_retention"])
+@pytest.mark.parametrize("name", ["activity_series", "hashtag_streamgraph", "sentiment_series", "apply_retention"])
 def test_retention_bounds_reach_the_scan(spark, name):
     text = plan_text(getattr(stores, name)(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(written_at), GreaterThan(written_at" in text

@@ -75,16 +75,11 @@ def test_decode_inverts_encode(spark, rows):
         assert (got[0].replace(tzinfo=dt.timezone.utc), got[1], got[2]) == (d, u, c)
 
 
-def test_join_paths_equal_inline_paths_on_real_rows(spark):
-    """The exact join-based paths for large lookup tables give the same rows."""
+def test_large_lexicon_gives_the_same_classes(spark):
+    """Thousands of made-up words of weight 3 beside the lexicon change no class."""
     folder = data_dir("sf0.01")
-    feed = table(spark, folder, "tweet_feed")
-    kws = table(spark, folder, "tracked_keywords")
-    inline = ingest.keyword_filter(feed, kws).select(*POSITION)
-    joined = ingest.keyword_filter(feed, kws, inline_limit=0).select(*POSITION)
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
-    tweets = decoded_feed(spark, folder)
-    lex = table(spark, folder, "sentiment_lexicon")
+    tweets, lex = decoded_feed(spark, folder), table(spark, folder, "sentiment_lexicon")
+    more = spark.range(5_000).selectExpr("concat('zz', translate(id, '0123456789', 'abcdefghij')) word", "3 weight")
     a = sentiment.tweet_sentiment(tweets, lex)
-    b = sentiment.tweet_sentiment(tweets, lex, inline_limit=0)
+    b = sentiment.tweet_sentiment(tweets, lex.unionByName(more))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

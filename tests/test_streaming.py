@@ -180,7 +180,7 @@ def test_published_folder_feeds_the_digest(spark, scratch):
     deliver(files, topic, PARTS)
     finish(ingest_job.run_ingest(stream(spark, topic), kws, out, quarantine, os.path.join(scratch, "ck1")))
     root = os.path.join(scratch, "digest")
-    finish(*digest.run_digest(read_feed_stream(spark, out), lex, root))
+    finish(*digest.run_digest(read_feed_stream(spark, out), lex, root, interval=None))
     got = digest.read_counts(spark, f"{root}/hashtags", ["hashtag", "date"], ["counts"])
     want = hashtags.hashtag_counts(ingest.publishable(src, kws))
     cols = ["hashtag", "date", "counts"]
