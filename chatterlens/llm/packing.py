@@ -101,21 +101,21 @@ class Packer:
                 self.closed.append((self.size, window[1]))
 
     def finish(self) -> None:
-        """Close the open windows: cut their tokens into power-of-two lengths."""
+        """Close the open windows: fill whole sequences, then power-of-two lengths."""
         left = [piece for _, pieces in self.open for piece in pieces]
         self.open = []
         tokens = sum(len(ids) for *_, ids in left)
-        for bit in range(tokens.bit_length() - 1, -1, -1):
-            if not tokens >> bit & 1:
-                continue
-            room, inside = 1 << bit, []
+        rest = tokens % self.size
+        lengths = [1 << bit for bit in range(rest.bit_length() - 1, -1, -1) if rest >> bit & 1]
+        for length in [self.size] * (tokens // self.size) + lengths:
+            room, inside = length, []
             while room:
                 key, start, total, ids = left.pop(0)
                 inside.append((key, start, total, ids[:room]))
                 if len(ids) > room:
                     left.insert(0, (key, start + room, total, ids[room:]))
                 room -= len(inside[-1][3])
-            self.closed.append((1 << bit, inside))
+            self.closed.append((length, inside))
 
 
 def _rows(closed: list[tuple[int, list]], first: int, keep_ids: bool, id_type: pa.DataType) -> pa.RecordBatch:
