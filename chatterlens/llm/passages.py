@@ -295,9 +295,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         held = table.filter(pa.compute.is_null(table["part"]))
         out = list(zip(done["part"].to_pylist(), done["places"].to_pylist(), strict=True))
         if held.num_rows:
-            column = lambda name, f=bytes: b"".join(map(f, held[name].to_pylist()))
-            covered = _covered_in_shard(column("text", unpack), np.frombuffer(column("places", unpack), SEGMENTS),
-                                        np.frombuffer(column("grams"), "<u4"), length)
+            text, places = (b"".join(map(unpack, held[name].to_pylist())) for name in ("text", "places"))
+            grams = b"".join(held["grams"].to_pylist())
+            covered = _covered_in_shard(text, np.frombuffer(places, SEGMENTS), np.frombuffer(grams, "<u4"), length)
             out += _by_group(covered, groups)
         return pa.table({"part": pa.array([r[0] for r in out], pa.int32()),
                          "places": pa.array([r[1] for r in out], pa.binary())})

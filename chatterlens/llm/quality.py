@@ -39,8 +39,11 @@ def measure(value: bytes) -> tuple[float, ...]:
     if not words:
         return (0.0,) * len(FEATURES)
     lines = value.split(b"\n")
-    share = lambda kinds: (n - len(value.translate(None, kinds))) / n
     distinct = set(words)
+
+    def share(kinds: bytes) -> float:
+        return (n - len(value.translate(None, kinds))) / n
+
     return (np.log(n), n / len(words), share(UPPER), share(DIGITS), share(STOPS), share(SYMBOLS), share(MARKS),
             share(bytes(range(128, 256))), len(distinct) / len(words) ** 0.8,
             sum(map(operator.eq, words, words[1:])) / len(words), n / len(lines), len(set(lines)) / len(lines),
@@ -69,9 +72,9 @@ class AdditiveModel:
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> AdditiveModel:
         """Fit on rows ``x`` and 0/1 labels ``y``; without rows every score is 0.5."""
-        quantiles = lambda bins: [np.unique(np.quantile(c, np.arange(1, bins) / bins)) for c in x.T]
-        self.edges = quantiles(self.BINS) if len(x) else [np.empty(0)] * x.shape[1]
-        self.coarse = quantiles(self.COARSE) if len(x) else self.edges
+        self.edges, self.coarse = (
+            [np.unique(np.quantile(c, np.arange(1, bins) / bins)) if len(x) else np.empty(0) for c in x.T]
+            for bins in (self.BINS, self.COARSE))
         self.tables = [np.zeros(len(e) + 1) for e in self.edges]
         self.pairs: dict[tuple[int, int], np.ndarray] = {}
         self.base = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))

@@ -218,6 +218,20 @@ def test_empty_tables(spark):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_pipeline_stages_on_odd_rows(spark):
+    """Repeated rows, rows without an id, a very long text and nulls pass every stage."""
+    folder = data_dir("sf0.001")
+    long = " ".join(prose(i, 500) for i in range(10, 60))
+    rows = [(None, prose(1)), (None, prose(2)), (5, prose(3)), (5, prose(3)), (6, None), (7, ""), (8, long), (9, long)]
+    docs = spark.createDataFrame([(i, v, "en", None, None, None, None) for i, v in rows], DOCS)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.where("false"), folder).count() == 0, name
+        docs = stage(spark, docs, folder)
+    assert sorted(r.doc_id or 0 for r in docs.collect()) == [0, 0, 5, 5, 8]
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert packed.where("start = 0").count() == 5
+
+
 def test_pipeline_keeps_one_copy_and_drops_the_rest(spark):
     folder = data_dir("sf0.001")
     item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
