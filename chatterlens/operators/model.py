@@ -65,11 +65,12 @@ def accuracy(model: PipelineModel, labelled: DataFrame) -> float:
 
 
 def model_tweet_sentiment(tweets: DataFrame, model: PipelineModel) -> DataFrame:
-    """``feed_partition, feed_offset, id, date, score`` with the model's class
-    of each tweet's first longest sentence."""
-    chosen = tweets.withColumn("sentence", longest(sentences(F.col("content"))))
-    has = chosen.filter(F.col("sentence").isNotNull())
-    scored = model.transform(has).select(*POSITION, F.col("prediction").cast("int").alias("_p"))
-    return (chosen.join(scored, POSITION, "left")
-            .select(*POSITION, "id", "date",
-                    F.coalesce(F.col("_p"), F.lit(NEUTRAL)).cast("int").alias("score")))
+    """Add ``score``, the model's class of each tweet's first longest sentence.
+
+    One pass scores all tweets: those without a sentence go through the model
+    with an empty one and are neutral whatever it says.
+    """
+    chosen = tweets.withColumn("_s", longest(sentences(F.col("content"))))
+    scored = model.transform(chosen.withColumn("sentence", F.coalesce("_s", F.lit(""))))
+    score = F.when(F.col("_s").isNull(), F.lit(NEUTRAL)).otherwise(F.col("prediction"))
+    return scored.select(*tweets.columns, score.cast("int").alias("score"))

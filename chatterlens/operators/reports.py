@@ -134,14 +134,17 @@ def top_authors(posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most active display names of each UTC day among ``posts``
     (posts descending, then name), with their share of the day's posts.
 
-    Counts per (day, user) combine map-side, so one prolific account costs
-    one partial row per task; the rank keeps at most k rows per day and
-    task before the shuffle; day totals are a one-row-per-day aggregate.
+    One pass counts posts per (day, user) and per day. Counts combine
+    map-side, so one prolific account costs one partial row per task. A day's
+    total sorts before its users, and each task keeps at most k + 1 rows per
+    day before the shuffle.
     """
-    per_user = posts.groupBy(F.to_date("date").alias("day"), "user").agg(F.count(F.lit(1)).alias("posts"))
-    totals = posts.groupBy(F.to_date("date").alias("day")).agg(F.count(F.lit(1)).alias("_day_posts"))
-    w = Window.partitionBy("day").orderBy(F.desc("posts"), F.asc("user"))
-    top = per_user.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return (top.join(totals, "day")
-            .select("day", "rank", "user", "posts",
-                    (F.col("posts") / F.col("_day_posts")).cast("double").alias("share")))
+    counts = (posts.select(F.to_date("date").alias("day"), "user")
+              .groupingSets([["day", "user"], ["day"]], "day", "user")
+              .agg(F.count(F.lit(1)).alias("posts"), F.grouping("user").alias("_total")))
+    day = Window.partitionBy("day")
+    place = F.row_number().over(day.orderBy(F.desc("_total"), F.desc("posts"), F.asc("user")))
+    top = counts.withColumn("_place", place).filter(F.col("_place") <= k + 1)
+    day_posts = F.max(F.when(F.col("_total") == 1, F.col("posts"))).over(day)
+    return (top.withColumn("share", F.col("posts") / day_posts).filter(F.col("_total") == 0)
+            .select("day", (F.col("_place") - 1).alias("rank"), "user", "posts", "share"))

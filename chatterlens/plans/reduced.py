@@ -85,6 +85,5 @@ def model_tweet_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     tweets = decoded_feed(spark, folder)
     lexicon = table(spark, folder, "sentiment_lexicon")
     fitted = model.train(model.lexicon_labelled_sentences(tweets, lexicon))
-    scored = model.model_tweet_sentiment(tweets, fitted)
-    rule = sentiment.tweet_sentiment(tweets, lexicon).select(*POSITION, F.col("score").alias("lexicon_score"))
-    return scored.join(rule, POSITION)
+    by_rule = sentiment.with_sentiment(tweets, lexicon).withColumnRenamed("score", "lexicon_score")
+    return model.model_tweet_sentiment(by_rule, fitted).select(*POSITION, "id", "date", "score", "lexicon_score")

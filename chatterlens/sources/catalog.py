@@ -6,14 +6,22 @@ folders of a digest root, partitioned the way the stream writers lay them
 out (``batch_id=N/day=D``). SQL users can then query them by name; call
 ``refresh`` after new batches to pick up their partitions. Creating a table
 never touches existing data.
+
+These tables are write logs. ``create_views`` adds a view ``current_<table>``
+over each with one live row per key, and ``compact`` writes the same rows to
+a new location as day partitions in place of a folder per batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from chatterlens.functions.dates import instant
+from chatterlens.operators.store import TTL_SECONDS
 from chatterlens.schemas import SENTIMENT_CLASSES
+from chatterlens.session import configure
+from chatterlens.sources.sinks import with_day, written_table
 
 _POSITION = "arrival_ts TIMESTAMP, feed_partition BIGINT, feed_offset BIGINT"
 
@@ -30,19 +38,80 @@ RESULT_TABLES = {
 }
 PARTITIONS = "batch_id BIGINT, day DATE"
 
+_WRITTEN = "FROM {log} WHERE written_at <= timestamp({now})"
+_LIVE = f"written_at > timestamp({{now}}) - INTERVAL {TTL_SECONDS} SECONDS"
+_ARRIVAL = "struct(arrival_ts, feed_partition, feed_offset)"
+
+# One row per key of each table at the time {now}: the latest arrival of a
+# tweet, and the sum of what all batches added to a count. All but tweets expire.
+CURRENT_ROWS = {
+    "tweets": f"""
+        SELECT id, date, w.* FROM (
+            SELECT id, date, max_by(struct(`user`, content, written_at), {_ARRIVAL}) AS w
+            {_WRITTEN} GROUP BY id, date)""",
+    "activity": f"""
+        SELECT id, date, w.* FROM (
+            SELECT id, date, max_by(struct(`user`, written_at), {_ARRIVAL}) AS w
+            {_WRITTEN} GROUP BY id, date)
+        WHERE w.{_LIVE}""",
+    "hashtags": f"""
+        SELECT * FROM (
+            SELECT hashtag, date, sum(counts) AS counts, max(written_at) AS written_at
+            {_WRITTEN} GROUP BY hashtag, date)
+        WHERE {_LIVE}""",
+    "sentiments": f"""
+        SELECT * FROM (
+            SELECT date, {", ".join(f"sum({c}) AS {c}" for c in SENTIMENT_CLASSES)}, max(written_at) AS written_at
+            {_WRITTEN} GROUP BY date)
+        WHERE {_LIVE}""",
+}
+
+
+def _qualified(name: str, database: str | None) -> str:
+    return f"{database}.{name}" if database else name
+
 
 def create_tables(spark: SparkSession, root: str, database: str | None = None) -> list[str]:
     """Create each result table over ``root/<name>`` unless it exists; returns
     the qualified names."""
     names = []
     for name, columns in RESULT_TABLES.items():
-        qualified = f"{database}.{name}" if database else name
+        qualified = _qualified(name, database)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}, {PARTITIONS}) "
                   f"USING parquet PARTITIONED BY (batch_id, day) LOCATION '{root}/{name}'")
         names.append(qualified)
     return names
 
 
+def create_views(spark: SparkSession, database: str | None = None) -> list[str]:
+    """Define ``current_<table>`` over the tables of ``create_tables``: one row
+    per key, without those that have expired when the view is read."""
+    names = []
+    for name, rows in CURRENT_ROWS.items():
+        view = _qualified(f"current_{name}", database)
+        select = rows.format(log=_qualified(name, database), now="current_timestamp()")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
+        names.append(view)
+    return names
+
+
+def compact(spark: SparkSession, root: str, target: str, as_of) -> dict[str, DataFrame]:
+    """Write the rows current at ``as_of`` to ``target/<table>`` by day.
+
+    ``root`` is the folder of a digest and stays as it is; ``target`` must be
+    new. A large day is spread over several files, a small one gets one.
+    """
+    configure(spark)
+    now = instant(as_of).isoformat(" ")
+    out = {}
+    for name, rows in CURRENT_ROWS.items():
+        log = spark.read.schema(table_schema(name)).parquet(f"{root}/{name}")
+        current = with_day(spark.sql(rows, log=log, now=now))
+        balanced = spark.sql("SELECT /*+ REBALANCE(day) */ * FROM {current}", current=current)
+        out[name] = written_table(balanced, f"{target}/{name}")
+    return out
+
+
 def refresh(spark: SparkSession, table: str) -> None:
     """Register the partitions written since the last refresh."""
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

@@ -1,11 +1,14 @@
-"""Catalog tables over the digest folders."""
+"""Catalog tables and views over the digest folders, and their compaction."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from chatterlens.plans.common import table
+from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.sources import catalog
+from chatterlens.sources.sinks import write_batch
 from chatterlens.sources.streams import read_feed_stream
 from chatterlens.sources.tables import table_path
 from chatterlens.streaming import digest
@@ -29,3 +32,38 @@ def test_tables_created_once_and_read_the_digest(spark, scratch):
     by_path = digest.read_counts(spark, f"{root}/hashtags", ["hashtag", "date"], ["counts"])
     assert stored.count() == by_path.count() > 0
     assert spark.table(f"{db}.tweets").count() >= digest.read_tweets(spark, f"{root}/tweets").count()
+    assert len(catalog.create_views(spark, db)) == len(catalog.create_views(spark, db)) == 4
+    assert_same(spark.table(f"{db}.current_hashtags").select(by_path.columns), by_path)
+    assert_same(spark.table(f"{db}.current_tweets").drop("written_at"), digest.read_tweets(spark, f"{root}/tweets"))
+
+
+def assert_same(left, right):
+    assert left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
+def test_compaction_leaves_one_live_row_per_key(spark, scratch):
+    """Two batches add to the same minute and rewrite the same post (made up for the test)."""
+    root, minute = os.path.join(scratch, "digest"), dt.datetime(2026, 5, 4, 12, 0)
+    position = "arrival_ts timestamp, feed_partition long, feed_offset long"
+    classes = ", ".join(f"{c} long" for c in SENTIMENT_CLASSES)
+    for batch, (uses, content) in enumerate([(2, "first"), (3, "second")]):
+        tweet = spark.createDataFrame([("1", minute, "ann", content, minute, 0, batch)],
+                                      f"id string, date timestamp, user string, content string, {position}")
+        counts = {
+            "tweets": tweet,
+            "activity": tweet.drop("content"),
+            "hashtags": spark.createDataFrame([("#a", minute, uses)], "hashtag string, date timestamp, counts long"),
+            "sentiments": spark.createDataFrame([(minute, 0, 0, uses, 0, 1)], f"date timestamp, {classes}"),
+        }
+        for name, rows in counts.items():
+            write_batch(rows, f"{root}/{name}", batch)
+    now = dt.datetime.now(dt.timezone.utc)
+    today = catalog.compact(spark, root, f"{scratch}/today", now)
+    assert [r.content for r in today["tweets"].collect()] == ["second"]
+    assert [r.counts for r in today["hashtags"].collect()] == [5]
+    assert [(r.neutral, r.very_positive) for r in today["sentiments"].collect()] == [(5, 2)]
+    assert today["activity"].count() == 1
+    assert os.path.isdir(f"{scratch}/today/hashtags/day=2026-05-04")
+    later = catalog.compact(spark, root, f"{scratch}/later", now + dt.timedelta(hours=25))
+    assert {name: rows.count() for name, rows in later.items()} == {
+        "tweets": 1, "activity": 0, "hashtags": 0, "sentiments": 0}

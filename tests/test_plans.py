@@ -40,13 +40,13 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-@pytest.mark.parametrize("name", ["hashtag_counts", "tweet_sentiment", "extract_hashtags"])
+@pytest.mark.parametrize("name", ["hashtag_counts", "tweet_sentiment", "extract_hashtags", "model_tweet_sentiment"])
 def test_reduced_records_are_parsed_once(spark, name):
     text = plan_text(getattr(reduced, name)(spark, data_dir("sf0.001")))
     assert text.count("parseJson") == 1
 
 
-@pytest.mark.parametrize("name", ["parse_tweets", "keyword_filter", "ingest_audit", "parse_users"])
+@pytest.mark.parametrize("name", ["parse_tweets", "keyword_filter", "ingest_audit", "parse_users", "top_authors"])
 def test_raw_records_are_parsed_once(spark, name):
     text = plan_text(getattr(feeds, name)(spark, data_dir("sf0.001")))
     assert text.count("parseJson") == 1
