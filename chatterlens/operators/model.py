@@ -2,7 +2,7 @@
 
 The lexicon rule only knows its listed words. The model learns word and
 word-pair weights from sentences: a Spark ML pipeline (letter-run tokens,
-bigrams, feature hashing, multinomial logistic regression), trained and
+bigrams, term counts, multinomial logistic regression), trained and
 applied as distributed Spark jobs. With no hand-labelled tweets, the
 training labels come from the lexicon rule itself (distant supervision);
 pass any labelled sentences instead to learn other labels.
@@ -15,19 +15,21 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import longest, sentences
 from chatterlens.operators.sentiment import NEUTRAL, POSITION, score_sentences
 
+# Terms the model weighs at most, the most frequent first.
 FEATURES = 1 << 18
 
 
 def sentence_pipeline(max_iter: int = 100, reg: float = 3e-3, l1: float = 1.0) -> Pipeline:
     """Tokens are ``[a-z]+`` runs of the lower-cased sentence; features are
-    hashed tokens and token pairs (so "not good" differs from "good"). The
+    counts of the tokens and token pairs that the training sentences hold (so
+    "not good" differs from "good"); a small set makes a small model. The
     L1 penalty keeps the few informative terms; without it the model fits
     every rare token of the training sentences."""
     return Pipeline(stages=[
@@ -35,7 +37,7 @@ def sentence_pipeline(max_iter: int = 100, reg: float = 3e-3, l1: float = 1.0) -
                        toLowercase=True),
         NGram(n=2, inputCol="_tokens", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_tokens, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES),
+        CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=FEATURES),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            maxIter=max_iter, regParam=reg, elasticNetParam=l1),
     ])
