@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.text import cloud_pieces, hashtags, minute_window
 from chatterlens.operators.ranking import global_rank
+from chatterlens.operators.sentiment import class_totals
+from chatterlens.session import checkpoint_root
 
 POSITION = ["feed_partition", "feed_offset"]
 
@@ -16,21 +18,17 @@ def extract_hashtags(tweets: DataFrame) -> DataFrame:
     return tweets.select(*POSITION, F.posexplode(hashtags(F.col("content"))).alias("pos", "hashtag"))
 
 
-def tag_uses(tweets: DataFrame, time_col: str = "date") -> DataFrame:
-    """``hashtag, date`` per occurrence, ``date`` the end of its minute window."""
-    return tweets.select(minute_window(F.col(time_col)).end.alias("date"),
-                         F.explode(hashtags(F.col("content"))).alias("hashtag"))
-
-
-def hashtag_counts(tweets: DataFrame, time_col: str = "date") -> DataFrame:
+def hashtag_counts(tweets: DataFrame, time_col: str = "date", *more: Column) -> DataFrame:
     """Uses per (hashtag, minute window end). ``time_col`` picks event time
-    (``date``) or arrival time (``arrival_ts``).
+    (``date``) or arrival time (``arrival_ts``); ``more`` are further aggregates
+    over the tweets' other columns.
 
     The count is combined map-side before the shuffle on (hashtag, date), so
     a dominant tag costs one partial row per task and window.
     """
-    return (tag_uses(tweets, time_col).groupBy("hashtag", "date")
-            .agg(F.count(F.lit(1)).alias("counts")))
+    uses = tweets.withColumn("date", minute_window(F.col(time_col)).end)
+    uses = uses.withColumn("hashtag", F.explode(hashtags(F.col("content"))))
+    return uses.groupBy("hashtag", "date").agg(F.count(F.lit(1)).alias("counts"), *more)
 
 
 def trending(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -56,6 +54,63 @@ def streamgraph(counts: DataFrame) -> DataFrame:
         "hashtag", "date", "counts", F.try_divide("counts", "_total").alias("share"))
 
 
+def rising(counts: DataFrame, since: Column, k: int = 10) -> DataFrame:
+    """The ``k`` tags of each clock hour that gained most uses over the hour before.
+
+    ``counts`` holds one row per tag and minute window, labelled by its end, so
+    a row dated 10:00 belongs to the hour from 9:00. ``since`` is the first date
+    of all: its hour has none before it to compare with and is left out. Every
+    row counts for its own hour and, as ``previous``, for the next, so one
+    aggregation compares neighbouring hours without a join.
+    """
+    hour = F.date_trunc("hour", F.col("date") - F.expr("INTERVAL 1 MICROSECOND"))
+    none = F.lit(0).cast("bigint")
+    both = F.array(F.struct(hour.alias("hour"), F.col("counts").alias("uses"), none.alias("previous")),
+                   F.struct((hour + F.expr("INTERVAL 1 HOUR")).alias("hour"), none.alias("uses"),
+                            F.col("counts").alias("previous")))
+    hours = (counts.select("hashtag", F.inline(both)).groupBy("hour", "hashtag")
+             .agg(F.sum("uses").alias("uses"), F.sum("previous").alias("previous"))
+             .withColumn("gain", F.col("uses") - F.col("previous")))
+    w = Window.partitionBy("hour").orderBy(F.desc("gain"), F.asc("hashtag"))
+    return (hours.where((F.col("gain") > 0) & (F.col("hour") >= since))
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("hour", F.col("rank").cast("int").alias("rank"), "hashtag", "uses", "previous", "gain"))
+
+
+def mood(scored: DataFrame) -> DataFrame:
+    """Per hashtag the tweets that use it and how many fall in each sentiment class.
+
+    A tweet counts once for each of its distinct tags; ``scored`` is the result
+    of ``with_sentiment``.
+    """
+    used = scored.select("score", F.explode(F.array_distinct(hashtags(F.col("content")))).alias("hashtag"))
+    return used.groupBy("hashtag").agg(F.count(F.lit(1)).alias("tweets"), *class_totals())
+
+
+def keyword_tags(found: DataFrame) -> DataFrame:
+    """How often each tag stands beside each keyword, and how much more often than elsewhere.
+
+    ``found`` has one row per tweet with its distinct ``keywords`` and ``tags``.
+    ``share`` is the part of a keyword's tweets that use the tag, ``lift`` that
+    share over the tag's share of all tweets. Every tweet also counts for "any
+    keyword" and "any tag" (null), so one pass gives the pairs and all totals.
+    """
+    any_one = F.array(F.lit(None).cast("string"))
+    counts = (found.select("tags", F.explode(F.concat("keywords", any_one)).alias("keyword"))
+              .select("keyword", F.explode(F.concat("tags", any_one)).alias("hashtag"))
+              .groupBy("keyword", "hashtag").agg(F.count(F.lit(1)).alias("tweets")))
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint()  # read four times below
+    no_keyword, no_tag = F.col("keyword").isNull(), F.col("hashtag").isNull()
+    by_keyword = counts.where(~no_keyword & no_tag).select("keyword", F.col("tweets").alias("_keyword"))
+    by_tag = counts.where(no_keyword & ~no_tag).select("hashtag", F.col("tweets").alias("_tag"))
+    total = counts.where(no_keyword & no_tag).select("tweets").scalar()
+    share = F.col("tweets") / F.col("_keyword")
+    return (counts.where(~no_keyword & ~no_tag).join(by_keyword, "keyword").join(by_tag, "hashtag")
+            .select("keyword", "hashtag", "tweets", share.alias("share"),
+                    (share / (F.col("_tag") / total)).alias("lift")))
+
+
 def stop_fragments(stop_words: DataFrame) -> DataFrame:
     """Every substring of two or more code points of every stop word as stored.
 

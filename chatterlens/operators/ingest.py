@@ -128,6 +128,27 @@ def parse_users(feed: DataFrame) -> DataFrame:
     return keep(typed, ok, [F.col(c) for c in (*POSITION, "user_id", "name", "screen_name", "lang", "followers")])
 
 
+def account_directory(feed: DataFrame) -> DataFrame:
+    """One row per account id with its newest profile, its tweets and their first and last date.
+
+    The profile comes from the account's newest record by creation time, then
+    arrival, so a late record brings no old profile back. Tweets are first
+    reduced to one row each, spread by account and tweet, so that an account
+    with a large part of all records is not gathered in one task. Ids that
+    are no 64-bit integers are left out.
+    """
+    newest = ["date", "arrival_ts", *POSITION]
+    profile = ["name", "screen_name", "lang", "followers"]
+    records = keep(with_reason(typed_fields(feed)), F.col("reason").isNull() & F.col("user_id").isNotNull(),
+                   [F.col(c) for c in ("user_id", "id_str", *newest, *profile)])
+    tweets = records.groupBy("user_id", "id_str").agg(
+        F.max(F.struct(*newest, *profile)).alias("_p"), F.min("date").alias("_first"))
+    accounts = tweets.groupBy("user_id").agg(
+        F.max("_p").alias("_p"), F.count(F.lit(1)).alias("tweets"), F.min("_first").alias("first_tweet"))
+    return accounts.select("user_id", *[F.col(f"_p.{c}").alias(c) for c in profile], "tweets", "first_tweet",
+                           F.col("_p.date").alias("last_tweet"))
+
+
 def tracked_keywords(keywords: DataFrame) -> DataFrame:
     """Distinct tracked keywords: outer white space trimmed, lower-cased,
     empty ones dropped. Inner white space is kept as it is."""

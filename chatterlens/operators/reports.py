@@ -14,6 +14,22 @@ from chatterlens.operators.sentiment import STACK_CLASSES, minute_spine
 SAMPLE_SIZE = 100
 TIMELINE_LENGTH = 10
 
+# Every minute of the views tweets, statistics, hashtags and sentiments. Minutes
+# are labelled by their end; each view is counted by minute before the joins.
+MINUTE_OVERVIEW = """
+WITH posted AS (
+  SELECT date_trunc('MINUTE', date) + INTERVAL 1 MINUTE AS date, count(*) AS tweets FROM tweets GROUP BY 1
+), active AS (
+  SELECT date_trunc('MINUTE', date) + INTERVAL 1 MINUTE AS date, count(DISTINCT `user`) AS active_names
+  FROM statistics GROUP BY 1
+), tagged AS (
+  SELECT date, sum(counts) AS tag_uses FROM hashtags GROUP BY date
+)
+SELECT date, coalesce(tweets, 0) AS tweets, coalesce(active_names, 0) AS active_names,
+       coalesce(tag_uses, 0) AS tag_uses, hostile, negative, neutral, positive
+FROM posted FULL JOIN active USING (date) FULL JOIN tagged USING (date) FULL JOIN sentiments USING (date)
+"""
+
 
 def newest(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based ``rank``.

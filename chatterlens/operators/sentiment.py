@@ -84,11 +84,15 @@ def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     return with_sentiment(tweets, lexicon).select(*POSITION, "id", "date", "score")
 
 
-def class_counts(scored: DataFrame, time_col: str = "date") -> DataFrame:
+def class_totals() -> list[Column]:
+    """Aggregates that count the rows of each class in a column of its name."""
+    return [F.count_if(F.col("score") == k).alias(name) for k, name in enumerate(SENTIMENT_CLASSES)]
+
+
+def class_counts(scored: DataFrame, time_col: str = "date", *more: Column) -> DataFrame:
     """Tweets per class per minute window (window end), one column per class;
-    only windows holding a tweet."""
-    aggs = [F.count_if(F.col("score") == k).alias(name) for k, name in enumerate(SENTIMENT_CLASSES)]
-    return scored.groupBy(minute_window(F.col(time_col)).end.alias("date")).agg(*aggs)
+    only windows holding a tweet. ``more`` are further aggregates."""
+    return scored.groupBy(minute_window(F.col(time_col)).end.alias("date")).agg(*class_totals(), *more)
 
 
 def minute_spine(dates: DataFrame, col: str = "date", present: Column | None = None) -> DataFrame:
@@ -129,6 +133,25 @@ def sentiment_counts(tweets: DataFrame, lexicon: DataFrame, *, time_col: str = "
     return fill_minutes(counts) if fill else counts
 
 
+def backfill(stored: DataFrame, tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Stored minute counts with the missing minutes counted again from ``tweets``.
+
+    ``stored`` has one row per minute, empty ones included, so a minute without
+    a row was missed. Stored rows stay as they are. ``recounted`` marks the
+    others; those of an earlier repair keep their mark. Only tweets of missed
+    minutes are scored.
+    """
+    known = F.col("recounted") if "recounted" in stored.columns else F.lit(False)
+    missed = minute_spine(stored).join(stored.select("date"), "date", "left_anti")
+    dated = tweets.select("content", F.col("date").alias("_date"), minute_window(F.col("date")).end.alias("date"))
+    lost = dated.join(missed, "date", "left_semi").select("content", F.col("_date").alias("date"))
+    counts = class_counts(with_sentiment(lost, lexicon))
+    repaired = missed.join(counts, "date", "left").select(
+        "date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in SENTIMENT_CLASSES],
+        F.lit(True).alias("recounted"))
+    return stored.select("date", *SENTIMENT_CLASSES, known.alias("recounted")).unionByName(repaired)
+
+
 def tweet_volume(tweets: DataFrame, time_col: str = "date") -> DataFrame:
     """Tweets per minute window (window end), windows holding a tweet."""
     return (tweets.groupBy(minute_window(F.col(time_col)).end.alias("date"))

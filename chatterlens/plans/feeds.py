@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from chatterlens.functions import jsonfields as J
 from chatterlens.functions.dates import parse_created_at as parse_created_at_col
 from chatterlens.functions.rows import keep
+from chatterlens.functions.text import hashtags as tags_of
 from chatterlens.operators import hashtags, ingest, reports, sentiment
-from chatterlens.plans.common import TOP_K, table
+from chatterlens.operators.store import latest_write
+from chatterlens.plans.common import SENTIMENT_KEY, TOP_K, table
+from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.session import new_work_dir
-from chatterlens.sources.sinks import written_table
+from chatterlens.sources.sinks import with_day, written_table
 
 POSITION = ["feed_partition", "feed_offset"]
 
@@ -68,6 +71,32 @@ def sentiment_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.sentiment_counts(published(spark, folder), table(spark, folder, "sentiment_lexicon"))
 
 
+def backfill_sentiments(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored sentiment table with the minutes that the digest missed counted
+    again from the raw records, written to a new location.
+
+    A second run over the written table finds no missed minute.
+    """
+    stored = latest_write(table(spark, folder, "sentiment_store"), SENTIMENT_KEY)
+    repaired = sentiment.backfill(stored, published(spark, folder), table(spark, folder, "sentiment_lexicon"))
+    out = new_work_dir(spark, "sentiments-repaired")
+    return written_table(with_day(repaired), out).select("date", *SENTIMENT_CLASSES, "recounted")
+
+
+def account_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.account_directory(table(spark, folder, "tweet_feed"))
+
+
+def keyword_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashtags beside each tracked keyword; of a tweet delivered twice the last record counts."""
+    found = ingest.with_keywords(ingest.parse_tweets(table(spark, folder, "tweet_feed")), F.col("content"),
+                                 table(spark, folder, "tracked_keywords"))
+    arrival = ["arrival_ts", *POSITION]
+    tweets = found.select("id", *arrival, F.col("_found").alias("keywords"),
+                          F.array_distinct(tags_of(F.col("content"))).alias("tags"))
+    return hashtags.keyword_tags(latest_write(tweets, ["id"], arrival))
+
+
 def keyword_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted raw posts per tracked keyword per clock hour of creation; a
     post with several keywords counts for each."""

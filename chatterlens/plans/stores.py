@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlens.functions.dates import ts_literal
 from chatterlens.operators import hashtags, reports, sentiment, store
 from chatterlens.operators.reduced import decode_tweets, encode_tweets as encode
 from chatterlens.plans.common import AS_OF, HASHTAG_KEY, SENTIMENT_KEY, TOP_K, TWEET_KEY, table
@@ -145,6 +146,35 @@ def hashtag_streamgraph(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.streamgraph(live_hashtags(spark, folder).select("hashtag", "date", "counts"))
 
 
+def rising_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten tags of each clock hour that gained most over the hour before."""
+    since = table(spark, folder, "hashtag_store").agg(F.min("date")).scalar()
+    return hashtags.rising(upsert_latest(spark, folder), since, TOP_K)
+
+
+def hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the stored tweets of each hashtag spread over the sentiment classes."""
+    return hashtags.mood(sentiment.with_sentiment(stored_tweets(spark, folder), table(spark, folder, "sentiment_lexicon")))
+
+
+def minute_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored minute across the four tables.
+
+    The tables stay in the session as views named ``tweets``, ``statistics``,
+    ``hashtags`` and ``sentiments``, one live row per key.
+    """
+    written = table(spark, folder, "tweet_store").where(F.col("written_at") <= ts_literal(AS_OF))
+    views = {
+        "tweets": store.latest_write(written, TWEET_KEY),
+        "statistics": activity_series(spark, folder),
+        "hashtags": live_hashtags(spark, folder),
+        "sentiments": live_sentiments(spark, folder),
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(reports.MINUTE_OVERVIEW)
+
+
 def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.trending(live_hashtags(spark, folder).select("hashtag", "date", "counts"), TOP_K)
 

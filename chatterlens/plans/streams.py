@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.plans.common import table
+from chatterlens.functions.dates import ts_literal
+from chatterlens.plans.common import AS_OF, table
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.session import new_work_dir
+from chatterlens.sources import catalog
 from chatterlens.sources.streams import read_feed_stream
 from chatterlens.sources.tables import table_path
 from chatterlens.streaming import digest, ingest
@@ -68,7 +70,7 @@ def read_tweet_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded reduced tweets written by the stateless digest query."""
     root = new_work_dir(spark, "tweet-stream")
     finish(digest.write_tweets_and_activity(
-        _feed(spark, folder, "reduced_feed"), f"{root}/tweets", f"{root}/activity",
+        _feed(spark, folder, "reduced_feed"), f"{root}/tweets", f"{root}/statistics",
         f"{root}/quarantine", f"{root}/_checkpoint"))
     log = spark.read.parquet(f"{root}/tweets")
     return log.select(*POSITION, "id", "date", "user", "content")
@@ -77,7 +79,7 @@ def read_tweet_stream(spark: SparkSession, folder: str) -> DataFrame:
 def write_tweets(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "tweets")
     finish(digest.write_tweets_and_activity(
-        _feed(spark, folder, "reduced_feed"), f"{root}/tweets", f"{root}/activity",
+        _feed(spark, folder, "reduced_feed"), f"{root}/tweets", f"{root}/statistics",
         f"{root}/quarantine", f"{root}/_checkpoint"))
     return digest.read_tweets(spark, f"{root}/tweets")
 
@@ -85,9 +87,9 @@ def write_tweets(spark: SparkSession, folder: str) -> DataFrame:
 def write_activity(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "activity")
     finish(digest.write_tweets_and_activity(
-        _feed(spark, folder, "reduced_feed"), f"{root}/tweets", f"{root}/activity",
+        _feed(spark, folder, "reduced_feed"), f"{root}/tweets", f"{root}/statistics",
         f"{root}/quarantine", f"{root}/_checkpoint"))
-    return digest.read_activity(spark, f"{root}/activity")
+    return digest.read_activity(spark, f"{root}/statistics")
 
 
 def _hashtag_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,3 +129,13 @@ def run_digest(spark: SparkSession, folder: str) -> DataFrame:
     finish(*digest.run_digest(_feed(spark, folder, "reduced_feed"),
                               table(spark, folder, "sentiment_lexicon"), root, interval=None))
     return digest.read_counts(spark, f"{root}/hashtags", ["hashtag", "date"], ["counts"])
+
+
+def maintain_digest_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The digest's tables compacted into day partitions at a new location, with
+    the rows kept and expired per table and day. The digest's own files stay."""
+    root = new_work_dir(spark, "digest")
+    feed = _feed(spark, folder, "reduced_feed").where(F.col("arrival_ts") <= ts_literal(AS_OF))
+    finish(*digest.run_digest(feed, table(spark, folder, "sentiment_lexicon"), root, interval=None))
+    compacted = catalog.compact(spark, root, new_work_dir(spark, "digest-compacted"), AS_OF)
+    return catalog.compaction_report(spark, root, compacted, AS_OF)

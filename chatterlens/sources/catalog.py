@@ -1,7 +1,7 @@
 """Catalog tables over the result folders the digest writes.
 
-``create_tables`` registers the tweets, activity, hashtag and sentiment
-tables (and the quarantine) if they are absent, as Parquet tables over the
+``create_tables`` registers the tweets, statistics (who posted when), hashtag and
+sentiment tables (and the quarantine) if they are absent, as Parquet tables over the
 folders of a digest root, partitioned the way the stream writers lay them
 out (``batch_id=N/day=D``). SQL users can then query them by name; call
 ``refresh`` after new batches to pick up their partitions. Creating a table
@@ -14,10 +14,13 @@ a new location as day partitions in place of a folder per batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chatterlens.functions.dates import instant
+from chatterlens.functions.dates import instant, ts_literal
 from chatterlens.operators.store import TTL_SECONDS
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.session import configure
@@ -29,7 +32,7 @@ _POSITION = "arrival_ts TIMESTAMP, feed_partition BIGINT, feed_offset BIGINT"
 # batch_id and day come last).
 RESULT_TABLES = {
     "tweets": f"id STRING, date TIMESTAMP, `user` STRING, content STRING, {_POSITION}, written_at TIMESTAMP",
-    "activity": f"id STRING, date TIMESTAMP, `user` STRING, {_POSITION}, written_at TIMESTAMP",
+    "statistics": f"id STRING, date TIMESTAMP, `user` STRING, {_POSITION}, written_at TIMESTAMP",
     "hashtags": "hashtag STRING, date TIMESTAMP, counts BIGINT, written_at TIMESTAMP",
     "sentiments": "date TIMESTAMP, " + ", ".join(f"{c} BIGINT" for c in SENTIMENT_CLASSES)
                   + ", written_at TIMESTAMP",
@@ -38,6 +41,9 @@ RESULT_TABLES = {
 }
 PARTITIONS = "batch_id BIGINT, day DATE"
 
+# What a row of each keyed table stands for.
+KEYS = {"tweets": ["id", "date"], "statistics": ["id", "date"], "hashtags": ["hashtag", "date"], "sentiments": ["date"]}
+
 _WRITTEN = "FROM {log} WHERE written_at <= timestamp({now})"
 _LIVE = f"written_at > timestamp({{now}}) - INTERVAL {TTL_SECONDS} SECONDS"
 _ARRIVAL = "struct(arrival_ts, feed_partition, feed_offset)"
@@ -49,7 +55,7 @@ CURRENT_ROWS = {
         SELECT id, date, w.* FROM (
             SELECT id, date, max_by(struct(`user`, content, written_at), {_ARRIVAL}) AS w
             {_WRITTEN} GROUP BY id, date)""",
-    "activity": f"""
+    "statistics": f"""
         SELECT id, date, w.* FROM (
             SELECT id, date, max_by(struct(`user`, written_at), {_ARRIVAL}) AS w
             {_WRITTEN} GROUP BY id, date)
@@ -83,13 +89,15 @@ def create_tables(spark: SparkSession, root: str, database: str | None = None) -
     return names
 
 
-def create_views(spark: SparkSession, database: str | None = None) -> list[str]:
+def create_views(spark: SparkSession, database: str | None = None, as_of=None) -> list[str]:
     """Define ``current_<table>`` over the tables of ``create_tables``: one row
-    per key, without those that have expired when the view is read."""
+    per key, without those that have expired at ``as_of``, or when the view is
+    read if no time is given."""
     names = []
+    now = "current_timestamp()" if as_of is None else f"'{instant(as_of).isoformat(' ')}'"
     for name, rows in CURRENT_ROWS.items():
         view = _qualified(f"current_{name}", database)
-        select = rows.format(log=_qualified(name, database), now="current_timestamp()")
+        select = rows.format(log=_qualified(name, database), now=now)
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
         names.append(view)
     return names
@@ -112,6 +120,22 @@ def compact(spark: SparkSession, root: str, target: str, as_of) -> dict[str, Dat
     return out
 
 
+def compaction_report(spark: SparkSession, root: str, compacted: dict[str, DataFrame], as_of) -> DataFrame:
+    """Per table and day, how many keys ``compact`` kept and how many had expired.
+
+    The rows kept are counted in the tables it wrote, all keys in the digest's own.
+    """
+    counted = []
+    for name, rows in compacted.items():
+        log = spark.read.schema(table_schema(name)).parquet(f"{root}/{name}")
+        keys = log.where(F.col("written_at") <= ts_literal(as_of)).select("day", *KEYS[name]).distinct()
+        for found, kept in ((keys, 0), (rows, 1)):
+            counted.append(found.select(F.lit(name).alias("table_name"), "day", F.lit(kept).alias("kept")))
+    kept, all_keys = F.sum("kept"), F.count_if(F.col("kept") == 0)
+    return reduce(DataFrame.unionByName, counted).groupBy("table_name", "day").agg(
+        kept.alias("kept"), (all_keys - kept).alias("expired"))
+
+
 def refresh(spark: SparkSession, table: str) -> None:
     """Register the partitions written since the last refresh."""
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

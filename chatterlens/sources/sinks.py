@@ -58,14 +58,14 @@ def write_batch(df: DataFrame, table: str, batch_id: int, *, day_of: str | None
     The batch is written under a hidden name and renamed when complete, so an
     interrupted write leaves nothing that readers see, and its retry adds no
     row twice. A batch that is already committed is skipped; returns whether it
-    wrote. With ``stamp`` every row gets its write time (``written_at``) for
-    expiry; with ``day_of`` the batch is partitioned by the UTC day of that
+    wrote. With ``stamp`` rows without a ``written_at`` get their write time there,
+    for expiry; with ``day_of`` the batch is partitioned by the UTC day of that
     column. Readers see ``batch_id`` as a partition column.
     """
     spark, run = df.sparkSession, uuid.uuid4().hex
     if batch_committed(spark, table, batch_id):
         return False
-    out = df.withColumn("written_at", F.current_timestamp()) if stamp else df
+    out = df.withColumn("written_at", F.current_timestamp()) if stamp and "written_at" not in df.columns else df
     writer = with_day(out, day_of).write.partitionBy("day") if day_of else out.write
     staged = f"{table}/_staged-{batch_id}-{run}"
     writer.format(fmt).save(staged)

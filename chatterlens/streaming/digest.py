@@ -8,13 +8,14 @@ One decoded stream feeds three queries, each with its own checkpoint:
 * per-minute sentiment class counts.
 
 The counts tables hold what each micro-batch adds to a minute; readers add the
-batches up. So no query keeps state: a tweet counts in its own minute however
+batches up. ``written_at``, from which rows expire, is the newest arrival behind a
+row, so a table read again from the topic expires like the first one. So no query keeps state: a tweet counts in its own minute however
 late it comes, and a date far ahead affects no other tweet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +31,11 @@ POSITION = ["feed_partition", "feed_offset"]
 ARRIVAL_VERSION = ["arrival_ts", "feed_partition", "feed_offset"]
 
 
+def newest_arrival() -> Column:
+    """The write time of a counted row."""
+    return F.max("arrival_ts").alias("written_at")
+
+
 def write_tweets_and_activity(feed: DataFrame, tweets_table: str, activity_table: str,
                               quarantine: str, checkpoint: str, *,
                               interval: str | None = None) -> StreamingQuery:
@@ -43,10 +49,10 @@ def write_tweets_and_activity(feed: DataFrame, tweets_table: str, activity_table
         decoded = reduced.decode(batch).persist()
         try:
             write_batch(reduced.rejected(decoded), quarantine, batch_id, day_of="arrival_ts")
-            good = reduced.valid(decoded)
-            write_batch(good.select("id", "date", "user", "content", *ARRIVAL_VERSION),
+            good = reduced.valid(decoded).withColumn("written_at", F.col("arrival_ts"))
+            write_batch(good.select("id", "date", "user", "content", *ARRIVAL_VERSION, "written_at"),
                         tweets_table, batch_id)
-            write_batch(good.select("id", "date", "user", *ARRIVAL_VERSION), activity_table, batch_id)
+            write_batch(good.select("id", "date", "user", *ARRIVAL_VERSION, "written_at"), activity_table, batch_id)
         finally:
             decoded.unpersist()
 
@@ -58,7 +64,7 @@ def count_hashtags(feed: DataFrame, table: str, checkpoint: str, *,
                    interval: str | None = None) -> StreamingQuery:
     """Write each micro-batch's hashtag uses per minute."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hashtag_counts(reduced.decode_tweets(batch)), table, batch_id)
+        write_batch(hashtag_counts(reduced.decode_tweets(batch), "date", newest_arrival()), table, batch_id)
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
@@ -68,7 +74,8 @@ def count_sentiments(feed: DataFrame, lexicon: DataFrame, table: str, checkpoint
                      interval: str | None = None) -> StreamingQuery:
     """Write each micro-batch's tweets per sentiment class and minute."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(class_counts(with_sentiment(reduced.decode_tweets(batch), lexicon)), table, batch_id)
+        scored = with_sentiment(reduced.decode_tweets(batch), lexicon)
+        write_batch(class_counts(scored, "date", newest_arrival()), table, batch_id)
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
@@ -80,7 +87,7 @@ def run_digest(feed: DataFrame, lexicon: DataFrame, root: str, *, interval: str
     They run a micro-batch a minute; with ``interval=None`` they take what is
     there and stop."""
     return [
-        write_tweets_and_activity(feed, f"{root}/tweets", f"{root}/activity", f"{root}/quarantine",
+        write_tweets_and_activity(feed, f"{root}/tweets", f"{root}/statistics", f"{root}/quarantine",
                                   f"{root}/_checkpoints/tweets", interval=interval),
         count_hashtags(feed, f"{root}/hashtags", f"{root}/_checkpoints/hashtags",
                        interval=interval),

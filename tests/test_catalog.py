@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from chatterlens.plans.common import table
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.sources import catalog
@@ -32,8 +34,12 @@ def test_tables_created_once_and_read_the_digest(spark, scratch):
     by_path = digest.read_counts(spark, f"{root}/hashtags", ["hashtag", "date"], ["counts"])
     assert stored.count() == by_path.count() > 0
     assert spark.table(f"{db}.tweets").count() >= digest.read_tweets(spark, f"{root}/tweets").count()
-    assert len(catalog.create_views(spark, db)) == len(catalog.create_views(spark, db)) == 4
-    assert_same(spark.table(f"{db}.current_hashtags").select(by_path.columns), by_path)
+    assert len(catalog.create_views(spark, db)) == len(catalog.create_views(spark, db, "2026-05-06 00:00:00")) == 4
+    # Rows live on May 6 were renewed by a record that arrived on May 5 or later.
+    renewed = stored.groupBy("hashtag", "date").agg(F.max("written_at").alias("w")).where("w > '2026-05-05 00:00:00'")
+    alive = by_path.join(renewed, ["hashtag", "date"], "left_semi")
+    assert 0 < alive.count() < by_path.count()
+    assert_same(spark.table(f"{db}.current_hashtags").select(by_path.columns), alive)
     assert_same(spark.table(f"{db}.current_tweets").drop("written_at"), digest.read_tweets(spark, f"{root}/tweets"))
 
 
@@ -51,7 +57,7 @@ def test_compaction_leaves_one_live_row_per_key(spark, scratch):
                                       f"id string, date timestamp, user string, content string, {position}")
         counts = {
             "tweets": tweet,
-            "activity": tweet.drop("content"),
+            "statistics": tweet.drop("content"),
             "hashtags": spark.createDataFrame([("#a", minute, uses)], "hashtag string, date timestamp, counts long"),
             "sentiments": spark.createDataFrame([(minute, 0, 0, uses, 0, 1)], f"date timestamp, {classes}"),
         }
@@ -62,8 +68,8 @@ def test_compaction_leaves_one_live_row_per_key(spark, scratch):
     assert [r.content for r in today["tweets"].collect()] == ["second"]
     assert [r.counts for r in today["hashtags"].collect()] == [5]
     assert [(r.neutral, r.very_positive) for r in today["sentiments"].collect()] == [(5, 2)]
-    assert today["activity"].count() == 1
+    assert today["statistics"].count() == 1
     assert os.path.isdir(f"{scratch}/today/hashtags/day=2026-05-04")
     later = catalog.compact(spark, root, f"{scratch}/later", now + dt.timedelta(hours=25))
     assert {name: rows.count() for name, rows in later.items()} == {
-        "tweets": 1, "activity": 0, "hashtags": 0, "sentiments": 0}
+        "tweets": 1, "statistics": 0, "hashtags": 0, "sentiments": 0}
