@@ -7,9 +7,11 @@ narrow band, which gives the share of the notice found and its span.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,30 +21,21 @@ from pyspark.sql import functions as F
 from chatterlens.llm.shared import slices, texts
 from chatterlens.llm.wording import numbered, phrase_starts, words_of
 
-# Public license notices, in their usual wording.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at"),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met"),
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation"),
-    "MIT": "Released under the MIT License.",
-    "MIT text": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction'),
-}
+# Notices by name: whole licenses ("text"), the headers of source files, opening sentences and short forms.
+TEXTS = Path(__file__).parent / "license_texts"
+NOTICES = json.loads((TEXTS / "short.json").read_text(encoding="utf-8")) | {
+    p.stem: p.read_text(encoding="utf-8") for p in sorted(TEXTS.glob("*.txt"))}
 TRIPLE = 3
 WINDOW = 2  # of neighbouring triples one is indexed, so any four shared words are noticed
 COVERAGE = 0.8
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+# The license that an SPDX line names, such as "MIT OR Apache-2.0".
+SPDX = re.compile(rb"[ \t]*:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)")
+# A notice of up to SHORT words counts only with all of its words but these, as the others say which license it is.
+SHORT = 16
+PLAIN = set(words_of(b"a an and general in international is license licensed of public released terms the this to under "
+                     b"unported v version work"))
+PLACE_BITS = 20
 
 
 class NoticeIndex:
@@ -51,7 +44,12 @@ class NoticeIndex:
     def __init__(self, notices: dict[str, str] = NOTICES):
         split = {name: words_of(text.encode()) for name, text in notices.items()}
         self.known = {w: i for i, w in enumerate(sorted({w for words in split.values() for w in words}), 1)}
-        self.notices = [(name, np.array([self.known[w] for w in words])) for name, words in split.items() if len(words) >= TRIPLE]
+        self.notices = [(name, np.array([self.known[w] for w in words], np.int32))
+                        for name, words in split.items() if len(words) >= TRIPLE]
+        self.lengths = np.array([len(words) for _, words in self.notices])
+        self.counts = [np.unique(words, return_counts=True) for _, words in self.notices]
+        plain = {self.known.get(w) for w in PLAIN}
+        self.telling = [set(words.tolist()) - plain if len(words) <= SHORT else set() for _, words in self.notices]
         entries = []
         for number, (_, words) in enumerate(self.notices):
             keys = self.triples(words, np.arange(len(words) - TRIPLE + 1))
@@ -65,43 +63,67 @@ class NoticeIndex:
         base, words = len(self.known) + 1, words.astype(np.int64)
         return (words[starts] * base + words[starts + 1]) * base + words[starts + 2]
 
-    def candidates(self, words: np.ndarray) -> list[tuple[int, int]]:
-        """``(notice, likely first word)`` of every place that shares a triple with a notice."""
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of ``words`` with a triple of the index, the first entry that has it and the one after the last."""
         starts = phrase_starts(words, TRIPLE)
         keys = self.triples(words, starts)
-        left, right = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
+        left = np.searchsorted(self.keys, keys)
+        hit = np.flatnonzero(np.append(self.keys, -1)[left] == keys)
+        return starts[hit], left[hit], np.searchsorted(self.keys, keys[hit], side="right")
+
+    def candidates(self, words: np.ndarray, coverage: float) -> Iterator[tuple[int, int]]:
+        """``(notice, likely first word)`` of every place that shares a triple and enough words with a notice."""
+        starts, left, right = self.hits(words)
         found = right - left
-        hit = np.repeat(np.arange(len(keys)), found)
+        hit = np.repeat(np.arange(len(starts)), found)
         entry = left[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(found) - found, found)
-        pairs = np.unique(np.stack([self.notice[entry], starts[hit] - self.place[entry]]), axis=1).T.tolist()
-        out: list[tuple[int, int]] = []
-        for notice, start in pairs:  # places a few words apart are one
-            if not out or out[-1][0] != notice or start - out[-1][1] > band(len(self.notices[notice][1])):
-                out.append((notice, start))
-        return out
-
-
-def band(words: int) -> int:
+        notice, start = self.notice[entry], starts[hit] - self.place[entry]
+        room = np.minimum(start + self.lengths[notice] + 2 * band(self.lengths[notice]), len(words))
+        enough = room - np.maximum(start - 2 * band(self.lengths[notice]), 0) >= coverage * self.lengths[notice]
+        notice, start = notice[enough], start[enough]
+        order = np.lexsort([start, notice])
+        notice, start = notice[order], start[order]
+        at = 0
+        while at < len(start):  # places a few words apart are one: the middle of their triples
+            number, width = int(notice[at]), int(band(self.lengths[notice[at]]))
+            end = at + int(np.searchsorted(start[at: np.searchsorted(notice, number, side="right")], start[at] + width, side="right"))
+            likely, at = int(start[(at + end - 1) // 2]), end
+            near = words[max(likely - width, 0): likely + int(self.lengths[number]) + width]
+            kinds, counts = self.counts[number]
+            if np.minimum(np.bincount(near, minlength=len(self.known) + 1)[kinds], counts).sum() >= coverage * self.lengths[number]:
+                yield number, likely
+
+
+def band(words):
     """How far an alignment may leave the diagonal."""
     return 2 + words // 10
 
 
 def align(notice: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int]:
-    """Most words of ``notice`` found in order near ``start``, with their first and last place."""
-    width, n = band(len(notice)), len(words)
-    best = {}  # offset from the diagonal -> (matched, -first, last)
+    """Most words of ``notice`` found in order near ``start``, with their first and last place.
+
+    Each cell is one number: the words matched, then the first place, then the
+    last one counted down, so that the largest is the best and shortest match.
+    """
+    width = band(len(notice))
+    origin, size = start - width, len(notice) + 2 * width
+    near = np.zeros(size, np.int32)
+    a, b = max(origin, 0), min(origin + size, len(words))
+    near[a - origin: b - origin] = words[a:b]
+    one, low = 1 << 2 * PLACE_BITS, (1 << PLACE_BITS) - 1
+    places = np.arange(size, dtype=np.int64)
+    alone, last = one | places << PLACE_BITS | low - places, low - places
+    best = np.zeros(2 * width + 2, np.int64)  # by offset from the diagonal; the last stays zero
     for i, word in enumerate(notice.tolist()):
-        row, left = {}, (0, 0, -1)
-        for offset in range(-width, width + 1):
-            at = start + i + offset
-            options = [best.get(offset + 1, (0, 0, -1)), left]
-            if 0 <= at < n and words[at] == word:
-                matched, first, last = best.get(offset, (0, 0, -1))
-                options.append((matched + 1, first if matched else -at, at))
-            row[offset] = left = max(options)
-        best = row
-    matched, first, last = max(best.values())
-    return matched, -first, last
+        row = best[1:].copy()
+        same = np.flatnonzero(near[i: i + 2 * width + 1] == word)
+        if len(same):
+            before = best[same]
+            row[same] = np.maximum(row[same], np.where(before > 0, (before & ~low) + one | last[i + same], alone[i + same]))
+            np.maximum.accumulate(row, out=row)
+        best[:-1] = row
+    top = int(best.max())
+    return top >> 2 * PLACE_BITS, origin + (top >> PLACE_BITS & low), origin + low - (top & low)
 
 
 def find_notices(docs: DataFrame, index: NoticeIndex | None = None, coverage: float = COVERAGE,
@@ -110,7 +132,8 @@ def find_notices(docs: DataFrame, index: NoticeIndex | None = None, coverage: fl
 
     ``coverage`` is the share of the notice's words found in order, at least
     the given one; ``start`` and ``end`` are byte positions in the UTF-8 text. Where
-    notices overlap, the one with most words found is reported. Null and
+    notices overlap, the one with most words found beyond those missing is
+    reported. An SPDX line is reported with the license it names. Null and
     empty texts have none, repeated rows are reported once each, an empty
     table gives no rows, and other columns are left out.
     """
@@ -118,25 +141,28 @@ def find_notices(docs: DataFrame, index: NoticeIndex | None = None, coverage: fl
 
     def scan(value: bytes, words: np.ndarray) -> Iterator[tuple]:
         found = []
-        for notice, start in index.candidates(words):
+        for notice, start in index.candidates(words, coverage):
             name, wording = index.notices[notice]
             matched, first, last = align(wording, words, start)
-            if matched >= coverage * len(wording):
-                found.append((matched, matched / len(wording), name, first, last))
+            if matched >= coverage * len(wording) and index.telling[notice] <= set(words[first: last + 1].tolist()):
+                found.append((2 * matched - len(wording), matched / len(wording), name, first, last))
         if found:
             spans = [m.span() for m in WORD.finditer(value)]
             taken: list[tuple[int, int]] = []
             for _, share, name, first, last in sorted(found, reverse=True):
                 if all(last < a or first > b for a, b in taken):
                     taken.append((first, last))
-                    yield name, share, spans[first][0], spans[last][1]
+                    end = spans[last][1]
+                    if name == "SPDX" and (named := SPDX.match(value, end)):
+                        name, end = f"SPDX {named[1].decode()}", named.end()
+                    yield name, share, spans[first][0], end
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values = texts(batch)
             words, counts = numbered(values, index.known)
             ends = np.cumsum(counts + 1)
-            near = np.unique(np.searchsorted(ends, phrase_starts(words, TRIPLE), side="right"))
+            near = np.unique(np.searchsorted(ends, index.hits(words)[0], side="right"))
             rows = [(i, *hit) for i in near.tolist()
                     for hit in scan(values[i], words[ends[i] - counts[i] - 1: ends[i] - 1])]
             kinds = (pa.string(), pa.float64(), pa.int64(), pa.int64())

@@ -200,6 +200,20 @@ def test_license_notices(spark):
     assert got[n + 1].license == "MIT text" and 0.8 <= got[n + 1].coverage < 1
 
 
+def test_whole_licenses_and_short_forms(spark):
+    texts = licenses.NOTICES
+    isc, two, half = texts["ISC text"], texts["BSD-2-Clause text"], texts["MIT text"][:300]
+    cases = [("(c) Ann. All rights reserved.", "All rights reserved", "All rights reserved"),
+             ("# SPDX-License-Identifier: MIT OR Apache-2.0\nx = 1", "SPDX MIT OR Apache-2.0", "SPDX-License-Identifier: MIT OR Apache-2.0"),
+             (prose(1) + "\n" + isc, "ISC text", isc.strip(" .\n")), (two + prose(2), "BSD-2-Clause text", two.strip(" .\n")),
+             (texts["AGPL-3.0 text"], "AGPL-3.0 text", texts["AGPL-3.0 text"].strip(" .\n")),
+             (half, "MIT opening", half[:40]), ("Released under the Foo License.", None, None)]
+    got = {r.doc_id: r for r in licenses.find_notices(documents(spark, [c[0] for c in cases])).collect()}
+    for i, (value, name, span) in enumerate(cases):
+        assert (got[i].license if i in got else None) == name
+        assert name is None or value[got[i].start: got[i].end].startswith(span) and got[i].coverage == 1
+
+
 def test_chat_perspectives(spark):
     turns = [(1, 0, "system", "Rules."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yo"), (1, 3, "ann", None), (2, 0, "system", "-"),
              (3, None, None, "x"), (1, 2500, "bob", "late")]
