@@ -27,6 +27,12 @@ TRAINING_DOCUMENTS = 10_000
 TABLE_WORDS = 100_000
 TABLE_GRAMS = 60_000
 UNKNOWN = "und"
+# So many known words are added to every text, as a word or two of its own say little.
+GIVEN_WORDS = 4
+# Of the labelled documents kept aside one in HELD_OUT, all but this share hold enough known words, with a margin.
+HELD_OUT = 5
+LOWEST = 0.005
+MARGIN = 0.8
 
 
 def word_edges(word: str) -> Iterator[str]:
@@ -40,14 +46,19 @@ class LanguageModel(dict):
     """Log frequencies per language: ``rows[model[word]]``.
 
     An unseen word takes the row of its longest known edge. The last row is
-    for words of which no letter is known; it favours no language.
+    for words of which no letter is known; it favours no language. ``seen``
+    tells for each row in which languages the word itself was learned.
     """
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
+    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray],
+                 seen: dict[str, set[str]]):
         super().__init__({w: i for i, w in enumerate(words)})
         self.languages = languages
         self.grams = {g: len(words) + i for i, g in enumerate(grams)}
         self.rows = np.stack([*words.values(), *grams.values(), np.zeros(len(languages), np.float32)])
+        self.seen = np.zeros(self.rows.shape, bool)
+        for word, row in self.items():
+            self.seen[row] = [lang in seen[word] for lang in languages]
 
     def __missing__(self, word: str) -> int:
         for edge in word_edges(word):
@@ -55,24 +66,28 @@ class LanguageModel(dict):
                 return row
         return len(self.rows) - 1
 
-    def predict(self, values: list[str]) -> tuple[list[str], list[float]]:
-        """The likeliest language of each text and its share of the probability."""
-        names, scores = [], []
+    def predict(self, values: list[str]) -> tuple[list[str], list[float], list[float]]:
+        """The likeliest language of each text, its share of the probability and the share of words known in it."""
+        names, scores, known = [], [], []
         for value in values:
             words = WORD.findall(value.lower()) if self.languages else []
             if not any(c.isalpha() for word in words for c in word):
                 names.append(UNKNOWN)
                 scores.append(0.0)
+                known.append(0.0)
                 continue
-            total = np.zeros(len(self.languages))
+            total, seen = np.zeros(len(self.languages)), np.zeros(len(self.languages))
             for at in range(0, len(words), 50_000):
                 part = words[at: at + 50_000]
-                total += self.rows[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(axis=0)
+                rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+                total += self.rows[rows].sum(axis=0)
+                seen += self.seen[rows].sum(axis=0)
             share = np.exp(total - total.max())
             best = int(total.argmax())
             names.append(self.languages[best])
             scores.append(float(1 / share.sum()))
-        return names, scores
+            known.append(float((seen[best] + GIVEN_WORDS) / (len(words) + GIVEN_WORDS)))
+        return names, scores, known
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,26 +149,59 @@ def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, ta
     top = {edge for edge, _ in totals.most_common(table_grams)}
     by_size = [[(edge, lang, n) for (edge, lang), n in counts.items() if edge in top] for counts in grams]
     return LanguageModel(languages, _log_shares(((r["word"], lang, n) for r in words for lang, n in r["by"]), languages),
-                         {k: v for rows in by_size for k, v in _log_shares(rows, languages).items()})
+                         {k: v for rows in by_size for k, v in _log_shares(rows, languages).items()},
+                         {r["word"]: {lang for lang, _ in r["by"]} for r in words})
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def in_known_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages that its labelled rows teach.
+
+    The likeliest language is wrong for a text in none of them, however sure
+    the choice. Such a text has few words known in that language, so it must
+    hold about as many as labelled documents that the model did not learn from.
+    Texts without letters are dropped as well.
+    """
+    labelled = docs.where("lang is not null and text is not null").select("text", "lang")
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    aside = place % HELD_OUT == 0
+    model = learn_languages(labelled.where(~aside), documents)
+    if not model.languages:  # so few documents that all were kept aside
+        aside, model = F.lit(True), learn_languages(labelled, documents)
+    share = min(1.0, documents / max(labelled.select("lang").count(), 1))
+    tested = predict_languages(labelled.where(aside & (place < F.lit(int(share * 1_000_000)))), model, "known")
+    lowest = dict(tested.where("lang = lang_pred").groupBy("lang")
+                  .agg(F.percentile_approx("known", LOWEST, 10_000)).collect())
+    # A language without such documents is held to the mildest of the others' limits.
+    limits = {lang: MARGIN * lowest.get(lang, min(lowest.values(), default=0.0)) for lang in model.languages}
+    enough = F.lit(False)
+    for lang, limit in limits.items():
+        enough |= (F.col("lang_pred") == lang) & (F.col("known") >= limit)
+    others = [c for c in docs.columns if c != "text"]
+    judged = predict_languages(docs.select("text", F.struct(*others).alias("others")), model, "known")
+    return judged.where(enough).select("text", "others.*").select(docs.columns)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel, known_col: str | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from the whole text.
 
-    ``und`` with score 0 where the text is null or has no letter. Columns of
+    ``und`` with score 0 where the text is null or has no letter. With
+    ``known_col`` a column of that name gives the share of words known in the
+    language, which unlike the score does not grow with the text. Columns of
     ``docs`` with these names are replaced; all others are kept.
     """
-    docs = docs.drop("lang_pred", "score")
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, dict(model), model.grams, model.rows))
+    added = {"lang_pred": StringType(), "score": DoubleType()} | ({known_col: DoubleType()} if known_col else {})
+    docs = docs.drop(*added)
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, dict(model), model.grams, model.rows, model.seen))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = LanguageModel.__new__(LanguageModel)
-        tables.languages, words, tables.grams, tables.rows = shared.value
+        tables.languages, words, tables.grams, tables.rows, tables.seen = shared.value
         tables.update(words)
         for batch in slices(batches):
-            names, scores = tables.predict([v.decode() for v in texts(batch)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "lang_pred", "score"])
+            found = tables.predict([v.decode() for v in texts(batch)])[: len(added)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *(pa.array(v, pa.float64() if i else pa.string()) for i, v in enumerate(found))],
+                [*batch.schema.names, *added])
 
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*docs.schema.fields, *(StructField(name, kind) for name, kind in added.items())])
     return docs.mapInArrow(run, schema)

@@ -164,6 +164,20 @@ def test_languages_of_held_out_documents(spark):
     assert language.predict_languages(docs, language.learn_languages(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    italian = ("il governo ha deciso di aumentare le tasse sui carburanti e molte persone sono scese in piazza per protestare "
+               "contro questa decisione che colpisce le famiglie con meno soldi")
+    finnish = ("hallitus päätti korottaa polttoaineveroa ja monet ihmiset lähtivät kaduille vastustamaan päätöstä joka koskee "
+               "eniten perheitä joilla on vähän rahaa")
+    strange = spark.createDataFrame([(-1, italian, None), (-2, finnish, None), (-3, " ".join([italian] * 20), None), (-4, "12", None)],
+                                    docs.schema)
+    kept = language.in_known_languages(docs.union(strange))
+    with_letters = docs.where(F.col("text").rlike("\\p{L}")).count()
+    assert kept.columns == docs.columns and kept.where("doc_id < 0").count() == 0
+    assert kept.count() >= 0.995 * with_letters
+
+
 def test_quality_of_held_out_documents(spark):
     folder = data_dir("sf0.1")
     found = queries.quality_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
