@@ -11,7 +11,7 @@ from chatterlens.schemas import FEED
 from chatterlens.session import configure
 
 
-def _as_stream_path(path: str) -> str:
+def as_stream_path(path: str) -> str:
     """The file source needs a folder or a glob; a single file becomes a glob."""
     if os.path.isfile(path):
         return f"{path[:-1]}[{path[-1]}]"
@@ -53,4 +53,4 @@ def read_feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load(_as_stream_path(source))
+    return reader.load(as_stream_path(source))
