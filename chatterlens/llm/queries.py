@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from chatterlens.llm import (
     chat,
     decontaminate,
+    filter_audit,
     language,
     licenses,
+    neighbours,
     packing,
     passages,
     quality,
@@ -20,6 +22,7 @@ from chatterlens.llm import (
     vectors,
 )
 from chatterlens.llm.shared import load
+from chatterlens.sources.tables import table_path
 
 # Listed addresses of the page filter: host, path and verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -103,3 +106,14 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     found = vectors.near_duplicate_vectors(load(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding, among all."""
+    embeddings = load(spark, folder, "embeddings")
+    return neighbours.nearest(neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0"), 20)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, by source."""
+    return filter_audit.audit_filters(spark, table_path(folder, "documents"), load(spark, folder, "labels"))
