@@ -28,8 +28,6 @@ REPEATED = 1 << FILTERS.index("E")
 # Texts that share one entry of keyed state.
 TEXTS_PER_STATE = 8_192
 BATCHES = 4
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 KIND = ["part", "mask", "good", "toxic"]
 COUNTED = "part string, mask int, good boolean, toxic boolean, n bigint"
@@ -103,6 +101,8 @@ def count_masks(spark: SparkSession, path: str, labels: DataFrame, batches: int
 
     ``path`` holds Parquet files with ``doc_id, text, source``, which are read in about
     ``batches`` micro-batches. The counts change with every batch and are right after the last.
+    The state holds about 60 bytes for every text, in the session's state store: in memory by
+    default, on the executors' disks if the session names the RocksDB provider.
     """
     docs = spark.read.parquet(path)
     files = len(docs.inputFiles())
@@ -120,13 +120,8 @@ def count_masks(spark: SparkSession, path: str, labels: DataFrame, batches: int
                     F.coalesce("good", no).alias("good"), F.coalesce("toxic", no).alias("toxic")))
     changes = (rows.mapInArrow(_one_row_per_text, KEYED).groupBy("state")
                .applyInPandasWithState(_changes, COUNTED, "texts binary", "append", GroupStateTimeout.NoTimeout))
-    before = spark.conf.get(PROVIDER_KEY)
-    spark.conf.set(PROVIDER_KEY, ROCKSDB)  # keeps the state on disk, not in memory
-    try:
-        finish(changes.writeStream.format("parquet").option("path", f"{root}/changes")
-               .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(PROVIDER_KEY, before)
+    finish(changes.writeStream.format("parquet").option("path", f"{root}/changes")
+           .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     return (spark.read.schema(changes.schema).parquet(f"{root}/changes").groupBy(*KIND).agg(F.sum("n").alias("n")).where("n > 0"))
 
 
