@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,11 @@ from chatterlens.schemas import FEED
 from chatterlens.session import configure
 
 
-def as_stream_path(path: str) -> str:
-    """The file source needs a folder or a glob; a single file becomes a glob."""
-    if os.path.isfile(path):
+def as_stream_path(spark: SparkSession, path: str) -> str:
+    """The file source needs a folder or a glob; a single file, on any file system, becomes a glob."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if fs.exists(at) and fs.getFileStatus(at).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -53,4 +53,4 @@ def read_feed_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load(as_stream_path(source))
+    return reader.load(as_stream_path(spark, source))
