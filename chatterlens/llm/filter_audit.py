@@ -110,7 +110,7 @@ def count_masks(spark: SparkSession, path: str, labels: DataFrame, batches: int
     root = new_work_dir(spark, "filter-audit")
     marked = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     text = F.coalesce("text", F.lit(""))
-    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", max(1, -(-files // batches))).parquet(as_stream_path(path))
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", max(1, -(-files // batches))).parquet(as_stream_path(spark, path))
     no = F.lit(False)
     rows = (stream.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text_mask(text).alias("mask"),
                           F.unhex(F.sha2(text, 256)).alias("text_hash"))
