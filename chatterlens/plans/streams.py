@@ -123,12 +123,20 @@ def stream_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _sentiment_table(spark, folder)
 
 
+def _digested(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    root = new_work_dir(spark, "digest")
+    finish(digest.run_digest(_feed(spark, folder, "reduced_feed"), table(spark, folder, "sentiment_lexicon"), root, interval=None))
+    return digest.read_digest(spark, root)
+
+
 def run_digest(spark: SparkSession, folder: str) -> DataFrame:
     """All four digest tables written; the hashtag table is read back."""
-    root = new_work_dir(spark, "digest")
-    finish(*digest.run_digest(_feed(spark, folder, "reduced_feed"),
-                              table(spark, folder, "sentiment_lexicon"), root, interval=None))
-    return digest.read_counts(spark, f"{root}/hashtags", ["hashtag", "date"], ["counts"])
+    return _digested(spark, folder)["hashtags"]
+
+
+def resilient_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """The four digest tables side by side, minute by minute."""
+    return digest.digest_overview(_digested(spark, folder))
 
 
 def maintain_digest_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,6 +144,6 @@ def maintain_digest_tables(spark: SparkSession, folder: str) -> DataFrame:
     the rows kept and expired per table and day. The digest's own files stay."""
     root = new_work_dir(spark, "digest")
     feed = _feed(spark, folder, "reduced_feed").where(F.col("arrival_ts") <= ts_literal(AS_OF))
-    finish(*digest.run_digest(feed, table(spark, folder, "sentiment_lexicon"), root, interval=None))
+    finish(digest.run_digest(feed, table(spark, folder, "sentiment_lexicon"), root, interval=None))
     compacted = catalog.compact(spark, root, new_work_dir(spark, "digest-compacted"), AS_OF)
     return catalog.compaction_report(spark, root, compacted, AS_OF)

@@ -3,7 +3,7 @@
 ``create_tables`` registers the tweets, statistics (who posted when), hashtag and
 sentiment tables (and the quarantine) if they are absent, as Parquet tables over the
 folders of a digest root, partitioned the way the stream writers lay them
-out (``batch_id=N/day=D``). SQL users can then query them by name; call
+out (``batch_id=N/run=R/day=D``). SQL users can then query them by name; call
 ``refresh`` after new batches to pick up their partitions. Creating a table
 never touches existing data.
 
@@ -24,12 +24,13 @@ from chatterlens.functions.dates import instant, ts_literal
 from chatterlens.operators.store import TTL_SECONDS
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.session import configure
+from chatterlens.sources.commits import PARTITIONS, read_committed
 from chatterlens.sources.sinks import with_day, written_table
 
 _POSITION = "arrival_ts TIMESTAMP, feed_partition BIGINT, feed_offset BIGINT"
 
 # Data columns of each table as the writers store them (partition columns
-# batch_id and day come last).
+# batch_id, run and day come last).
 RESULT_TABLES = {
     "tweets": f"id STRING, date TIMESTAMP, `user` STRING, content STRING, {_POSITION}, written_at TIMESTAMP",
     "statistics": f"id STRING, date TIMESTAMP, `user` STRING, {_POSITION}, written_at TIMESTAMP",
@@ -39,8 +40,6 @@ RESULT_TABLES = {
     "quarantine": f"feed_partition BIGINT, feed_offset BIGINT, arrival_ts TIMESTAMP, reason STRING, "
                   f"raw STRING, written_at TIMESTAMP",
 }
-PARTITIONS = "batch_id BIGINT, day DATE"
-
 # What a row of each keyed table stands for.
 KEYS = {"tweets": ["id", "date"], "statistics": ["id", "date"], "hashtags": ["hashtag", "date"], "sentiments": ["date"]}
 
@@ -84,7 +83,7 @@ def create_tables(spark: SparkSession, root: str, database: str | None = None) -
     for name, columns in RESULT_TABLES.items():
         qualified = _qualified(name, database)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}, {PARTITIONS}) "
-                  f"USING parquet PARTITIONED BY (batch_id, day) LOCATION '{root}/{name}'")
+                  f"USING parquet PARTITIONED BY (batch_id, run, day) LOCATION '{root}/{name}'")
         names.append(qualified)
     return names
 
@@ -113,7 +112,7 @@ def compact(spark: SparkSession, root: str, target: str, as_of) -> dict[str, Dat
     now = instant(as_of).isoformat(" ")
     out = {}
     for name, rows in CURRENT_ROWS.items():
-        log = spark.read.schema(table_schema(name)).parquet(f"{root}/{name}")
+        log = read_committed(spark, root, name, table_schema(name))
         current = with_day(spark.sql(rows, log=log, now=now))
         balanced = spark.sql("SELECT /*+ REBALANCE(day) */ * FROM {current}", current=current)
         out[name] = written_table(balanced, f"{target}/{name}")
@@ -127,7 +126,7 @@ def compaction_report(spark: SparkSession, root: str, compacted: dict[str, DataF
     """
     counted = []
     for name, rows in compacted.items():
-        log = spark.read.schema(table_schema(name)).parquet(f"{root}/{name}")
+        log = read_committed(spark, root, name, table_schema(name))
         keys = log.where(F.col("written_at") <= ts_literal(as_of)).select("day", *KEYS[name]).distinct()
         for found, kept in ((keys, 0), (rows, 1)):
             counted.append(found.select(F.lit(name).alias("table_name"), "day", F.lit(kept).alias("kept")))
@@ -137,8 +136,15 @@ def compaction_report(spark: SparkSession, root: str, compacted: dict[str, DataF
 
 
 def refresh(spark: SparkSession, table: str) -> None:
-    """Register the partitions written since the last refresh."""
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    """Register the partitions that were committed since the last refresh."""
+    location = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
+    root, name = location.rsplit("/", 1)
+    parts = read_committed(spark, root, name, table_schema(name)).select("batch_id", "run", "day").distinct().collect()
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    new = [p for p in parts if f"batch_id={p.batch_id}/run={p.run}/day={p.day}" not in known]
+    if new:
+        added = " ".join(f"PARTITION (batch_id={p.batch_id}, run='{p.run}', day=DATE'{p.day}')" for p in new)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
 
 
 def table_schema(name: str) -> T.StructType:

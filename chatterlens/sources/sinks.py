@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMITTED = "_SUCCESS"
+# Written into a batch folder once all of it is there.
+COMMITTED = "_COMMITTED"
 
 
 def with_day(df: DataFrame, ts_col: str = "date") -> DataFrame:
@@ -49,16 +50,17 @@ def _publish(spark: SparkSession, staged: str, target: str, aside: str) -> None:
     for source, new in ((target, aside), (staged, target)):
         if fs.exists(path(source)) and not fs.rename(path(source), path(new)):
             raise OSError(f"cannot rename {source} to {new}")
+    fs.create(path(f"{target}/{COMMITTED}"), False).close()
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, *, day_of: str | None = "date",
                 stamp: bool = True, fmt: str = "parquet") -> bool:
     """Write one micro-batch as folder ``batch_id=N`` of ``table``.
 
-    The batch is written under a hidden name and renamed when complete, so an
-    interrupted write leaves nothing that readers see, and its retry adds no
-    row twice. A batch that is already committed is skipped; returns whether it
-    wrote. With ``stamp`` rows without a ``written_at`` get their write time there,
+    The batch is written under a hidden name, renamed when complete and then
+    marked, so an interrupted write adds or loses no row once it is tried again. (Where
+    a folder is renamed file by file, readers may see a part of it until then; see
+    ``commits`` for tables that must not.) A batch that is marked is skipped; returns whether it wrote. With ``stamp`` rows without a ``written_at`` get their write time there,
     for expiry; with ``day_of`` the batch is partitioned by the UTC day of that
     column. Readers see ``batch_id`` as a partition column.
     """

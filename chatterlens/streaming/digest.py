@@ -1,11 +1,8 @@
 """The digest job: reduced tweets -> tweets, activity, hashtag and sentiment tables.
 
-One decoded stream feeds three queries, each with its own checkpoint:
-
-* one writing the tweets and activity tables (and the quarantine of
-  undecodable records);
-* per-minute hashtag counts;
-* per-minute sentiment class counts.
+``run_digest`` decodes every micro-batch once and writes it to all tables under
+one commit, so readers see a batch in all of them or in none. The other
+writers keep a single table, or the tweets with their activity.
 
 The counts tables hold what each micro-batch adds to a minute; readers add the
 batches up. ``written_at``, from which rows expire, is the newest arrival behind a
@@ -15,14 +12,20 @@ late it comes, and a date far ahead affects no other tweet.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatterlens.functions.text import minute_window
 from chatterlens.operators import reduced
 from chatterlens.operators.hashtags import hashtag_counts
 from chatterlens.operators.sentiment import class_counts, with_sentiment
 from chatterlens.operators.store import latest_write
+from chatterlens.schemas import SENTIMENT_CLASSES
+from chatterlens.sources.catalog import RESULT_TABLES, table_schema
+from chatterlens.sources.commits import read_committed, write_together
 from chatterlens.sources.sinks import write_batch
 from chatterlens.streaming.runner import BATCH_INTERVAL, with_trigger
 
@@ -81,35 +84,84 @@ def count_sentiments(feed: DataFrame, lexicon: DataFrame, table: str, checkpoint
     return with_trigger(writer, interval).start()
 
 
-def run_digest(feed: DataFrame, lexicon: DataFrame, root: str, *, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
-    """Start the three digest queries; tables and checkpoints go under ``root``.
+def digest_batch(batch: DataFrame, lexicon: DataFrame) -> dict[str, DataFrame]:
+    """What a batch of decoded records (see ``reduced.decode``) adds to each table."""
+    good = reduced.valid(batch).withColumn("written_at", F.col("arrival_ts"))
+    return {
+        "quarantine": reduced.rejected(batch).withColumn("written_at", F.col("arrival_ts")),
+        "tweets": good.select("id", "date", "user", "content", *ARRIVAL_VERSION, "written_at"),
+        "statistics": good.select("id", "date", "user", *ARRIVAL_VERSION, "written_at"),
+        "hashtags": hashtag_counts(good, "date", newest_arrival()),
+        "sentiments": class_counts(with_sentiment(good, lexicon), "date", newest_arrival()),
+    }
 
-    They run a micro-batch a minute; with ``interval=None`` they take what is
-    there and stop."""
-    return [
-        write_tweets_and_activity(feed, f"{root}/tweets", f"{root}/statistics", f"{root}/quarantine",
-                                  f"{root}/_checkpoints/tweets", interval=interval),
-        count_hashtags(feed, f"{root}/hashtags", f"{root}/_checkpoints/hashtags",
-                       interval=interval),
-        count_sentiments(feed, lexicon, f"{root}/sentiments", f"{root}/_checkpoints/sentiments",
-                         interval=interval),
-    ]
 
+def run_digest(feed: DataFrame, lexicon: DataFrame, root: str, *, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
+    """Start the digest; its tables, commit records and checkpoint go under ``root``.
 
-def read_tweets(spark: SparkSession, table: str) -> DataFrame:
-    """The tweets table: one row per (id, date), the latest arrival winning."""
-    log = spark.read.parquet(table)
-    cols = ["id", "date", "user", "content"]
+    It runs a micro-batch a minute; with ``interval=None`` it takes what is
+    there and stops. Stopped at any point, it goes on from there when started again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = reduced.decode(batch).persist()
+        try:
+            write_together(batch.sparkSession, digest_batch(decoded, lexicon), root, batch_id, {"quarantine": "arrival_ts"})
+        finally:
+            decoded.unpersist()
+
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
+    return with_trigger(writer, interval).start()
+
+
+def read_digest(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of ``run_digest`` before expiry, one row per key."""
+    log = {name: read_committed(spark, root, name, table_schema(name)) for name in RESULT_TABLES}
+    return {
+        "tweets": newest(log["tweets"], ["id", "date", "user", "content"]),
+        "statistics": newest(log["statistics"], ["id", "date", "user"]),
+        "hashtags": summed(log["hashtags"], ["hashtag", "date"], ["counts"]),
+        "sentiments": summed(log["sentiments"], ["date"], SENTIMENT_CLASSES),
+    }
+
+
+def digest_overview(tables: dict[str, DataFrame]) -> DataFrame:
+    """What each table of ``read_digest`` holds for every minute (``date`` is its end).
+
+    ``tweets`` and ``activity`` count rows, ``tag_uses`` and ``scored`` add up
+    counts. The first two agree for every minute if no batch reached only some tables.
+    """
+    minute = minute_window(F.col("date"))["end"]
+    parts = {
+        "tweets": tables["tweets"].select(minute.alias("date"), F.lit(1).alias("n")),
+        "activity": tables["statistics"].select(minute.alias("date"), F.lit(1).alias("n")),
+        "tag_uses": tables["hashtags"].select("date", F.col("counts").alias("n")),
+        "scored": tables["sentiments"].select("date", sum(F.col(c) for c in SENTIMENT_CLASSES).alias("n")),
+    }
+    rows = reduce(DataFrame.unionByName, (df.select("date", *(F.when(F.lit(name == c), F.col("n")).otherwise(0).cast("bigint").alias(c)
+                                                            for c in parts)) for name, df in parts.items()))
+    return rows.groupBy("date").agg(*(F.sum(c).alias(c) for c in parts))
+
+
+def newest(log: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per (id, date), the latest arrival winning."""
     return latest_write(log.select(*cols, *ARRIVAL_VERSION), ["id", "date"], ARRIVAL_VERSION).select(*cols)
 
 
+def summed(log: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
+    """One row per key: what all micro-batches added."""
+    return log.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in value_cols))
+
+
+def read_tweets(spark: SparkSession, table: str) -> DataFrame:
+    """The tweets table of ``write_tweets_and_activity``."""
+    return newest(spark.read.parquet(table), ["id", "date", "user", "content"])
+
+
 def read_activity(spark: SparkSession, table: str) -> DataFrame:
-    """The activity table before expiry: one row per (id, date)."""
-    log = spark.read.parquet(table)
-    cols = ["id", "date", "user"]
-    return latest_write(log.select(*cols, *ARRIVAL_VERSION), ["id", "date"], ARRIVAL_VERSION).select(*cols)
+    """Its activity table, before expiry."""
+    return newest(spark.read.parquet(table), ["id", "date", "user"])
 
 
 def read_counts(spark: SparkSession, table: str, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """A counts table with one row per key: what all micro-batches added."""
-    return spark.read.parquet(table).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in value_cols))
+    """The table of ``count_hashtags`` or ``count_sentiments``."""
+    return summed(spark.read.parquet(table), keys, value_cols)

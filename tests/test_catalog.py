@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chatterlens.plans.common import table
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.sources import catalog
-from chatterlens.sources.sinks import write_batch
+from chatterlens.sources.commits import write_together
 from chatterlens.sources.streams import read_feed_stream
 from chatterlens.sources.tables import table_path
 from chatterlens.streaming import digest
@@ -26,21 +26,22 @@ def test_tables_created_once_and_read_the_digest(spark, scratch):
     assert catalog.create_tables(spark, root, db) == names
     folder = data_dir("sf0.001")
     feed = read_feed_stream(spark, table_path(folder, "reduced_feed"))
-    finish(*digest.run_digest(feed, table(spark, folder, "sentiment_lexicon"), root, interval=None))
+    finish(digest.run_digest(feed, table(spark, folder, "sentiment_lexicon"), root, interval=None))
     for name in names:
         catalog.refresh(spark, name)
     stored = spark.table(f"{db}.hashtags")
     assert [f.name for f in stored.schema.fields] == [f.name for f in catalog.table_schema("hashtags").fields]
-    by_path = digest.read_counts(spark, f"{root}/hashtags", ["hashtag", "date"], ["counts"])
+    kept = digest.read_digest(spark, root)
+    by_path = kept["hashtags"]
     assert stored.count() == by_path.count() > 0
-    assert spark.table(f"{db}.tweets").count() >= digest.read_tweets(spark, f"{root}/tweets").count()
+    assert spark.table(f"{db}.tweets").count() >= kept["tweets"].count()
     assert len(catalog.create_views(spark, db)) == len(catalog.create_views(spark, db, "2026-05-06 00:00:00")) == 4
     # Rows live on May 6 were renewed by a record that arrived on May 5 or later.
     renewed = stored.groupBy("hashtag", "date").agg(F.max("written_at").alias("w")).where("w > '2026-05-05 00:00:00'")
     alive = by_path.join(renewed, ["hashtag", "date"], "left_semi")
     assert 0 < alive.count() < by_path.count()
     assert_same(spark.table(f"{db}.current_hashtags").select(by_path.columns), alive)
-    assert_same(spark.table(f"{db}.current_tweets").drop("written_at"), digest.read_tweets(spark, f"{root}/tweets"))
+    assert_same(spark.table(f"{db}.current_tweets").drop("written_at"), kept["tweets"])
 
 
 def assert_same(left, right):
@@ -61,8 +62,7 @@ def test_compaction_leaves_one_live_row_per_key(spark, scratch):
             "hashtags": spark.createDataFrame([("#a", minute, uses)], "hashtag string, date timestamp, counts long"),
             "sentiments": spark.createDataFrame([(minute, 0, 0, uses, 0, 1)], f"date timestamp, {classes}"),
         }
-        for name, rows in counts.items():
-            write_batch(rows, f"{root}/{name}", batch)
+        write_together(spark, {name: rows.withColumn("written_at", F.current_timestamp()) for name, rows in counts.items()}, root, batch)
     now = dt.datetime.now(dt.timezone.utc)
     today = catalog.compact(spark, root, f"{scratch}/today", now)
     assert [r.content for r in today["tweets"].collect()] == ["second"]

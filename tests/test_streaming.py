@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatterlens.operators import hashtags, ingest, reduced, sentiment
@@ -180,8 +181,43 @@ def test_published_folder_feeds_the_digest(spark, scratch):
     deliver(files, topic, PARTS)
     finish(ingest_job.run_ingest(stream(spark, topic), kws, out, quarantine, os.path.join(scratch, "ck1")))
     root = os.path.join(scratch, "digest")
-    finish(*digest.run_digest(read_feed_stream(spark, out), lex, root, interval=None))
-    got = digest.read_counts(spark, f"{root}/hashtags", ["hashtag", "date"], ["counts"])
+    finish(digest.run_digest(read_feed_stream(spark, out), lex, root, interval=None))
+    got = digest.read_digest(spark, root)["hashtags"]
     want = hashtags.hashtag_counts(ingest.publishable(src, kws))
     cols = ["hashtag", "date", "counts"]
     assert rows([tuple(r) for r in got.collect()], cols) == rows([tuple(r) for r in want.select(*cols).collect()], cols)
+
+
+@pytest.mark.parametrize("tables_done", [1, 4, 5])
+def test_digest_stopped_between_tables_loses_and_repeats_nothing(spark, scratch, monkeypatch, tables_done):
+    """The second batch stops after some tables, or after all of them but before its record."""
+    src, files, topic = landing(spark, scratch, "reduced_feed")
+    lex = read_table(spark, data_dir("sf0.01"), "sentiment_lexicon")
+    root = os.path.join(scratch, "digest")
+    deliver(files, topic, PARTS)
+    whole = digest.digest_batch
+
+    def stopping(batch, lexicon):
+        tables = whole(batch, lexicon)
+        second = len(glob.glob(os.path.join(root, "commits", "*.json"))) == 1
+        return dict(list(tables.items())[:tables_done]) | {"stop": None} if second else tables
+
+    monkeypatch.setattr(digest, "digest_batch", stopping)
+    with pytest.raises(Exception, match="NoneType"):
+        finish(digest.run_digest(stream(spark, topic), lex, root, interval=None))
+    seen = digest.digest_overview(digest.read_digest(spark, root))
+    assert 0 < seen.where("tweets = activity").count() == seen.count()
+    assert spark.read.parquet(f"{root}/quarantine").select("run").distinct().count() == 2  # one of them never committed
+    monkeypatch.setattr(digest, "digest_batch", whole)
+    finish(digest.run_digest(stream(spark, topic), lex, root, interval=None))
+    drop_last_commit(os.path.join(root, "_checkpoint"))
+    finish(digest.run_digest(stream(spark, topic), lex, root, interval=None))
+
+    good = reduced.decode_tweets(src)
+    end = F.window("date", "60 seconds")["end"]
+    tags = hashtags.hashtag_counts(good).groupBy("date").agg(F.sum("counts").alias("tag_uses"))
+    want = good.groupBy(end.alias("date")).agg(F.countDistinct("id", "date").alias("tweets"), F.count("*").alias("scored")).join(tags, "date", "left")
+    cols = ["date", "tweets", "activity", "tag_uses", "scored"]
+    want = want.select("date", "tweets", F.col("tweets").alias("activity"), F.coalesce("tag_uses", F.lit(0)), "scored")
+    got = digest.digest_overview(digest.read_digest(spark, root)).select(cols)
+    assert rows([tuple(r) for r in got.collect()], cols) == rows([tuple(r) for r in want.collect()], cols)
