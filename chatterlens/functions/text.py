@@ -27,6 +27,9 @@ NEGATIONS = ["not", "no", "never"]
 # Archive search tokens: maximal runs of Unicode letters and digits.
 SEARCH_TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
+# Tokens of ranked search: runs of Unicode letters and decimal digits.
+RANKING_TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
+
 # Unicode white space, trimmed from both ends of tracked keywords.
 OUTER_SPACE = r"(?U)^\s+|\s+$"
 
@@ -88,6 +91,11 @@ def search_tokens(text: Column) -> Column:
     return F.transform(found, lambda t: F.lower(t))
 
 
+def ranking_tokens(text: Column) -> Column:
+    """Maximal runs of Unicode letters and decimal digits of the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(RANKING_TOKEN_PATTERN), 0)
+
+
 def trim_outer_space(text: Column) -> Column:
     return F.regexp_replace(text, OUTER_SPACE, "")
 

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.operators import archive
-from chatterlens.plans.common import SEARCH_LANG, SEARCH_TERM, table
+from chatterlens.plans.common import SEARCH_LANG, SEARCH_TERM, TOP_K, table
+from chatterlens.session import new_work_dir
+from chatterlens.sources import text_index
+from chatterlens.sources.streams import read_feed_stream
+from chatterlens.sources.tables import table_path
+from chatterlens.streaming.runner import finish
 
 
 def archive_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +23,10 @@ def archive_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def entity_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return archive.entity_hashtag_counts(table(spark, folder, "tweet_feed"))
+
+
+def relevant_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most relevant archived tweets of every tracked keyword, from a full-text index."""
+    root = new_work_dir(spark, "text-index")
+    finish(text_index.index_archive(read_feed_stream(spark, table_path(folder, "tweet_feed")), root, interval=None))
+    return text_index.most_relevant(spark, root, table(spark, folder, "tracked_keywords"), TOP_K)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chatterlens.sources.sinks import path_exists, with_day
+from chatterlens.sources.sinks import path_exists
 
 RECORDS = "commits"
-# Partition columns of the tables, in the order of their folders.
+# Partition columns of tables by day, in the order of their folders.
 PARTITIONS = "batch_id BIGINT, run STRING, day DATE"
 
 
@@ -33,19 +33,17 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return found.groupBy("batch_id").agg(F.min("run").alias("run"))
 
 
-def write_together(spark: SparkSession, tables: dict[str, DataFrame], root: str, batch_id: int,
-                   day_of: dict[str, str] | None = None) -> bool:
+def write_together(spark: SparkSession, tables: dict[str, DataFrame], root: str, batch_id: int, *,
+                   partition_by: str = "day") -> bool:
     """Write batch ``batch_id`` of all ``tables`` under ``root`` and commit it once.
 
-    Each table is partitioned by the UTC day of ``date``, or of the column that ``day_of`` names for it.
-    A committed batch is skipped; returns whether it wrote.
+    Each table is partitioned by its column ``partition_by``. A committed batch is skipped; returns whether it wrote.
     """
     if not records(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
         return False
     run = uuid.uuid4().hex
     for name, rows in tables.items():
-        out = with_day(rows, (day_of or {}).get(name, "date")).write.partitionBy("day")
-        out.parquet(f"{root}/{name}/batch_id={batch_id}/run={run}")
+        rows.write.partitionBy(partition_by).parquet(f"{root}/{name}/batch_id={batch_id}/run={run}")
     _put(spark, f"{root}/{RECORDS}/{batch_id}-{run}.json", json.dumps({"batch_id": batch_id, "run": run}))
     return True
 
@@ -59,11 +57,12 @@ def _put(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType | str) -> DataFrame:
     """Table ``name`` under ``root`` without what was never committed.
 
     The join is on partition columns, so folders of other runs are not read.
     """
     if not path_exists(spark, f"{root}/{name}"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{name}").join(records(spark, root), ["batch_id", "run"], "left_semi").select(schema.names)
+    written = spark.read.schema(schema).parquet(f"{root}/{name}")
+    return written.join(records(spark, root), ["batch_id", "run"], "left_semi").select(written.columns)

@@ -26,7 +26,7 @@ from chatterlens.operators.store import latest_write
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.sources.catalog import RESULT_TABLES, table_schema
 from chatterlens.sources.commits import read_committed, write_together
-from chatterlens.sources.sinks import write_batch
+from chatterlens.sources.sinks import with_day, write_batch
 from chatterlens.streaming.runner import BATCH_INTERVAL, with_trigger
 
 POSITION = ["feed_partition", "feed_offset"]
@@ -87,13 +87,14 @@ def count_sentiments(feed: DataFrame, lexicon: DataFrame, table: str, checkpoint
 def digest_batch(batch: DataFrame, lexicon: DataFrame) -> dict[str, DataFrame]:
     """What a batch of decoded records (see ``reduced.decode``) adds to each table."""
     good = reduced.valid(batch).withColumn("written_at", F.col("arrival_ts"))
-    return {
-        "quarantine": reduced.rejected(batch).withColumn("written_at", F.col("arrival_ts")),
+    rejected = reduced.rejected(batch).withColumn("written_at", F.col("arrival_ts"))
+    tables = {
         "tweets": good.select("id", "date", "user", "content", *ARRIVAL_VERSION, "written_at"),
         "statistics": good.select("id", "date", "user", *ARRIVAL_VERSION, "written_at"),
         "hashtags": hashtag_counts(good, "date", newest_arrival()),
         "sentiments": class_counts(with_sentiment(good, lexicon), "date", newest_arrival()),
     }
+    return {"quarantine": with_day(rejected, "arrival_ts")} | {name: with_day(rows) for name, rows in tables.items()}
 
 
 def run_digest(feed: DataFrame, lexicon: DataFrame, root: str, *, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
@@ -105,7 +106,7 @@ def run_digest(feed: DataFrame, lexicon: DataFrame, root: str, *, interval: str
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = reduced.decode(batch).persist()
         try:
-            write_together(batch.sparkSession, digest_batch(decoded, lexicon), root, batch_id, {"quarantine": "arrival_ts"})
+            write_together(batch.sparkSession, digest_batch(decoded, lexicon), root, batch_id)
         finally:
             decoded.unpersist()
 

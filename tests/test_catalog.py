@@ -11,6 +11,7 @@ from chatterlens.plans.common import table
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.sources import catalog
 from chatterlens.sources.commits import write_together
+from chatterlens.sources.sinks import with_day
 from chatterlens.sources.streams import read_feed_stream
 from chatterlens.sources.tables import table_path
 from chatterlens.streaming import digest
@@ -62,7 +63,7 @@ def test_compaction_leaves_one_live_row_per_key(spark, scratch):
             "hashtags": spark.createDataFrame([("#a", minute, uses)], "hashtag string, date timestamp, counts long"),
             "sentiments": spark.createDataFrame([(minute, 0, 0, uses, 0, 1)], f"date timestamp, {classes}"),
         }
-        write_together(spark, {name: rows.withColumn("written_at", F.current_timestamp()) for name, rows in counts.items()}, root, batch)
+        write_together(spark, {name: with_day(rows.withColumn("written_at", F.current_timestamp())) for name, rows in counts.items()}, root, batch)
     now = dt.datetime.now(dt.timezone.utc)
     today = catalog.compact(spark, root, f"{scratch}/today", now)
     assert [r.content for r in today["tweets"].collect()] == ["second"]
