@@ -3,15 +3,19 @@ and the report tables of the charts and responses."""
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.functions.dates import ts_literal
+from chatterlens.functions.dates import UTC, ts_literal
 from chatterlens.operators import hashtags, reports, sentiment, store
 from chatterlens.operators.reduced import decode_tweets, encode_tweets as encode
 from chatterlens.plans.common import AS_OF, HASHTAG_KEY, SENTIMENT_KEY, TOP_K, TWEET_KEY, table
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.session import new_work_dir
+from chatterlens.sources import snapshots
 from chatterlens.sources.sinks import with_day, written_table
 
 
@@ -81,6 +85,26 @@ def merge_tweets_into_store(spark: SparkSession, folder: str) -> DataFrame:
     return written_table(with_day(merged), out).select("id", "date", "user", "content", "written_at")
 
 
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the stored tables change from hour to hour, kept as snapshots that are extended once a day.
+
+    The last step goes on until every row that expires has done so.
+    """
+    ttl = store.TTL_SECONDS
+    counted = []
+    for name, source, keys, expires in (("tweets", "tweet_store", TWEET_KEY, None), ("hashtags", "hashtag_store", HASHTAG_KEY, ttl),
+                                        ("sentiments", "sentiment_store", SENTIMENT_KEY, ttl)):
+        log, root = table(spark, folder, source), new_work_dir(spark, f"{name}-snapshots")
+        first, last = log.agg(F.min("written_at").cast("bigint"), F.max("written_at").cast("bigint")).first()
+        if first is not None:
+            day, end = 86_400, last + (expires or 0) + 3_600
+            for until in [*range((first // day + 1) * day, end, day), end]:
+                snapshots.extend(log, keys, root, dt.datetime.fromtimestamp(until, UTC), expires)
+        counts = snapshots.change_counts(snapshots.read_changes(spark, root, log))
+        counted.append(counts.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counted)
+
+
 # ---- read queries ----------------------------------------------------------
 
 def encode_tweets(spark: SparkSession, folder: str) -> DataFrame:
