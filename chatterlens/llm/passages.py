@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.llm.shared import slices, table_bytes, texts
+from chatterlens.llm.shared import slices, table_bytes, texts, written
 from chatterlens.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH = 50
@@ -107,9 +107,24 @@ class Segmenter:
         return data, doc, starts - first[doc], strings, lowest[starts], content, starts
 
 
+def hash_of_ids(ids: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for whole numbers."""
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in (  # the primes of XXH64
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+    h = turned(ids.astype(np.int64).view(np.uint64) * p2, 31) * p1 ^ (p5 + np.uint64(42 + 8))
+    h = turned(h, 27) * p1 + p4
+    h = (h ^ h >> np.uint64(33)) * p2
+    h = (h ^ h >> np.uint64(29)) * p3
+    return (h ^ h >> np.uint64(32)).view(np.int64)
+
+
 def _by_group(ranges: np.ndarray, groups: int) -> Iterator[tuple[int, bytes]]:
     """Covered ranges packed by the group that their document belongs to."""
-    group = ranges["doc"] % groups
+    group = hash_of_ids(ranges["doc"]) % groups
     ranges = ranges[np.argsort(group, kind="stable")]
     counts = np.bincount(group, minlength=0)
     ends = np.cumsum(counts)
@@ -207,6 +222,39 @@ def common_grams(docs: DataFrame, documents: int = SAMPLED_DOCUMENTS) -> np.ndar
     return np.sort(found).view(np.uint64)
 
 
+def with_text_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, bool]:
+    """Add ``text_key``, a whole number that rises with the id and belongs to one text; and whether ids repeat.
+
+    It is the id itself unless ids repeat. Then every text of an id has its own, in the order of
+    a hash, and equal rows share theirs. Rows without an id have none.
+    """
+    doc_id = F.col(id_col).cast("bigint")
+    ids = docs.select(doc_id.alias("id")).where("id is not null")
+    if ids.count() == ids.distinct().count():
+        return docs.withColumn("text_key", doc_id), False
+    hashed = docs.withColumn("text_key", F.struct(doc_id.alias("id"), F.xxhash64(text_col).alias("hash")))
+    kinds = hashed.select("text_key.*").where("id is not null").distinct()
+    in_order = kinds.repartitionByRange("id", "hash").sortWithinPartitions("id", "hash")
+    keys = written(in_order.select(F.struct("id", "hash").alias("text_key"), F.monotonically_increasing_id().alias("number")), "passage-keys")
+    return hashed.join(keys, "text_key", "left").drop("text_key").withColumnRenamed("number", "text_key"), True
+
+
+def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+    """``docs`` with the passages cut that earlier documents hold; documents with nothing left go.
+
+    See ``remove_repeated_passages``. A character of which only some bytes were cut
+    is dropped. Every row keeps its other columns, and rows that repeat an id stay as many as they are.
+    """
+    keyed, repeats = with_text_key(docs, id_col, text_col)
+    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    found = _cut_passages(keyed.select("text_key", F.col(text_col).alias("text")), length).where("n_removed > 0")
+    found = found.select(F.col("doc_id").alias("text_key"), rest.alias("_rest"))
+    if repeats:
+        found = found.groupBy("text_key").agg(F.max("_rest").alias("_rest"))
+    return (keyed.join(found, "text_key", "left").where("_rest is null or trim(_rest) <> ''")
+            .withColumn(text_col, F.coalesce("_rest", text_col)).select(docs.columns))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              length: int = LENGTH) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` of every document.
@@ -214,14 +262,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A byte is removed if it lies in a string of ``length`` bytes that also
     starts in a document with a smaller id; ``n_spans`` counts the removed
     runs, and ``kept`` holds the other bytes. Strings are judged on the texts
-    as they came. Ids are whole numbers, one per document; rows that repeat an
-    id are one document and lose the same places. Null and empty texts have
+    as they came. Ids are whole numbers. Equal rows of one id are one document and lose the same
+    places; other texts of that id count as documents before or after it. Null and empty texts have
     no bytes, rows with a null id are kept whole, an empty table gives no
     rows, and other columns are left out.
     """
+    keyed, repeats = with_text_key(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")))
+    found = _cut_passages(keyed.select("text_key", "text"), length)
+    if not repeats:
+        return found
+    owners = keyed.where("text_key is not null").select("text_key", F.col("doc_id").alias("id")).distinct()
+    return (found.withColumnRenamed("doc_id", "text_key").join(owners, "text_key", "left")
+            .select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept"))
+
+
+def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
+    """``remove_repeated_passages`` of rows ``text_key, text`` with one text for each key."""
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.withColumnRenamed("text_key", "doc_id")
     total = table_bytes(docs, "text")
     shards, groups = max(1, total // SHARD_BYTES), max(1, total // GROUP_BYTES)
     common = common_grams(docs)
@@ -325,7 +384,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     # The texts are shuffled once, by group, for all three steps that read them.
-    part = F.coalesce(F.pmod("doc_id", F.lit(groups)), F.pmod(F.xxhash64("text"), F.lit(groups))).cast("int")
+    part = F.pmod(F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")), F.lit(groups)).cast("int")
     grouped = docs.withColumn("part", part).groupBy("part")
     shared = (grouped.applyInArrow(list_grams, "shard int, part int, grams binary")
               .groupBy("shard").applyInArrow(share_grams, "shard int, part int, grams binary"))

@@ -79,6 +79,26 @@ def test_repeated_passages(spark, monkeypatch):
         assert got[i].n_spans == len(re.findall(b"\1+", gone.tobytes()))
 
 
+def test_passages_of_repeated_ids(spark):
+    """Rows are cut by their own text, and none is lost or added."""
+    common, a, b = prose(1, 30), prose(2), prose(3)
+    rows = [(1, common), (5, a + common), (5, a + common), (5, a + common), (5, b), (5, None), (None, common), (7, common)]
+    docs = spark.createDataFrame([(i, v, None, None, 0, None, None) for i, v in rows], DOCS)
+    got = passages.without_repeated_passages(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == sorted(
+        [(1, common), *[(5, a)] * 3, (5, b), (5, ""), (0, common)])
+    found = passages.remove_repeated_passages(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (1, 0), (5, 0), (5, 0), *[(5, len(common))] * 3, (7, len(common))]
+
+
+def test_ids_with_a_common_step_fill_all_groups(spark):
+    ids = np.arange(-50, 5000) * 64
+    hashed = [r[0] for r in spark.createDataFrame([(int(i),) for i in ids], "id long").select(F.xxhash64("id")).collect()]
+    assert passages.hash_of_ids(ids).tolist() == hashed
+    assert np.bincount(np.array(hashed) % 64).min() > 40
+
+
 def test_fingerprints_match_the_definition():
     texts = [(v or "").encode() for v in ODD] + [prose(i).encode() for i in range(20)]
     for text, got in zip(texts, simhash.fingerprints_of(texts).tolist(), strict=True):
