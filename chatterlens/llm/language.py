@@ -1,8 +1,8 @@
 """Language identification by words, backing off to character n-grams.
 
 A known word is scored by its log frequency in each language. An unseen word is
-scored by the longest character n-gram at its end or beginning that is known,
-from five letters down to one. The tables are learned from documents with a language label.
+scored by its n-grams, of the greatest length of which any is known, from five letters down to
+one. The tables hold every word and n-gram of the documents they are learned from, which have a language label.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 # Documents that the tables are learned from; more hardly change them.
 TRAINING_DOCUMENTS = 10_000
-# Words and n-grams kept in the tables, the most frequent first.
-TABLE_WORDS = 100_000
-TABLE_GRAMS = 60_000
+# N-grams of a longer word are looked up in parts of so many letters.
+PART = 50_000
+# Scores of unseen words that a task keeps before it starts anew.
+REMEMBERED = 100_000
 UNKNOWN = "und"
 # So many known words are added to every text, as a word or two of its own say little.
 GIVEN_WORDS = 4
@@ -35,36 +37,41 @@ LOWEST = 0.005
 MARGIN = 0.8
 
 
-def word_edges(word: str) -> Iterator[str]:
-    """The word's last and first letters, from five down to one."""
-    for n in range(LONGEST_GRAM, 0, -1):
-        yield word[-n:] + " "
-        yield " " + word[:n]
+def grams_of(word: str, n: int) -> Iterator[str]:
+    """The n-grams of a word, its beginning and end marked by spaces; letters alone for ``n`` of 1."""
+    marked = word if n == 1 else f" {word} "
+    return (marked[i: i + n] for i in range(len(marked) - n + 1))
 
 
 class LanguageModel(dict):
-    """Log frequencies per language: ``rows[model[word]]``.
+    """Log frequencies per language: ``rows[model[word]]``, and ``rows[grams[gram]]``.
 
-    An unseen word takes the row of its longest known edge. The last row is
-    for words of which no letter is known; it favours no language. ``seen``
-    tells for each row in which languages the word itself was learned.
+    ``seen`` tells for each word in which languages it was learned.
     """
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray],
-                 seen: dict[str, set[str]]):
-        super().__init__({w: i for i, w in enumerate(words)})
-        self.languages = languages
-        self.grams = {g: len(words) + i for i, g in enumerate(grams)}
-        self.rows = np.stack([*words.values(), *grams.values(), np.zeros(len(languages), np.float32)])
-        self.seen = np.zeros(self.rows.shape, bool)
-        for word, row in self.items():
-            self.seen[row] = [lang in seen[word] for lang in languages]
-
-    def __missing__(self, word: str) -> int:
-        for edge in word_edges(word):
-            if (row := self.grams.get(edge)) is not None:
-                return row
-        return len(self.rows) - 1
+    def __init__(self, languages: list[str], words: dict[str, int], grams: dict[str, int], rows: np.ndarray, seen: np.ndarray):
+        super().__init__(words)
+        self.languages, self.grams, self.rows, self.seen = languages, grams, rows, seen
+        self.guessed: dict[str, np.ndarray] = {}
+
+    def guess(self, word: str) -> np.ndarray:
+        """The mean row of an unseen word's known n-grams, of the greatest length that has any."""
+        if (row := self.guessed.get(word)) is not None:
+            return row
+        row = np.zeros(len(self.languages))
+        for n in range(LONGEST_GRAM, 0, -1):
+            found, grams = 0, grams_of(word, n)
+            while part := list(islice(grams, PART)):
+                known = [r for r in map(self.grams.get, part) if r is not None]
+                row += self.rows[known].sum(axis=0)
+                found += len(known)
+            if found:
+                row /= found
+                break
+        if len(self.guessed) >= REMEMBERED:
+            self.guessed.clear()
+        self.guessed[word] = row
+        return row
 
     def predict(self, values: list[str]) -> tuple[list[str], list[float], list[float]]:
         """The likeliest language of each text, its share of the probability and the share of words known in it."""
@@ -79,7 +86,11 @@ class LanguageModel(dict):
             total, seen = np.zeros(len(self.languages)), np.zeros(len(self.languages))
             for at in range(0, len(words), 50_000):
                 part = words[at: at + 50_000]
-                rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+                rows = np.fromiter(map(self.get, part, repeat(-1)), np.int64, len(part))
+                unseen = np.flatnonzero(rows < 0)
+                if len(unseen):
+                    total += np.array([self.guess(part[i]) for i in unseen.tolist()]).sum(axis=0)
+                    rows = rows[rows >= 0]
                 total += self.rows[rows].sum(axis=0)
                 seen += self.seen[rows].sum(axis=0)
             share = np.exp(total - total.max())
@@ -91,66 +102,60 @@ class LanguageModel(dict):
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words (``size`` 0) and n-grams per language, counted within the task."""
     counts: dict[str, Counter] = {}
 
-    def out() -> pa.RecordBatch:
-        rows = [(lang, w, n) for lang, words in counts.items() for w, n in words.items()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64()))],
-            ["lang", "word", "n"])
+    def out() -> Iterator[pa.RecordBatch]:
+        for lang, words in counts.items():
+            found = [words] + [Counter() for _ in range(LONGEST_GRAM)]
+            for word, times in words.items():
+                for n in range(1, LONGEST_GRAM + 1):
+                    for gram in grams_of(word, n):
+                        found[n][gram] += times
+            for n, keys in enumerate(found):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(keys), pa.string()), pa.array([n] * len(keys), pa.int32()),
+                     pa.array(list(keys), pa.string()), pa.array(list(keys.values()), pa.int64())], ["lang", "size", "key", "n"])
 
     for batch in slices(batches):
         for value, lang in zip(texts(batch), batch.column("lang").to_pylist(), strict=True):
             counts.setdefault(lang, Counter()).update(WORD.findall(value.decode().lower()))
         if sum(map(len, counts.values())) > 300_000:
-            yield out()
+            yield from out()
             counts = {}
-    yield out()
+    yield from out()
 
 
-def _log_shares(rows, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies relative to the mean over languages, per key."""
-    place = {lang: i for i, lang in enumerate(languages)}
-    counts: dict[str, np.ndarray] = {}
-    for key, lang, n in rows:
-        counts.setdefault(key, np.zeros(len(languages)))[place[lang]] += n
-    totals = sum(counts.values(), np.ones(len(languages)))
-    # A key that a language never has still counts as half a sighting.
-    logs = {k: np.log((v + 0.5) / totals) for k, v in counts.items()}
-    return {k: (v - v.mean()).astype(np.float32) for k, v in logs.items()}
-
-
-def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, table_words: int = TABLE_WORDS,
-                    table_grams: int = TABLE_GRAMS) -> LanguageModel:
+def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn the tables from ``text`` and ``lang`` of rows that have both.
 
     At most about ``documents`` rows, drawn evenly by a hash of their text, are
-    used; the tables hold ``table_words`` words and ``table_grams`` n-grams, so
-    the model that every task receives has a fixed size. Without any labelled
+    used, which bounds the model that every task receives. Without any labelled
     row the model knows no language and answers ``und``.
     """
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
     share = min(1.0, documents / max(labelled.select("lang").count(), 1))
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    counts = (drawn.mapInArrow(_count_words, "lang string, word string, n bigint")
-              .groupBy("word", "lang").agg(F.sum("n").alias("n")))
-    words = (counts.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("by"))
-             .orderBy(F.desc("n"), "word").limit(table_words).collect())
-    languages = sorted({lang for r in words for lang, _ in r["by"]})
-    grams = [Counter() for _ in range(LONGEST_GRAM + 2)]
-    for r in words:
-        for edge in word_edges(r["word"]):
-            for lang, n in r["by"]:
-                grams[len(edge)][edge, lang] += n
-    totals: Counter = Counter()
-    for counts in grams:
-        for (edge, _), n in counts.items():
-            totals[edge] += n
-    top = {edge for edge, _ in totals.most_common(table_grams)}
-    by_size = [[(edge, lang, n) for (edge, lang), n in counts.items() if edge in top] for counts in grams]
-    return LanguageModel(languages, _log_shares(((r["word"], lang, n) for r in words for lang, n in r["by"]), languages),
-                         {k: v for rows in by_size for k, v in _log_shares(rows, languages).items()},
-                         {r["word"]: {lang for lang, _ in r["by"]} for r in words})
+    found = (drawn.mapInArrow(_count_words, "lang string, size int, key string, n bigint")
+             .groupBy("size", "key", "lang").agg(F.sum("n").alias("n")).toArrow())
+    languages = sorted(found["lang"].unique().to_pylist())
+    place = pa.compute.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
+    sizes, n = found["size"].to_numpy(), found["n"].to_numpy()
+    words, grams, rows, seen = {}, {}, [np.empty((0, len(languages)), np.float32)], np.empty((0, len(languages)), bool)
+    for size in range(LONGEST_GRAM + 1):
+        mine = np.flatnonzero(sizes == size)
+        coded = pa.chunked_array([found["key"].take(pa.array(mine)).combine_chunks()]).dictionary_encode().combine_chunks()
+        keys = coded.dictionary.to_pylist()
+        counts = np.zeros((len(keys), len(languages)), np.float32)
+        counts[coded.indices.to_numpy(), place[mine]] = n[mine]
+        table, start = grams if size else words, sum(map(len, rows))
+        table.update(zip(keys, range(start, start + len(keys)), strict=True))
+        if not size:
+            seen = counts > 0
+        # A key that a language never has still counts as half a sighting; what all languages share says nothing.
+        logs = np.log((counts + 0.5) / (counts.sum(axis=0) + 1))
+        rows.append((logs - logs.mean(axis=1, keepdims=True)).astype(np.float32) if len(languages) else counts)
+    return LanguageModel(languages, words, grams, np.concatenate(rows), seen)
 
 
 def in_known_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -159,9 +164,12 @@ def in_known_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     The likeliest language is wrong for a text in none of them, however sure
     the choice. Such a text has few words known in that language, so it must
     hold about as many as labelled documents that the model did not learn from.
-    Texts without letters are dropped as well.
+    Texts without letters are dropped as well. If no row has a language there is nothing
+    to judge by, and all rows stay.
     """
     labelled = docs.where("lang is not null and text is not null").select("text", "lang")
+    if labelled.isEmpty():
+        return docs
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     aside = place % HELD_OUT == 0
     model = learn_languages(labelled.where(~aside), documents)
@@ -194,9 +202,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, known_col: str | No
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, dict(model), model.grams, model.rows, model.seen))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = LanguageModel.__new__(LanguageModel)
-        tables.languages, words, tables.grams, tables.rows, tables.seen = shared.value
-        tables.update(words)
+        tables = LanguageModel(*shared.value)
         for batch in slices(batches):
             found = tables.predict([v.decode() for v in texts(batch)])[: len(added)]
             yield pa.RecordBatch.from_arrays(

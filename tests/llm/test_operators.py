@@ -184,6 +184,20 @@ def test_languages_of_held_out_documents(spark):
     assert language.predict_languages(docs, language.learn_languages(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_unseen_words_are_scored_by_all_their_letters(spark):
+    """Made-up languages that differ in the middle of their words only."""
+    rng = random.Random(6)
+    rows = [(0, " ".join(f"ba{''.join(rng.choices(middle, k=4))}ab" for _ in range(300)), lang) for middle, lang in (("klm", "xx"), ("rst", "yy"))]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(model) == len({w for _, text, _ in rows for w in text.split()})
+    for word, lang in (("bakkkkkkkab", "xx"), ("barrrrrrrab", "yy")):
+        assert word not in model and model.predict([word])[0] == [lang]
+        known = [g for g in language.grams_of(word, 5) if g in model.grams]
+        assert np.allclose(model.guess(word), model.rows[[model.grams[g] for g in known]].mean(axis=0))
+    untold = spark.createDataFrame([(0, "any text", None)], "doc_id long, text string, lang string")
+    assert language.in_known_languages(untold).count() == 1
+
+
 def test_texts_in_unlearned_languages_are_dropped(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
     italian = ("il governo ha deciso di aumentare le tasse sui carburanti e molte persone sono scese in piazza per protestare "
