@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from chatterlens.operators import archive
 from chatterlens.plans.common import SEARCH_LANG, SEARCH_TERM, TOP_K, table
 from chatterlens.session import new_work_dir
-from chatterlens.sources import text_index
+from chatterlens.sources import place_index, text_index
 from chatterlens.sources.streams import read_feed_stream
 from chatterlens.sources.tables import table_path
 from chatterlens.streaming.runner import finish
 
 
+# Places to look around: name, longitude, latitude and distance in km.
+PLACES = [("city", 13.0, 52.0, 500.0), ("pole", 25.0, 89.0, 3_500.0)]
+
+
 def archive_fields(spark: SparkSession, folder: str) -> DataFrame:
     return archive.archive_fields(table(spark, folder, "tweet_feed"))
 
@@ -30,3 +34,10 @@ def relevant_tweets(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "text-index")
     finish(text_index.index_archive(read_feed_stream(spark, table_path(folder, "tweet_feed")), root, interval=None))
     return text_index.most_relevant(spark, root, table(spark, folder, "tracked_keywords"), TOP_K)
+
+
+def nearby_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived tweets around a city and around the north pole, from an index of places."""
+    root = new_work_dir(spark, "place-index")
+    finish(place_index.index_places(read_feed_stream(spark, table_path(folder, "tweet_feed")), root, interval=None))
+    return place_index.near(spark, root, PLACES)

@@ -15,7 +15,7 @@ from chatterlens.operators.reduced import decode_tweets, encode_tweets as encode
 from chatterlens.plans.common import AS_OF, HASHTAG_KEY, SENTIMENT_KEY, TOP_K, TWEET_KEY, table
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.session import new_work_dir
-from chatterlens.sources import snapshots
+from chatterlens.sources import snapshots, tag_totals
 from chatterlens.sources.sinks import with_day, written_table
 
 
@@ -203,6 +203,19 @@ def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.trending(live_hashtags(spark, folder).select("hashtag", "date", "counts"), TOP_K)
 
 
+# Time ranges that the trending view compares: the whole span, a day and a half of odd minutes, and the last hour.
+RANGES = [("2026-05-04 00:00:00", "2026-05-05 12:00:00"), ("2026-05-04 07:17:00", "2026-05-05 03:42:00"),
+          ("2026-05-05 10:30:00", "2026-05-05 11:30:00")]
+
+
+def leading_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most used hashtags of several time ranges, from sums by hour."""
+    log, root = table(spark, folder, "hashtag_store"), new_work_dir(spark, "hashtag-totals")
+    last = log.agg(F.max("written_at").cast("bigint")).first()[0]
+    tag_totals.add_totals(log, root, dt.datetime.fromtimestamp((last or 0) + 1, UTC))
+    return tag_totals.leading(log, root, RANGES, TOP_K)
+
+
 def cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.cloud_terms(table(spark, folder, "hashtag_store"), table(spark, folder, "stop_words"))
 
