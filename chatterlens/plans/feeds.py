@@ -9,12 +9,17 @@ from chatterlens.functions import jsonfields as J
 from chatterlens.functions.dates import parse_created_at as parse_created_at_col
 from chatterlens.functions.rows import keep
 from chatterlens.functions.text import hashtags as tags_of
-from chatterlens.operators import hashtags, ingest, reports, sentiment
+from chatterlens.functions.text import trim_outer_space
+from chatterlens.operators import hashtags, ingest, phrases, reports, sentiment
 from chatterlens.operators.store import latest_write
 from chatterlens.plans.common import SENTIMENT_KEY, TOP_K, table
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.session import new_work_dir
+from chatterlens.sources import account_activity
 from chatterlens.sources.sinks import with_day, written_table
+from chatterlens.sources.streams import read_feed_stream
+from chatterlens.sources.tables import table_path
+from chatterlens.streaming.runner import finish
 
 POSITION = ["feed_partition", "feed_offset"]
 
@@ -97,6 +102,29 @@ def keyword_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.keyword_tags(latest_write(tweets, ["id"], arrival))
 
 
+def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hashtag in use as a further keyword: the tweets that contain it, and those of them that no tracked keyword finds.
+
+    Tweets of one text, whatever its case, are looked through once.
+    """
+    tweets = latest_write(ingest.parse_tweets(table(spark, folder, "tweet_feed")).select(
+        "id", "arrival_ts", *POSITION, F.lower("content").alias("text")), ["id"], ["arrival_ts", *POSITION])
+    texts = ingest.keyword_match(tweets.groupBy("text").agg(F.count(F.lit(1)).alias("tweets")), table(spark, folder, "tracked_keywords"))
+    texts = texts.select(F.monotonically_increasing_id().alias("text_id"), "text", "tweets",
+                         F.when(F.col("matched"), F.lit(0)).otherwise(F.col("tweets")).alias("added"))
+    texts = written_table(texts, new_work_dir(spark, "tweet-texts"), partition_by=None)
+    tags = texts.select(F.explode(tags_of(F.col("text"))).alias("tag"))
+    candidates = tags.select(trim_outer_space(F.ltrim("tag", F.lit("#"))).alias("phrase")).where("phrase <> ''").distinct()
+    return phrases.count_containing(texts, candidates, ["tweets", "added"]).withColumnRenamed("phrase", "keyword")
+
+
+def active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct accounts of every clock hour and of the day up to it, and new ones, from bitmaps by hour."""
+    root = new_work_dir(spark, "account-activity")
+    finish(account_activity.index_accounts(read_feed_stream(spark, table_path(folder, "tweet_feed")), root, interval=None))
+    return account_activity.hourly_accounts(spark, root)
+
+
 def keyword_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted raw posts per tracked keyword per clock hour of creation; a
     post with several keywords counts for each."""

@@ -34,16 +34,17 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_together(spark: SparkSession, tables: dict[str, DataFrame], root: str, batch_id: int, *,
-                   partition_by: str = "day") -> bool:
+                   partition_by: str | dict[str, str] = "day") -> bool:
     """Write batch ``batch_id`` of all ``tables`` under ``root`` and commit it once.
 
-    Each table is partitioned by its column ``partition_by``. A committed batch is skipped; returns whether it wrote.
+    Each table is partitioned by its column ``partition_by``, which may be named per table. A committed batch is skipped; returns whether it wrote.
     """
     if not records(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
         return False
     run = uuid.uuid4().hex
     for name, rows in tables.items():
-        rows.write.partitionBy(partition_by).parquet(f"{root}/{name}/batch_id={batch_id}/run={run}")
+        column = partition_by if isinstance(partition_by, str) else partition_by[name]
+        rows.write.partitionBy(column).parquet(f"{root}/{name}/batch_id={batch_id}/run={run}")
     _put(spark, f"{root}/{RECORDS}/{batch_id}-{run}.json", json.dumps({"batch_id": batch_id, "run": run}))
     return True
 
