@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from chatterlens.functions.text import longest, sentences
 from chatterlens.operators.sentiment import NEUTRAL, POSITION, score_sentences
 
-# Terms the model weighs at most, the most frequent first.
-FEATURES = 1 << 18
+# About as many labelled sentences are learned from at most. All their terms are kept.
+TRAINING_SENTENCES = 200_000
 
 
 def sentence_pipeline(max_iter: int = 100, reg: float = 3e-3, l1: float = 1.0) -> Pipeline:
@@ -37,7 +37,7 @@ def sentence_pipeline(max_iter: int = 100, reg: float = 3e-3, l1: float = 1.0) -
                        toLowercase=True),
         NGram(n=2, inputCol="_tokens", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_tokens, _pairs) AS _terms FROM __THIS__"),
-        CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=FEATURES),
+        CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=(1 << 31) - 1),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            maxIter=max_iter, regParam=reg, elasticNetParam=l1),
     ])
@@ -55,8 +55,11 @@ def split_by_record(sentences_df: DataFrame, holdout_pct: int = 20):
     return sentences_df.filter(bucket >= holdout_pct), sentences_df.filter(bucket < holdout_pct)
 
 
-def train(labelled: DataFrame, **kw) -> PipelineModel:
-    return sentence_pipeline(**kw).fit(labelled.select("sentence", "label"))
+def train(labelled: DataFrame, sentences: int = TRAINING_SENTENCES, **kw) -> PipelineModel:
+    """Learn from ``sentence, label``; of more than ``sentences`` rows an even sample of about that size."""
+    rows = labelled.select("sentence", "label")
+    count = rows.count()
+    return sentence_pipeline(**kw).fit(rows.sample(sentences / count, seed=7) if count > sentences else rows)
 
 
 def accuracy(model: PipelineModel, labelled: DataFrame) -> float:

@@ -4,12 +4,16 @@ The default scorer is a word-weight lexicon: the words of a sentence are
 summed, a word right after ``not``, ``no`` or ``never`` counts negated, and
 the sum maps to one of five classes (0 hostile .. 4 very positive). A tweet
 takes the class of its first longest sentence; a tweet without a sentence is
-neutral. The scorer is a parameter, so a trained model can replace it (see
-``chatterlens.operators.model``).
+neutral. Wherever a lexicon is taken, a model of your own can be passed instead
+(``own_scorer``); ``chatterlens.operators.model`` trains one with Spark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,9 @@ from chatterlens.session import checkpoint_root
 POSITION = ["feed_partition", "feed_offset"]
 NEUTRAL = 2
 
+# A function that loads a model; the model gives the class (0 to 4) of every sentence of a series.
+ModelLoader = Callable[[], Callable[[pd.Series], pd.Series]]
+
 
 def lexicon_constant(lexicon: DataFrame) -> Column:
     """The lexicon as one constant that ``lookup.find`` searches."""
@@ -60,26 +67,52 @@ def split_sentences(tweets: DataFrame) -> DataFrame:
             .withColumn("length", F.length("sentence").cast("int")))
 
 
-def score_sentences(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per sentence with its lexicon ``class``."""
-    sents = with_words(split_sentences(tweets).select(*POSITION, "pos", "sentence"), "sentence")
-    sents = with_sum(sents, lexicon)
+def own_scorer(load: ModelLoader) -> Callable[[Column], Column]:
+    """The class of a sentence column by a model of your own; a null sentence is neutral.
+
+    ``load`` runs on the executors, once per task, and the model gets whole Arrow batches of
+    sentences. An importable function under ``functools.cache`` loads once per Python worker.
+    A class other than 0 to 4 ends the job with an error.
+    """
+    def classes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = load()
+        for batch in batches:
+            known = batch.notna().to_numpy()
+            found = np.full(len(batch), NEUTRAL)
+            if known.any():
+                given = np.asarray(model(batch[known].reset_index(drop=True)))
+                if len(given) != known.sum() or not np.isin(given, range(len(SENTIMENT_CLASSES))).all():
+                    raise ValueError(f"a sentence model must give each sentence a class from 0 to {len(SENTIMENT_CLASSES) - 1}")
+                found[known] = given
+            yield pd.Series(found)
+
+    return F.pandas_udf(classes, "int")
+
+
+def score_sentences(tweets: DataFrame, scorer: DataFrame | ModelLoader) -> DataFrame:
+    """One row per sentence with its ``class`` by a lexicon or a model of your own."""
+    sents = split_sentences(tweets).select(*POSITION, "pos", "sentence")
+    if not isinstance(scorer, DataFrame):
+        return sents.withColumn("class", own_scorer(scorer)(F.col("sentence")))
+    sents = with_sum(with_words(sents, "sentence"), scorer)
     return sents.withColumn("class", class_of_sum(F.col("_sum"))).drop("_w", "_sum")
 
 
-def with_sentiment(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``score``, the class of each tweet's first longest sentence.
+def with_sentiment(tweets: DataFrame, scorer: DataFrame | ModelLoader) -> DataFrame:
+    """Add ``score``, the class of each tweet's first longest sentence, by a lexicon or a model of your own.
 
     Only the chosen sentence is scored, and the work stays a per-row
-    projection for a lexicon of any size: no join and no shuffle.
+    projection: no join and no shuffle. With a lexicon it needs no Python.
     """
-    chosen = with_words(tweets.withColumn("_s", longest(sentences(F.col("content")))), "_s")
-    chosen = with_sum(chosen, lexicon)
+    chosen = tweets.withColumn("_s", longest(sentences(F.col("content"))))
+    if not isinstance(scorer, DataFrame):
+        return chosen.withColumn("score", own_scorer(scorer)(F.col("_s"))).drop("_s")
+    chosen = with_sum(with_words(chosen, "_s"), scorer)
     score = F.when(F.col("_s").isNull(), F.lit(NEUTRAL)).otherwise(class_of_sum(F.col("_sum")))
     return chosen.withColumn("score", score.cast("int")).drop("_s", "_w", "_sum")
 
 
-def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame | ModelLoader) -> DataFrame:
     """``feed_partition, feed_offset, id, date, score`` per tweet."""
     return with_sentiment(tweets, lexicon).select(*POSITION, "id", "date", "score")
 
@@ -126,14 +159,14 @@ def fill_minutes(counts: DataFrame) -> DataFrame:
                                    for c in SENTIMENT_CLASSES])
 
 
-def sentiment_counts(tweets: DataFrame, lexicon: DataFrame, *, time_col: str = "date",
+def sentiment_counts(tweets: DataFrame, lexicon: DataFrame | ModelLoader, *, time_col: str = "date",
                      fill: bool = True) -> DataFrame:
     """Per-minute class counts of tweets; with ``fill``, empty minutes as zeros."""
     counts = class_counts(with_sentiment(tweets, lexicon), time_col)
     return fill_minutes(counts) if fill else counts
 
 
-def backfill(stored: DataFrame, tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+def backfill(stored: DataFrame, tweets: DataFrame, lexicon: DataFrame | ModelLoader) -> DataFrame:
     """Stored minute counts with the missing minutes counted again from ``tweets``.
 
     ``stored`` has one row per minute, empty ones included, so a minute without

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatterlens.functions.text import minute_window
 from chatterlens.operators import reduced
 from chatterlens.operators.hashtags import hashtag_counts
-from chatterlens.operators.sentiment import class_counts, with_sentiment
+from chatterlens.operators.sentiment import ModelLoader, class_counts, with_sentiment
 from chatterlens.operators.store import latest_write
 from chatterlens.schemas import SENTIMENT_CLASSES
 from chatterlens.sources.catalog import RESULT_TABLES, table_schema
@@ -73,7 +73,7 @@ def count_hashtags(feed: DataFrame, table: str, checkpoint: str, *,
     return with_trigger(writer, interval).start()
 
 
-def count_sentiments(feed: DataFrame, lexicon: DataFrame, table: str, checkpoint: str, *,
+def count_sentiments(feed: DataFrame, lexicon: DataFrame | ModelLoader, table: str, checkpoint: str, *,
                      interval: str | None = None) -> StreamingQuery:
     """Write each micro-batch's tweets per sentiment class and minute."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +84,7 @@ def count_sentiments(feed: DataFrame, lexicon: DataFrame, table: str, checkpoint
     return with_trigger(writer, interval).start()
 
 
-def digest_batch(batch: DataFrame, lexicon: DataFrame) -> dict[str, DataFrame]:
+def digest_batch(batch: DataFrame, lexicon: DataFrame | ModelLoader) -> dict[str, DataFrame]:
     """What a batch of decoded records (see ``reduced.decode``) adds to each table."""
     good = reduced.valid(batch).withColumn("written_at", F.col("arrival_ts"))
     rejected = reduced.rejected(batch).withColumn("written_at", F.col("arrival_ts"))
@@ -97,7 +97,7 @@ def digest_batch(batch: DataFrame, lexicon: DataFrame) -> dict[str, DataFrame]:
     return {"quarantine": with_day(rejected, "arrival_ts")} | {name: with_day(rows) for name, rows in tables.items()}
 
 
-def run_digest(feed: DataFrame, lexicon: DataFrame, root: str, *, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
+def run_digest(feed: DataFrame, lexicon: DataFrame | ModelLoader, root: str, *, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
     """Start the digest; its tables, commit records and checkpoint go under ``root``.
 
     It runs a micro-batch a minute; with ``interval=None`` it takes what is
