@@ -6,7 +6,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.session import checkpoint_root
+from chatterlens.llm.shared import written
+
+
+def with_lowest(links: DataFrame) -> DataFrame:
+    """Every row of ``links`` (u, v) with ``m``, the smallest ``v`` of its ``u``.
+
+    The minimums are a table of their own, not an aggregation within the join's
+    stage. Only so does adaptive execution split the rows of a hub over tasks.
+    """
+    low = written(links.groupBy("u").agg(F.min("v").alias("m")), "component-minimums")
+    return links.join(low, "u")
 
 
 def connected_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
@@ -14,24 +24,19 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
 
     ``component`` is the smallest id reachable over the links; ids that are
     their own component, linked or not, are left out. Alternates the large-star
-    and small-star steps until the links stay as they are. Minimums are taken
-    before the shuffle, and the joins are ones that adaptive execution splits,
-    so a hub with many links is spread over tasks. Every round is checkpointed.
+    and small-star steps until the links stay as they are. Every step is
+    written, so a lost executor repeats one step at most.
     """
-    checkpoint_root(links.sparkSession)
-    pairs = (links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
-             .where("u <> v").distinct().checkpoint())
+    pairs = written(links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+                    .where("u <> v").distinct(), "component-links")
     seen = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (both.join(low, "u").where("v > u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(low, "u").where("v <> m")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
-        pairs = small.checkpoint()
+        large = written(with_lowest(both).where("v > u")
+                        .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct(), "component-links")
+        # A node's smallest neighbour is linked with the others and with the node.
+        low = with_lowest(large).select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+        pairs = written(low.distinct(), "component-links")
         state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             return pairs.select(F.col("u").alias("id"), F.col("v").alias("component"))

@@ -149,12 +149,12 @@ def fit_quality(features: DataFrame, labels: DataFrame, documents: int = TRAININ
     """Fit on ``features`` of the documents that ``labels`` (doc_id, quality) covers.
 
     About ``documents`` labelled rows at most are used, drawn evenly by a hash
-    of their features, so what reaches the driver has a fixed size.
+    of their ids, so what reaches the driver has a fixed size whatever copies there are.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    rows = features.join(known, "doc_id").select("features", "quality")
+    rows = features.join(known, "doc_id").select("doc_id", "features", "quality")
     share = min(1.0, documents / max(rows.count(), 1))
-    drawn = rows.where(F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))).toArrow()
+    drawn = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))).drop("doc_id").toArrow()
     x = np.array(drawn.column("features").to_pylist(), np.float32).reshape(-1, len(FEATURES))
     order = np.lexsort(x.T)
     return AdditiveModel().fit(x[order], drawn.column("quality").to_numpy()[order].astype(float))

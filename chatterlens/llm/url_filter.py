@@ -66,7 +66,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     rule fits its host and all subdomains where the page's path starts with the
     rule's; the longest rule wins, and of rules listed twice a ``block`` wins.
     Pages that no rule fits have a null ``rule`` and are allowed. Existing columns of
-    these names are replaced, others kept, and repeated pages judged alike.
+    these names are replaced, others kept, and repeated pages judged alike. An empty table gives no rows.
     """
     rules = (rules.where("host is not null and path is not null")
              .groupBy(ascii_lower(F.col("host")).alias("rule_host"), F.col("path").alias("rule_path"))
@@ -91,7 +91,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
                 .where(F.get(words, _block(blocks)).bitwiseAND(_mask()) == _mask()))
     size = F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host"))
     judged = (possible.join(rules, ["rule_host", "rule_path"]).groupBy("host", "path")
-              .agg(F.max_by(F.struct(F.concat("rule_host", "rule_path").alias("rule"), "listed"), size).alias("best")))
-    return (pages.join(judged, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.listed", F.lit(DEFAULT_VERDICT))})
-            .drop("best"))
+              .agg(F.max_by(F.struct(F.concat("rule_host", "rule_path").alias("rule"), "listed"), size).alias("best"))
+              .select("host", "path", "best.rule", F.col("best.listed").alias("verdict")))
+    return pages.join(judged, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(DEFAULT_VERDICT)))
