@@ -115,6 +115,7 @@ def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
     texts = written_table(texts, new_work_dir(spark, "tweet-texts"), partition_by=None)
     tags = texts.select(F.explode(tags_of(F.col("text"))).alias("tag"))
     candidates = tags.select(trim_outer_space(F.ltrim("tag", F.lit("#"))).alias("phrase")).where("phrase <> ''").distinct()
+    candidates = written_table(candidates, new_work_dir(spark, "keyword-candidates"), partition_by=None)
     return phrases.count_containing(texts, candidates, ["tweets", "added"]).withColumnRenamed("phrase", "keyword")
 
 
