@@ -62,3 +62,22 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
             label = label[label]
     far = np.flatnonzero(label != np.arange(len(nodes)))
     return nodes[label[far]], nodes[far]
+
+
+def joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` once node ``a[i]`` is joined with node ``b[i]``, for every ``i``.
+
+    A node's label is the smallest node of its group; start with each node as
+    its own. A task that finds the pairs of a dense group in parts so keeps one
+    number a node.
+    """
+    label = label.copy()
+    while True:
+        x, y = label[a], label[b]
+        apart = x != y
+        if not apart.any():
+            return label
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label = label[label]

@@ -1,25 +1,35 @@
 """Near-duplicate vectors by cosine, with int8 tiles and exact rechecks.
 
-Vectors are dealt to cells around a few pivots and cells into tiles. Two tiles
-meet only if their cells are near enough to hold a close pair. A tile product
-runs on int8 values; each vector's own rounding error bounds how far off a
-product can be, and only pairs that may reach the threshold are computed again
-in double precision.
+Vectors are dealt to cells around a few pivots, and neighbouring cells share a
+tile. A vector is sent only to tiles with a cell that may hold a vector close
+to it. The number of tiles stays the same while they fit in memory, so a vector
+is not copied more often in a larger table. A tile product runs on int8 values;
+each vector's own rounding error bounds how far off a product can be, and only
+pairs that the bound leaves open are computed again in double precision.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from chatterlens.llm.components import connected_components, spanning_links
+from chatterlens.llm.components import connected_components, joined
 from chatterlens.llm.shared import written
 
 THRESHOLD = 0.95
-TILE = 2048
 PIVOTS = 64
+# A table is cut into about this many tiles, unless they would be smaller or larger than these bounds.
+TILES = 24
+TILE_ROWS = 2048
+TILE_BYTES = 16 << 20
+# Pairs that are held at a time.
+PAIRS = 1 << 20
 
 
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -29,28 +39,73 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole, scale[:, 0], np.linalg.norm(unit - whole * scale, axis=1)
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """All ``(i, j)`` with cosine of ``a[i]`` and ``b[j]`` at or above ``threshold``."""
-    rows, columns = [], []
+def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All ``(i, j)`` with cosine of ``a[i]`` and ``b[j]`` at or above ``threshold``, in parts."""
     length_a, length_b = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)
     whole_a, scale_a, lost_a = quantised(a / length_a[:, None])
     whole_b, scale_b, lost_b = quantised(b / length_b[:, None])
     # Products of int8 values stay exact as 32-bit floats for up to 1024 dimensions.
     kind = np.float32 if a.shape[1] <= 1024 else np.float64
-    for at in range(0, len(a), 256):
-        part = slice(at, at + 256)
-        product = (whole_a[part].astype(kind) @ whole_b.T.astype(kind)) * scale_a[part, None] * scale_b
+    whole_b = whole_b.T.astype(kind)
+    step = max(1, PAIRS // len(b))
+    for at in range(0, len(a), step):
+        part = slice(at, at + step)
+        product = (whole_a[part].astype(kind) @ whole_b) * scale_a[part, None] * scale_b
         # |u.v - u'.v'| <= |u - u'| |v| + |u'| |v - v'|, and |u'| <= 1 + |u - u'|.
         slack = lost_a[part, None] + (1 + lost_a[part, None]) * lost_b + 1e-6
         i, j = np.nonzero(product + slack >= threshold)
-        exact = np.einsum("ij,ij->i", a[part][i], b[j]) / (length_a[part][i] * length_b[j])
-        rows.append(at + i[exact >= threshold])
-        columns.append(j[exact >= threshold])
-    return np.concatenate(rows), np.concatenate(columns)
+        close = (product - slack)[i, j] >= threshold
+        unsure = np.flatnonzero(~close)
+        for first in range(0, len(unsure), PAIRS // 16):
+            k = unsure[first:first + PAIRS // 16]
+            x, y = at + i[k], j[k]
+            close[k] = np.einsum("ij,ij->i", a[x], b[y]) / (length_a[x] * length_b[y]) >= threshold
+        yield at + i[close], j[close]
+
+
+def by_size(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """Arrow batches cut into vectors of one length, each with its matrix of unit vectors."""
+    for batch in batches:
+        sizes = pa.compute.list_value_length(batch.column("v")).to_numpy(zero_copy_only=False)
+        for size in np.unique(sizes):
+            part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+            v = part.column("v").flatten().to_numpy().reshape(-1, size)
+            yield int(size), part, v / np.linalg.norm(v, axis=1, keepdims=True)
+
+
+def angles_to(pivots: np.ndarray | None, unit: np.ndarray) -> np.ndarray:
+    """Angles of unit vectors to the pivots; without pivots all lie at one place."""
+    return np.zeros((len(unit), 1)) if pivots is None else np.arccos(np.clip(unit @ pivots.T, -1, 1))
+
+
+def tile_plan(cells: list, pivots: np.ndarray | None, size: int, tile: int) -> dict[str, np.ndarray]:
+    """How the cells of vectors of one ``size`` share tiles.
+
+    By cell: ``radius`` (negative without vectors), the ``first`` tile and the
+    number of ``tiles``; ``covers`` marks the tiles of each cell. Cells follow each other by nearness; small ones share
+    a tile, and the vectors of a large one are spread over several.
+    """
+    total = sum(c["n"] for c in cells)
+    limit = min(max(tile, -(-total // TILES)), max(1, TILE_BYTES // (8 * size)))
+    count = 1 if pivots is None else len(pivots)
+    plan = {"radius": np.full(count, -1.0), "first": np.zeros(count, int), "tiles": np.ones(count, int)}
+    left = {c["cell"]: c for c in cells}
+    at, held, last = 0, 0, min(left)
+    while left:
+        cell = last if pivots is None else max(left, key=lambda c: pivots[c] @ pivots[last])
+        n = left[cell]["n"]
+        if held and held + n > limit:
+            at, held = at + 1, 0
+        plan["radius"][cell], plan["first"][cell], plan["tiles"][cell] = left.pop(cell)["radius"], at, -(-n // limit)
+        at, held, last = at + plan["tiles"][cell] - 1, held + n if n <= limit else limit, cell
+    number = np.arange(at + 1)
+    plan["covers"] = ((number >= plan["first"][:, None]) & (number < (plan["first"] + plan["tiles"])[:, None])
+                      & (plan["radius"][:, None] >= 0))
+    return plan
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           threshold: float = THRESHOLD, tile: int = TILE) -> DataFrame:
+                           threshold: float = THRESHOLD, tile: int = TILE_ROWS) -> DataFrame:
     """``(vec_id, n_links, component_id)`` of every vector.
 
     Vectors are linked if their cosine is at least ``threshold``; ``n_links``
@@ -73,55 +128,53 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         pivots[size] = found / np.linalg.norm(found, axis=1, keepdims=True)
 
     def place(batches):
-        for batch in batches:
-            cells, angles = [], []
-            for v in batch.column("v").to_pylist():
-                near = pivots[len(v)] @ np.array(v) / np.linalg.norm(v) if len(v) in pivots else np.zeros(1)
-                cells.append(int(near.argmax()))
-                angles.append(float(np.arccos(np.clip(near.max(), -1, 1))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.int32()), pa.array(angles, pa.float64())],
-                                             [*batch.schema.names, "cell", "angle"])
+        for size, part, unit in by_size(batches):
+            angles = angles_to(pivots.get(size), unit)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(angles.argmin(axis=1), pa.int32()), pa.array(angles.min(axis=1))],
+                                             [*part.schema.names, "cell", "angle"])
 
     placed = written(kinds.mapInArrow(place, "v array<double>, id bigint, n bigint, cell int, angle double")
                      .withColumn("size", F.size("v")), "vector-cells")
     cells = placed.groupBy("size", "cell").agg(F.max("angle").alias("radius"), F.count(F.lit(1)).alias("n")).collect()
+    plans = {size: tile_plan([c for c in cells if c["size"] == size], pivots.get(size), size, tile) for size in {c["size"] for c in cells}}
     reach = np.arccos(threshold) + 1e-6
-    meet = []  # tiles of one cell, and of cells that are near enough
-    for a in cells:
-        for b in cells:
-            if a["size"] != b["size"]:
-                continue
-            own = pivots.get(a["size"])
-            apart = np.arccos(np.clip(own[a["cell"]] @ own[b["cell"]], -1, 1)) if own is not None else 0
-            if a["cell"] == b["cell"] or apart <= a["radius"] + b["radius"] + reach:
-                meet.append((a["size"], a["cell"], b["cell"], -(-a["n"] // tile), -(-b["n"] // tile)))
-    spark = vectors.sparkSession
-    near = spark.createDataFrame(meet, "size int, cell int, other int, tiles int, others int")
-    hashed = F.xxhash64("id")
-    own_tile, other_tile = F.struct("cell", "tile"), F.struct(F.col("other").alias("cell"), F.col("o").alias("tile"))
-    dealt = (placed.join(F.broadcast(near), ["size", "cell"])
-             .withColumn("tile", F.pmod(hashed, F.col("tiles")).cast("int"))
-             .withColumn("o", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
-             .select("size", F.least(own_tile, other_tile).alias("low"), F.greatest(own_tile, other_tile).alias("high"),
-                     (own_tile <= other_tile).alias("is_low"), "id", "n", "v"))
+
+    def deal(batches):
+        for size, part, unit in by_size(batches):
+            plan, cell = plans[size], part.column("cell").to_numpy()
+            own = plan["first"][cell] + part.column("mixed").to_numpy() % plan["tiles"][cell]
+            # A close vector lies within the other cell's radius, and not much farther from this cell's pivot than from its own.
+            apart, angle = angles_to(pivots.get(size), unit), part.column("angle").to_numpy()
+            meets = (apart <= plan["radius"] + reach) & (apart <= angle[:, None] + 2 * reach)
+            others = [np.flatnonzero(row) for row in meets.astype(np.float32) @ plan["covers"].astype(np.float32)]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("size", "id", "n", "v")), pa.array(own, pa.int32()), pa.array(others, pa.list_(pa.int32()))],
+                ["size", "id", "n", "v", "own", "others"])
+
+    # Vectors travel in the precision that they came in.
+    kind = "array<float>" if vectors.schema[vector_col].dataType == T.ArrayType(T.FloatType()) else "array<double>"
+    mixed = placed.withColumn("mixed", F.pmod(F.xxhash64("id"), F.lit(1 << 30)))
+    dealt = (mixed.mapInArrow(deal, "size int, id bigint, n bigint, v array<double>, own int, others array<int>")
+             .select("size", "id", "n", F.col("v").cast(kind).alias("v"), "own", F.explode("others").alias("other"))
+             .select("size", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     (F.col("own") <= F.col("other")).alias("is_low"), "id", "n", "v"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, n = table["id"].to_numpy(), table["n"].to_numpy()
         low = table["is_low"].to_numpy(zero_copy_only=False)
-        v = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        v = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
         same = table["low"][0] == table["high"][0]
         a, b = np.flatnonzero(low), np.flatnonzero(low if same else ~low)
-        if not len(a) or not len(b):
-            return pa.table({k: pa.array([], pa.int64()) for k in ("a", "b", "links")})
-        i, j = close_pairs(v[a], v[b], threshold)
-        i, j = a[i], b[j]
-        i, j = i[ids[i] != ids[j]], j[ids[i] != ids[j]]
-        links = np.bincount(i, n[j], len(ids)) + (0 if same else np.bincount(j, n[i], len(ids)))
-        linked = np.flatnonzero(links)
-        x, y = spanning_links(ids[i], ids[j])
-        return pa.table({"a": np.concatenate([ids[linked], x]),
-                         "b": pa.array(np.concatenate([ids[linked], y])),
-                         "links": pa.array(np.concatenate([links[linked].astype(np.int64), np.zeros(len(x), np.int64)]))})
+        links, label = np.zeros(len(ids)), np.arange(len(ids))
+        for i, j in close_pairs(v[a], v[b], threshold) if len(a) and len(b) else ():
+            i, j = a[i], b[j]
+            i, j = i[ids[i] != ids[j]], j[ids[i] != ids[j]]
+            links += np.bincount(i, n[j], len(ids)) + (0 if same else np.bincount(j, n[i], len(ids)))
+            label = joined(label, i, j)
+        linked, far = np.flatnonzero(links), np.flatnonzero(label != np.arange(len(ids)))
+        return pa.table({"a": np.concatenate([ids[linked], ids[label[far]]]),
+                         "b": np.concatenate([ids[linked], ids[far]]),
+                         "links": np.concatenate([links[linked].astype(np.int64), np.zeros(len(far), np.int64)])})
 
     found = written(dealt.groupBy("size", "low", "high").applyInArrow(compare, "a bigint, b bigint, links bigint"),
                     "vector-links")

@@ -130,6 +130,38 @@ def test_close_fingerprints_are_linked(spark, tile):
     assert {v: got.get(v, v) for v in values.tolist()} == dict(zip(values.tolist(), label.tolist(), strict=True))
 
 
+def linked_by_hand(near):
+    """Links and smallest reachable row of every row of a matrix that marks close pairs."""
+    label = np.arange(len(near))
+    for _ in near:
+        label = np.where(near, label[None, :], len(near)).min(axis=1)
+    return {i: (int(near[i].sum()) - 1, int(label[i])) for i in range(len(near))}
+
+
+def test_dense_and_far_groups_of_vectors(spark):
+    """Tight clusters, one of them far larger than a tile, and chains of vectors that lie just within reach."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(12, 8))
+    rows = np.concatenate([*(c + rng.normal(scale=0.15, size=(30, 8)) for c in centres), centres[0] + rng.normal(scale=0.25, size=(300, 8))])
+    rows = rows.astype(np.float32).astype(float)
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = linked_by_hand(unit @ unit.T >= 0.95)
+    for tile in (16, 2048):
+        found = vectors.near_duplicate_vectors(data.withColumn("links", F.lit("x")).withColumn("n", F.lit(0)), tile=tile)
+        assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == want
+
+
+def test_copies_of_a_vector_do_not_grow_with_the_table():
+    """Without cells that rule each other out, a vector meets as many tiles in a table eight times as large."""
+    rng = np.random.default_rng(9)
+    pivots = rng.normal(size=(64, 64))
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    tiles = [vectors.tile_plan([{"cell": c, "n": n // 64, "radius": 1.5} for c in range(64)], pivots, 64, 2048)["covers"].shape[1]
+             for n in (50_000, 400_000)]
+    assert tiles[1] <= 1.5 * tiles[0]
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))
@@ -141,9 +173,7 @@ def test_vectors(spark):
     unit = np.array(rows, np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
-    for i in range(len(rows)):
-        assert got[i][0] == near[i].sum() - 1
-    assert got[41][1] == 41 or near[41].sum() > 1
+    assert {i: got[i] for i in range(len(rows))} == linked_by_hand(near)
     assert all(got[i] == (0, i) for i in range(100, 105)) and got[60] == got[61]
 
 
