@@ -45,11 +45,11 @@ def write_together(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     for name, rows in tables.items():
         column = partition_by if isinstance(partition_by, str) else partition_by[name]
         rows.write.partitionBy(column).parquet(f"{root}/{name}/batch_id={batch_id}/run={run}")
-    _put(spark, f"{root}/{RECORDS}/{batch_id}-{run}.json", json.dumps({"batch_id": batch_id, "run": run}))
+    put(spark, f"{root}/{RECORDS}/{batch_id}-{run}.json", json.dumps({"batch_id": batch_id, "run": run}))
     return True
 
 
-def _put(spark: SparkSession, path: str, text: str) -> None:
+def put(spark: SparkSession, path: str, text: str) -> None:
     at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     out = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(at, False)
     try:
