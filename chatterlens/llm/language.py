@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import islice, repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,8 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 # Documents that the tables are learned from; more hardly change them.
 TRAINING_DOCUMENTS = 10_000
-# N-grams of a longer word are looked up in parts of so many letters.
+# Words and n-grams are added up in parts of so many.
 PART = 50_000
-# Scores of unseen words that a task keeps before it starts anew.
-REMEMBERED = 100_000
 UNKNOWN = "und"
 # So many known words are added to every text, as a word or two of its own say little.
 GIVEN_WORDS = 4
@@ -52,26 +50,34 @@ class LanguageModel(dict):
     def __init__(self, languages: list[str], words: dict[str, int], grams: dict[str, int], rows: np.ndarray, seen: np.ndarray):
         super().__init__(words)
         self.languages, self.grams, self.rows, self.seen = languages, grams, rows, seen
-        self.guessed: dict[str, np.ndarray] = {}
 
-    def guess(self, word: str) -> np.ndarray:
-        """The mean row of an unseen word's known n-grams, of the greatest length that has any."""
-        if (row := self.guessed.get(word)) is not None:
-            return row
-        row = np.zeros(len(self.languages))
+    def known_grams(self, word: str) -> list[int]:
+        """The rows of a word's known n-grams, of the greatest length that has any."""
         for n in range(LONGEST_GRAM, 0, -1):
-            found, grams = 0, grams_of(word, n)
-            while part := list(islice(grams, PART)):
-                known = [r for r in map(self.grams.get, part) if r is not None]
-                row += self.rows[known].sum(axis=0)
-                found += len(known)
-            if found:
-                row /= found
-                break
-        if len(self.guessed) >= REMEMBERED:
-            self.guessed.clear()
-        self.guessed[word] = row
-        return row
+            if found := [row for row in map(self.grams.get, grams_of(word, n)) if row is not None]:
+                return found
+        return []
+
+    def guess(self, words: Iterable[str]) -> np.ndarray:
+        """The sum over unseen words of the mean row of each one's known n-grams."""
+        total, found, sizes = np.zeros(len(self.languages)), [], []
+
+        def add() -> None:
+            share = np.repeat(1 / np.array(sizes, float), sizes)
+            for at in range(0, len(found), PART):
+                total[:] += share[at: at + PART] @ self.rows[found[at: at + PART]]
+            found.clear()
+            sizes.clear()
+
+        for word in words:
+            if known := self.known_grams(word):
+                found += known
+                sizes.append(len(known))
+            if len(found) > PART:
+                add()
+        if found:
+            add()
+        return total
 
     def predict(self, values: list[str]) -> tuple[list[str], list[float], list[float]]:
         """The likeliest language of each text, its share of the probability and the share of words known in it."""
@@ -84,12 +90,12 @@ class LanguageModel(dict):
                 known.append(0.0)
                 continue
             total, seen = np.zeros(len(self.languages)), np.zeros(len(self.languages))
-            for at in range(0, len(words), 50_000):
-                part = words[at: at + 50_000]
+            for at in range(0, len(words), PART):
+                part = words[at: at + PART]
                 rows = np.fromiter(map(self.get, part, repeat(-1)), np.int64, len(part))
                 unseen = np.flatnonzero(rows < 0)
                 if len(unseen):
-                    total += np.array([self.guess(part[i]) for i in unseen.tolist()]).sum(axis=0)
+                    total += self.guess(part[i] for i in unseen.tolist())
                     rows = rows[rows >= 0]
                 total += self.rows[rows].sum(axis=0)
                 seen += self.seen[rows].sum(axis=0)
@@ -108,10 +114,13 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def out() -> Iterator[pa.RecordBatch]:
         for lang, words in counts.items():
             found = [words] + [Counter() for _ in range(LONGEST_GRAM)]
+            alike: dict[int, list[str]] = {}  # words by how often they stand in the texts
             for word, times in words.items():
-                for n in range(1, LONGEST_GRAM + 1):
-                    for gram in grams_of(word, n):
-                        found[n][gram] += times
+                alike.setdefault(times, []).append(word)
+            for n in range(1, LONGEST_GRAM + 1):
+                for times, group in alike.items():
+                    for gram, held in Counter(chain.from_iterable(map(grams_of, group, repeat(n)))).items():
+                        found[n][gram] += held * times
             for n, keys in enumerate(found):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(keys), pa.string()), pa.array([n] * len(keys), pa.int32()),
