@@ -229,6 +229,26 @@ def test_unseen_words_are_scored_by_all_their_letters(spark):
     assert language.in_known_languages(untold).count() == 1
 
 
+def test_languages_are_learned_from_every_labelled_document(spark):
+    """One text teaches a made-up language beside 30,000 texts in another."""
+    texts = spark.range(200).select(F.format_string("zuru zopi zimo zeka %s", F.translate(F.col("id").cast("string"), "0123456789", "zyxwvutsrq")).alias("text"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    rare = texts.where((place > 500_000) & (place % language.HELD_OUT != 0)).limit(1).first().text
+    common = spark.range(30_000).select("id", F.format_string("kala mena kilo %s", F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"), F.lit("xx").alias("lang"))
+    docs = common.union(spark.createDataFrame([(-1, rare, "yy"), (-2, " ".join([rare] * 9), None), (-3, "wobble " * 40, None)], "id long, text string, lang string"))
+    assert sorted(r.id for r in language.in_known_languages(docs).where("id < 0").collect()) == [-2, -1]
+
+
+def test_parts_of_the_model_judge_like_all_of_it(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    learned = docs.where("doc_id % 9 = 0")
+    counts = written(language.count_words(learned.where("text is not null and lang is not null").select("text", "lang")), "counts")
+    want = language.predict_languages(docs, language.learn_languages(learned), "known").orderBy("doc_id").collect()
+    got = language.predict_by_counts(docs, counts, "known", together=100_000).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text, r.lang_pred, r.known) for r in got] == [(r.doc_id, r.text, r.lang_pred, r.known) for r in want]
+    assert np.allclose([r.score for r in got], [r.score for r in want])
+
+
 def test_texts_in_unlearned_languages_are_dropped(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
     italian = ("il governo ha deciso di aumentare le tasse sui carburanti e molte persone sono scese in piazza per protestare "
