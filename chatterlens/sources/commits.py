@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,23 +29,28 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     A record that was cut off counts as none. Should two runs have committed one batch, the first by name counts.
     """
     if not path_exists(spark, f"{root}/{RECORDS}"):
-        return spark.createDataFrame([], "batch_id bigint, run string")
+        return spark.range(0).select(F.col("id").alias("batch_id"), F.lit("").alias("run"))
     found = spark.read.schema("batch_id bigint, run string").json(f"{root}/{RECORDS}").where("run is not null")
     return found.groupBy("batch_id").agg(F.min("run").alias("run"))
 
 
-def write_together(spark: SparkSession, tables: dict[str, DataFrame], root: str, batch_id: int, *,
+def write_together(spark: SparkSession, tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], root: str, batch_id: int, *,
                    partition_by: str | dict[str, str] = "day") -> bool:
     """Write batch ``batch_id`` of all ``tables`` under ``root`` and commit it once.
 
-    Each table is partitioned by its column ``partition_by``, which may be named per table. A committed batch is skipped; returns whether it wrote.
+    Each table is partitioned by its column ``partition_by``, which may be named per table. A table may be
+    given as a function of those written before it, which it gets read back. A committed batch is skipped; returns whether it wrote.
     """
     if not records(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
         return False
     run = uuid.uuid4().hex
+    done: dict[str, DataFrame] = {}
     for name, rows in tables.items():
+        rows = rows if isinstance(rows, DataFrame) else rows(done)
         column = partition_by if isinstance(partition_by, str) else partition_by[name]
-        rows.write.partitionBy(column).parquet(f"{root}/{name}/batch_id={batch_id}/run={run}")
+        folder = f"{root}/{name}/batch_id={batch_id}/run={run}"
+        rows.write.partitionBy(column).parquet(folder)
+        done[name] = spark.read.schema(rows.schema).parquet(folder)
     put(spark, f"{root}/{RECORDS}/{batch_id}-{run}.json", json.dumps({"batch_id": batch_id, "run": run}))
     return True
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.functions import jsonfields as J
+from chatterlens.functions.rows import keep
 from chatterlens.functions.text import ranking_tokens, search_tokens
 from chatterlens.operators.archive import POSITION, entity_tag_texts, objects
 from chatterlens.operators.ingest import tracked_keywords
@@ -19,55 +20,71 @@ from chatterlens.sources.commits import read_committed, write_together
 from chatterlens.streaming.runner import BATCH_INTERVAL, with_trigger
 
 BUCKETS = 64
+# Beside the buckets of terms, the lengths of all texts.
+LENGTHS = -1
 POSTING = (
-    "field STRING, term STRING, feed_partition BIGINT, feed_offset BIGINT, uses BIGINT, tokens INT, id_str STRING, lang STRING, "
+    "term STRING, uses INT, anywhere BOOLEAN, feed_partition BIGINT, feed_offset BIGINT, tokens INT, id_str STRING, lang STRING, "
     "batch_id BIGINT, run STRING, bucket INT")
 TOTAL = "records BIGINT, tokens BIGINT, batch_id BIGINT, run STRING, bucket INT"
-# Terms of the text, counted for ranking, and distinct terms of all text fields, for exact search.
-RANKED, ANYWHERE = "text", "any"
 # Weights of the ranking (BM25): how soon further uses of a term count less, and how much long texts do.
 SATURATION = 1.2
 BY_LENGTH = 0.75
 
 
 def bucket_of(term: Column) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("int")
+    return F.when(term.isNotNull(), F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("int"))
+
+
+def term_uses(words: Column) -> Column:
+    """Each distinct one of some sorted words with how often it stands there: ``term, uses``."""
+    starts = F.array_compact(F.transform(words, lambda w, i: F.when((i == 0) | (w != F.get(words, i - 1)), i)))
+    # The outer lambda binds the starts, so that they are found once.
+    uses = F.transform(F.array(starts), lambda at: F.transform(at, lambda i, k: F.struct(
+        F.get(words, i).alias("term"), (F.coalesce(F.get(at, k + 1), F.size(words)) - i).alias("uses"))))
+    return F.get(uses, F.lit(0))
 
 
 def postings(feed: DataFrame) -> DataFrame:
-    """One row per record, field and term, with its ``uses`` and the number of ``tokens`` of the text."""
+    """One row per record and term: its ``uses`` in the text, the number of ``tokens`` of the text, and whether exact search finds it ``anywhere``.
+
+    A row without a term gives the length of each text that has tokens. All rows of a record come from the record alone, so nothing is grouped.
+    """
     v = F.col("_v")
     text = J.string_or_null(J.field(v, "$.text"))
     others = [J.string_or_null(J.field(v, p)) for p in ("$.user.description", "$.retweeted_status.text")]
     fields = objects(feed).select(
         *POSITION, J.string_or_null(J.field(v, "$.id_str")).alias("id_str"), J.string_or_null(J.field(v, "$.lang")).alias("lang"),
-        text.alias("text"), F.concat(F.array(text, *others), F.coalesce(entity_tag_texts(v), F.array())).alias("texts"))
+        text.alias("text"), F.concat_ws("\n", text, *others, entity_tag_texts(v)).alias("texts"))
     none = F.array().cast("array<string>")
-    terms = fields.select(
-        *POSITION, "id_str", "lang", F.coalesce(ranking_tokens(F.col("text")), none).alias("ranked"),
-        F.array_distinct(F.flatten(F.transform("texts", lambda t: F.coalesce(search_tokens(t), none)))).alias("anywhere"))
+    ranked = F.sort_array(F.coalesce(ranking_tokens(F.col("text")), none)).alias("ranked")
+    anywhere = F.array_distinct(search_tokens(F.col("texts"))).alias("anywhere")
+    record = [F.col(c) for c in (*POSITION, "id_str", "lang")]
+    words = keep(fields, F.col("texts") != "", [*record, ranked, anywhere])
+    words = keep(words, F.size("ranked") + F.size("anywhere") > 0, [
+        *record, F.col("ranked"), F.array_except("ranked", "anywhere").alias("only_ranked"), F.array_except("anywhere", "ranked").alias("others")])
 
-    def named(field: str, column: str) -> Column:
-        return F.transform(column, lambda t: F.struct(F.lit(field).alias("field"), t.alias("term")))
+    def posting(term: Column, uses: Column, found: Column) -> Column:
+        return F.struct(term.alias("term"), uses.cast("int").alias("uses"), found.alias("anywhere"))
 
-    rows = terms.select(*POSITION, "id_str", "lang", F.size("ranked").alias("tokens"),
-                        F.inline(F.concat(named(RANKED, "ranked"), named(ANYWHERE, "anywhere"))))
-    return rows.groupBy("field", "term", *POSITION, "tokens", "id_str", "lang").agg(F.count(F.lit(1)).alias("uses"))
+    length = F.when(F.size("ranked") > 0, F.array(posting(F.lit(None).cast("string"), F.lit(0), F.lit(False))))
+    return words.select(F.inline(F.concat(
+        F.transform(term_uses(F.col("ranked")), lambda t: posting(t["term"], t["uses"], ~F.array_contains("only_ranked", t["term"]))),
+        F.transform("others", lambda t: posting(t, F.lit(0), F.lit(True))),
+        F.coalesce(length, F.array().cast("array<struct<term:string,uses:int,anywhere:boolean>>")))),
+        *record, F.size("ranked").alias("tokens"))
 
 
 def index_archive(feed: DataFrame, root: str, *, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
     """Start adding the records of a feed to the index under ``root``; with ``interval=None`` add what is there and stop."""
+    def totals(done: dict[str, DataFrame]) -> DataFrame:
+        return done["postings"].where(F.col("bucket") == LENGTHS).agg(
+            F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).withColumn("bucket", F.lit(0))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # A very common term is spread over several files.
-        found = postings(batch).withColumn("bucket", bucket_of(F.col("term")))
-        found = found.hint("rebalance", "bucket").sortWithinPartitions("bucket", "field", "term").persist()
-        try:
-            texts = found.where(F.col("field") == RANKED).select(*POSITION, "tokens").distinct()
-            total = texts.agg(F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"))
-            write_together(batch.sparkSession, {"postings": found, "totals": total.withColumn("bucket", F.lit(0))}, root, batch_id,
-                           partition_by="bucket")
-        finally:
-            found.unpersist()
+        found = postings(batch).withColumn("bucket", F.coalesce(bucket_of(F.col("term")), F.lit(LENGTHS)))
+        found = found.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
+        write_together(batch.sparkSession, {"postings": found, "totals": totals}, root, batch_id, partition_by="bucket")
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
     return with_trigger(writer, interval).start()
@@ -77,7 +94,7 @@ def search_index(spark: SparkSession, root: str, term: str, lang: str | None = N
     """``archive.search_archive`` from the index: records with ``term`` in a text field and, if given, of that ``lang``."""
     term = term.lower()
     found = read_committed(spark, root, "postings", POSTING).where(
-        (F.col("bucket") == bucket_of(F.lit(term))) & (F.col("field") == ANYWHERE) & (F.col("term") == term))
+        (F.col("bucket") == bucket_of(F.lit(term))) & F.col("anywhere") & (F.col("term") == term))
     if lang is not None:
         found = found.where(F.col("lang") == lang)
     return found.select(*POSITION, "id_str")
@@ -91,7 +108,7 @@ def most_relevant(spark: SparkSession, root: str, keywords: DataFrame, count: in
     """
     asked = tracked_keywords(keywords).select("keyword", F.explode(F.array_distinct(ranking_tokens(F.col("keyword")))).alias("term"))
     buckets = [r[0] for r in asked.select(bucket_of(F.col("term"))).distinct().collect()]
-    held = (read_committed(spark, root, "postings", POSTING).where(F.col("bucket").isin(buckets) & (F.col("field") == RANKED))
+    held = (read_committed(spark, root, "postings", POSTING).where(F.col("bucket").isin(buckets) & (F.col("uses") > 0))
             .join(asked.select("term").distinct(), "term", "left_semi"))
     totals = read_committed(spark, root, "totals", TOTAL).agg(F.sum("records").alias("n"), F.sum("tokens").alias("tokens"))
     records, tokens = totals.select("n").scalar(), totals.select("tokens").scalar()

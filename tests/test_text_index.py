@@ -48,3 +48,14 @@ def test_extended_index_ranks_like_one_built_at_once(spark, index, scratch):
     keywords = read_table(spark, data_dir("sf0.01"), "tracked_keywords")
     both = [sorted(map(tuple, text_index.most_relevant(spark, r, keywords).collect())) for r in (root, f"{scratch}/index")]
     assert both[0] == both[1] and both[0]
+
+
+def test_postings_are_made_record_by_record(spark):
+    """The text is made up for the test."""
+    value = '{"id_str": "7", "text": "Tea, tea and ²", "lang": "en", "user": {"description": "TEA house"}}'
+    feed = spark.createDataFrame([(1, 2, value), (1, 3, '{"text": "..."}'), (1, 4, "[]")], "feed_partition long, feed_offset long, value string")
+    found = text_index.postings(feed)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.term, r.uses, r.anywhere, r.feed_offset, r.tokens, r.id_str, r.lang) for r in found.collect()}
+    assert got == {(t, uses, anywhere, 2, 3, "7", "en") for t, uses, anywhere in (
+        ("tea", 2, True), ("and", 1, True), ("²", 0, True), ("house", 0, True), (None, 0, False))}
