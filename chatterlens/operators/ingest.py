@@ -98,6 +98,11 @@ def validate(feed: DataFrame) -> DataFrame:
     )
 
 
+def compact_records(checked: DataFrame) -> DataFrame:
+    """Rows of ``validate`` to hold in memory: only rejected ones keep their raw text, many times the size of the reduced fields."""
+    return checked.drop("text").withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def parse_tweets(feed: DataFrame) -> DataFrame:
     """Accepted records reduced to ``id, date, user, content``, keyed by position."""
     return accepted(validate(feed))

@@ -55,7 +55,7 @@ def run_ingest(feed: DataFrame, keywords: DataFrame | None, out: str, quarantine
     Rejected records keep their position, raw text and reason.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = ingest.validate(batch).persist()
+        checked = ingest.compact_records(ingest.validate(batch)).persist()
         try:
             write_batch(ingest.rejected(checked), quarantine, batch_id, day_of="arrival_ts")
             accepted = ingest.accepted(checked)
