@@ -221,3 +221,12 @@ def test_digest_stopped_between_tables_loses_and_repeats_nothing(spark, scratch,
     want = want.select("date", "tweets", F.col("tweets").alias("activity"), F.coalesce("tag_uses", F.lit(0)), "scored")
     got = digest.digest_overview(digest.read_digest(spark, root)).select(cols)
     assert rows([tuple(r) for r in got.collect()], cols) == rows([tuple(r) for r in want.collect()], cols)
+
+
+def test_accepted_records_are_held_without_their_raw_text(spark):
+    checked = ingest.validate(read_table(spark, data_dir("sf0.01"), "tweet_feed"))
+    held = ingest.compact_records(checked)
+    assert "text" not in held.columns and held.where("reason is null and value is not null").isEmpty()
+    assert not held.where("reason is null").isEmpty()
+    for part in (ingest.accepted, ingest.rejected):
+        assert sorted(map(tuple, part(held).collect()), key=repr) == sorted(map(tuple, part(checked).collect()), key=repr)
