@@ -228,12 +228,19 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
 
 def _words_of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each part's texts, found within the task."""
+    found: dict[int, set] = {}
+
+    def out() -> Iterator[pa.RecordBatch]:
+        for part, words in found.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part] * len(words), pa.int64()), pa.array(list(words), pa.string())], ["part", "key"])
+        found.clear()
+
     for batch in slices(batches):
-        found: dict[int, set] = {}
         for value, part in zip(texts(batch), batch.column("part").to_pylist(), strict=True):
             found.setdefault(part, set()).update(WORD.findall(value.decode().lower()))
-        for part, words in found.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part] * len(words), pa.int64()), pa.array(list(words), pa.string())], ["part", "key"])
+        if sum(map(len, found.values())) > 1_000_000:
+            yield from out()
+    yield from out()
 
 
 def _grams_of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
