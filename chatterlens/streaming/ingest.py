@@ -8,6 +8,10 @@ writers replace a whole per-batch folder, so replays change nothing.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatterlens.operators import ingest
 from chatterlens.operators.archive import archive_rows
 from chatterlens.operators.reduced import wire_json
-from chatterlens.sources.sinks import batch_committed, write_batch
+from chatterlens.sources.sinks import batch_committed, write_batch, written_table
 from chatterlens.streaming.runner import with_trigger
 
 POSITION = ["feed_partition", "feed_offset"]
@@ -41,6 +45,20 @@ def archive_raw(feed: DataFrame, out: str, checkpoint: str, *, interval: str | N
     return with_trigger(writer, interval).start()
 
 
+@contextmanager
+def held(df: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The rows of ``df``, stored in the new folder ``path`` as long as they are used.
+
+    Tasks read stored rows in splits of bounded size; a cached partition would be read whole, however large.
+    """
+    stored = written_table(df, path, partition_by=None)
+    try:
+        yield stored
+    finally:
+        at = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        at.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def run_ingest(feed: DataFrame, keywords: DataFrame | None, out: str, quarantine: str,
                checkpoint: str, *, interval: str | None = None,
                kafka_options: dict | None = None) -> StreamingQuery:
@@ -55,8 +73,7 @@ def run_ingest(feed: DataFrame, keywords: DataFrame | None, out: str, quarantine
     Rejected records keep their position, raw text and reason.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = ingest.compact_records(ingest.validate(batch)).persist()
-        try:
+        with held(ingest.compact_records(ingest.validate(batch)), f"{out}/_checked-{batch_id}-{uuid.uuid4().hex}") as checked:
             write_batch(ingest.rejected(checked), quarantine, batch_id, day_of="arrival_ts")
             accepted = ingest.accepted(checked)
             if keywords is not None:
@@ -73,8 +90,6 @@ def run_ingest(feed: DataFrame, keywords: DataFrame | None, out: str, quarantine
                 topic_rows = records.withColumn("arrival_ts", F.current_timestamp())
                 write_batch(topic_rows.select(*POSITION, "arrival_ts", "value"), out, batch_id,
                             day_of=None, stamp=False)
-        finally:
-            checked.unpersist()
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()

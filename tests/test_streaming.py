@@ -172,6 +172,23 @@ def test_archive_keeps_typed_fields(spark, scratch):
     assert others.filter(F.coalesce(*[F.col(c).cast("string") for c in fields[2:]]).isNotNull()).count() == 0
 
 
+def test_checked_records_are_stored_while_a_batch_is_written(spark, scratch, monkeypatch):
+    """Cached ones would be read back whole by one task, however large a file's split is."""
+    src, files, topic = landing(spark, scratch, "tweet_feed")
+    deliver(files, topic, PARTS)
+    out, write, seen = os.path.join(scratch, "published"), ingest_job.write_batch, []
+
+    def watched(batch, *args, **kwargs):
+        result = write(batch, *args, **kwargs)
+        seen.append((len(batch.inputFiles()) > 0, len(glob.glob(f"{out}/_checked-*"))))
+        return result
+
+    monkeypatch.setattr(ingest_job, "write_batch", watched)
+    finish(ingest_job.run_ingest(stream(spark, topic), None, out, os.path.join(scratch, "quarantine"), os.path.join(scratch, "ck")))
+    assert seen == [(True, 1)] * len(seen) and len(seen) >= 2
+    assert not glob.glob(f"{out}/_checked-*") and spark.read.parquet(out).count() == ingest.parse_tweets(src).count()
+
+
 def test_published_folder_feeds_the_digest(spark, scratch):
     """Raw feed -> ingest -> published folder read as the reduced topic -> digest."""
     src, files, topic = landing(spark, scratch, "tweet_feed")
