@@ -38,6 +38,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark send rows to Python in batches of about a slice, as 10,000 long texts at once fill a task's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def table_bytes(df: DataFrame, column: str) -> int:
     """Total bytes of a string column, to size the work that follows."""
     return df.agg(F.coalesce(F.sum(F.octet_length(column)), F.lit(0))).first()[0]

@@ -249,6 +249,18 @@ def test_parts_of_the_model_judge_like_all_of_it(spark):
     assert np.allclose([r.score for r in got], [r.score for r in want])
 
 
+def test_each_word_is_scored_once_by_a_part_of_the_model(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").where("text is not null and lang is not null").select("text", "lang")
+    learned = docs.where(F.xxhash64("text") % 2 == 0)
+    scores, languages = language.score_words(docs, written(language.count_words(learned), "counts"), together=500)
+    model, got = language.learn_languages(learned), scores.collect()
+    words = {w for r in docs.collect() for w in language.WORD.findall(r.text.lower())}
+    assert languages == model.languages and len(got) == len(words) and {r.key for r in got} == words > set(model)
+    for r in got:
+        assert np.allclose(r.scores, model.rows[model[r.key]] if r.key in model else model.guess(r.key), atol=1e-5)
+        assert r.seen == (model.seen[model[r.key]].tolist() if r.key in model else [False] * len(languages))
+
+
 def test_texts_in_unlearned_languages_are_dropped(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
     italian = ("il governo ha deciso di aumentare le tasse sui carburanti e molte persone sono scese in piazza per protestare "
