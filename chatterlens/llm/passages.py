@@ -19,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatterlens.llm.shared import slices, table_bytes, texts, written
 from chatterlens.llm.suffix_array import common_prefixes, suffix_array
@@ -245,14 +246,14 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     See ``remove_repeated_passages``. A character of which only some bytes were cut
     is dropped. Every row keeps its other columns, and rows that repeat an id stay as many as they are.
     """
-    keyed, repeats = with_text_key(docs, id_col, text_col)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    found = _cut_passages(keyed.select("text_key", F.col(text_col).alias("text")), length).where("n_removed > 0")
-    found = found.select(F.col("doc_id").alias("text_key"), rest.alias("_rest"))
-    if repeats:
-        found = found.groupBy("text_key").agg(F.max("_rest").alias("_rest"))
-    return (keyed.join(found, "text_key", "left").where("_rest is null or trim(_rest) <> ''")
-            .withColumn(text_col, F.coalesce("_rest", text_col)).select(docs.columns))
+    # The other columns travel with the texts, as a join would shuffle every text again.
+    others = F.struct(*(c for c in docs.columns if c != text_col)).alias("others")
+    keyed, _ = with_text_key(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), others))
+    found = _cut_passages(keyed.select("text_key", "text", "others"), length)
+    kept = F.col("kept").cast("string")
+    rest = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))
+    found = found.select("others", "n_removed", F.when(F.col("n_removed") > 0, rest).otherwise(kept).alias("rest"))
+    return found.where("n_removed = 0 or trim(rest) <> ''").select("others.*", F.col("rest").alias(text_col)).select(docs.columns)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -268,7 +269,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows, and other columns are left out.
     """
     keyed, repeats = with_text_key(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")))
-    found = _cut_passages(keyed.select("text_key", "text"), length)
+    found = _cut_passages(keyed.select("text_key", "text"), length).withColumn("kept", F.coalesce("kept", F.lit(b"")))
     if not repeats:
         return found
     owners = keyed.where("text_key is not null").select("text_key", F.col("doc_id").alias("id")).distinct()
@@ -277,7 +278,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
-    """``remove_repeated_passages`` of rows ``text_key, text`` with one text for each key."""
+    """``remove_repeated_passages`` of rows ``text_key, text`` with one text for each key.
+
+    Every row keeps its further columns, and ``kept`` is null where the text is.
+    """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     docs = docs.withColumnRenamed("text_key", "doc_id")
@@ -288,6 +292,7 @@ def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
     def segments_of(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """Segments of a group of documents, slice by slice, each with its shard and short gram."""
         segmenter = Segmenter(length, common)
+        table = table.select(["doc_id", "text"])
         for batch in slices(table.filter(table["doc_id"].is_valid()).to_batches(), limit=DEALT_BYTES):
             data, doc, start, strings, gram, content, at = segmenter.cut(texts(batch))
             owner = batch.column("doc_id").to_numpy()[doc]
@@ -367,10 +372,9 @@ def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
         found = found[np.argsort(found["doc"], kind="stable")]
         rows = []
         for key, value in zip(texts_of["doc_id"].to_pylist(), texts_of["text"].cast(pa.large_binary()).to_pylist(), strict=True):
-            value = value or b""
             left, right = np.searchsorted(found["doc"], [key, key + 1]) if key is not None else (0, 0)
             if left == right:
-                rows.append((key, len(value), 0, 0, value))
+                rows.append((key, len(value or b""), 0, 0, value))
                 continue
             mine = found[left:right]
             depth = np.zeros(len(value) + 1, np.int32)
@@ -380,9 +384,11 @@ def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
             rows.append((key, len(value), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()),
                          np.frombuffer(value, np.uint8)[~gone].tobytes()))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        return pa.Table.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        return pa.Table.from_arrays([*(pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)), *(texts_of[f.name] for f in further)],
+                                    schema_of_cut.names)
 
+    further = [f for f in docs.schema.fields if f.name not in ("doc_id", "text")]
+    schema_of_cut = StructType([*StructType.fromDDL("doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").fields, *further])
     # The texts are shuffled once, by group, for all three steps that read them.
     part = F.pmod(F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")), F.lit(groups)).cast("int")
     grouped = docs.withColumn("part", part).groupBy("part")
@@ -391,5 +397,4 @@ def _cut_passages(docs: DataFrame, length: int) -> DataFrame:
     dealt = grouped.cogroup(shared.groupBy("part")).applyInArrow(
         deal, "shard int, part int, places binary, text binary, grams binary")
     covered = dealt.groupBy("shard").applyInArrow(compare, "part int, places binary")
-    return grouped.cogroup(covered.groupBy("part")).applyInArrow(
-        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return grouped.cogroup(covered.groupBy("part")).applyInArrow(cut, schema_of_cut)

@@ -93,6 +93,22 @@ def test_passages_of_repeated_ids(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (1, 0), (5, 0), (5, 0), *[(5, len(common))] * 3, (7, len(common))]
 
 
+def test_cut_documents_are_shuffled_once(spark, capsys):
+    """Rows keep columns of any kind without a join, which would shuffle all texts again."""
+    common, own = prose(1, 30), prose(2)
+    rows = spark.createDataFrame([(1, common), (2, own + common), (3, common), (4, None), (5, ""), (None, common)], "key int, body string")
+    docs = rows.select("body", "key", *(F.expr(f"if(key = 4, null, {e}) as {name}") for name, e in {
+        "text": "'x'", "others": "timestamp '2024-05-06 07:08:09'", "text_key": "map('a', array(key))", "doc_id": "key / 3bd",
+        "part": "named_struct('day', date '2024-05-06', 'at', timestamp_ntz '2024-05-06 07:08:09')"}.items()))
+    got = passages.without_repeated_passages(docs, "key", "body")
+    got.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert got.dtypes == docs.dtypes
+    wanted = {r.key: r.asDict() for r in docs.collect() if r.key != 3}
+    wanted[2]["body"] = own
+    assert {r.key: r.asDict() for r in got.collect()} == wanted
+
+
 def test_ids_with_a_common_step_fill_all_groups(spark):
     ids = np.arange(-50, 5000) * 64
     hashed = [r[0] for r in spark.createDataFrame([(int(i),) for i in ids], "id long").select(F.xxhash64("id")).collect()]
